@@ -258,3 +258,113 @@ def keep_rule_filter(spark: SparkSession, base_dir: str, min_words: int = 10, ma
     keyword = F.lower(F.coalesce(F.col("comment_text"), F.lit(""))).rlike(rf"(^|[^\p{{L}}\p{{N}}_])({words})([^\p{{L}}\p{{N}}_]|$)")
     kept = cleaned.where(F.col("is_valid") & F.col("word_count").between(min_words, max_words) & keyword)
     return kept.select("comment_id", "post_id", "comment_text", "word_count", "language")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Used by the test-suite to check the jobs above over the stored tables
+# (each table registered as a view under its own name).
+
+VIETNAMESE_LETTERS_SQL = text.VIETNAMESE_LETTERS
+VIETNAMESE_WORDS_SQL = "(" + " OR ".join(f"contains(lower(clean), '{w}')" for w in text.VIETNAMESE_MARKER_WORDS) + ")"
+_WS = r"[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]"
+_CLEAN_STEPS_SQL = f"""
+WITH base AS (
+  SELECT *,
+    regexp_replace(coalesce(like_count, ''), '^{_WS}+|{_WS}+$', '', 'g') AS _lk,
+    regexp_replace(coalesce(reply_count, ''), '^{_WS}+|{_WS}+$', '', 'g') AS _rp,
+    regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+      coalesce(comment_text, ''), '^{_WS}+|{_WS}+$', '', 'g'),
+      'http[s]?://(?:[a-zA-Z]|[0-9]|[$-_@.&+]|[!*\\(\\),]|(?:%[0-9a-fA-F][0-9a-fA-F]))+', '', 'g'),
+      '@[\\p{{L}}\\p{{N}}_]+', '', 'g'), '#[\\p{{L}}\\p{{N}}_]+', '', 'g'),
+      '{_WS}+', ' ', 'g'), '^{_WS}+|{_WS}+$', '', 'g') AS clean
+  FROM video_comments
+), typed AS (
+  SELECT *,
+    regexp_matches(_lk, '^[+-]?[0-9]+$') AND regexp_matches(_rp, '^[+-]?[0-9]+$') AND like_count IS NOT NULL AND reply_count IS NOT NULL AS ok,
+    CASE WHEN clean = '' THEN 'unknown'
+         WHEN len(regexp_extract_all(lower(clean), '[{VIETNAMESE_LETTERS_SQL}]')) > 2
+           OR {VIETNAMESE_WORDS_SQL} THEN 'vi' ELSE 'en' END AS lang,
+    CASE WHEN clean = '' THEN 0 ELSE len(string_split(clean, ' ')) END AS wc
+  FROM base
+), cleaned AS (
+  SELECT *,
+    CASE WHEN ok THEN lang END AS language,
+    CASE WHEN ok THEN length(clean) END AS text_length,
+    CASE WHEN ok THEN wc END AS word_count,
+    CASE WHEN ok THEN length(clean) > 0 END AS is_valid
+  FROM typed
+)
+"""
+
+CLEANING_STATS_SQL = _CLEAN_STEPS_SQL + """
+SELECT count(*) AS total,
+  count(*) FILTER (WHERE is_valid) AS valid,
+  count(*) FILTER (WHERE NOT is_valid) AS invalid,
+  count(*) FILTER (WHERE language = 'vi') AS vi,
+  count(*) FILTER (WHERE language = 'en') AS en,
+  count(*) FILTER (WHERE language = 'unknown') AS unknown,
+  avg(text_length) AS avg_text_length,
+  avg(word_count) AS avg_word_count,
+  count(DISTINCT platform) AS platforms,
+  min(published_at) AS earliest,
+  max(published_at) AS latest
+FROM cleaned
+"""
+
+CLEANING_STATS_BY_SOURCE_SQL = _CLEAN_STEPS_SQL + """
+SELECT source_tag, language, count(*) AS rows,
+  count(*) FILTER (WHERE is_valid) AS valid,
+  count(*) FILTER (WHERE is_valid) * 100.0 / count(*) AS valid_pct,
+  avg(text_length) AS avg_text_length, avg(word_count) AS avg_word_count
+FROM cleaned WHERE language IS NOT NULL
+GROUP BY source_tag, language
+"""
+
+QUALITY_COMMENT_FILTER_SQL = _CLEAN_STEPS_SQL + """
+SELECT comment_id, clean AS comment_text, text_length
+FROM cleaned WHERE is_valid AND text_length BETWEEN 10 AND 1000
+"""
+
+WORD_COUNT_RANGE_FILTER_SQL = f"""
+SELECT comment_id, wc AS word_count FROM (
+  SELECT comment_id,
+    len(list_filter(regexp_split_to_array(coalesce(comment_text, ''), '{_WS}+'), lambda x: x <> '')) AS wc
+  FROM video_comments)
+WHERE wc BETWEEN 3 AND 200
+"""
+
+COMMENT_HASHTAGS_SQL = """
+SELECT comment_id, list_transform(regexp_extract_all(coalesce(comment_text, ''), '#[\\p{L}\\p{N}_]+'), lambda x: lower(x)) AS hashtags
+FROM video_comments
+"""
+
+COMMENT_MENTIONS_SQL = """
+SELECT comment_id, list_transform(regexp_extract_all(coalesce(comment_text, ''), '@[\\p{L}\\p{N}_]+'), lambda x: lower(x)) AS mentions
+FROM video_comments
+"""
+
+COMMENT_URLS_SQL = """
+SELECT comment_id,
+  regexp_extract_all(coalesce(comment_text, ''), 'http[s]?://(?:[a-zA-Z]|[0-9]|[$-_@.&+]|[!*\\(\\),]|(?:%[0-9a-fA-F][0-9a-fA-F]))+') AS urls
+FROM video_comments
+"""
+
+
+def _score_sql(keywords, tags) -> str:
+    kw = " + ".join(f"CAST(contains(t, '{k}') AS INTEGER)" for k in keywords)
+    tg = " + ".join(f"CAST(list_contains(h, '{x}') AS INTEGER)" for x in tags)
+    return f"({kw} + {tg})"
+
+
+COMMENT_CATEGORY_SQL = f"""
+SELECT comment_id, film_score, music_score,
+  CASE WHEN film_score > music_score AND film_score > 0 THEN 'film'
+       WHEN music_score > film_score THEN 'music' END AS category
+FROM (
+  SELECT comment_id,
+    {_score_sql(text.FILM_KEYWORDS, text.FILM_HASHTAGS)} AS film_score,
+    {_score_sql(text.MUSIC_KEYWORDS, text.MUSIC_HASHTAGS)} AS music_score
+  FROM (SELECT comment_id, lower(coalesce(comment_text, '')) AS t,
+          list_transform(regexp_extract_all(coalesce(comment_text, ''), '#[\\p{{L}}\\p{{N}}_]+'), lambda x: lower(x)) AS h
+        FROM video_comments))
+"""

@@ -184,3 +184,15 @@ def write_parts(spark: SparkSession, base_dir: str, out_dir: str, n: int = 5) ->
     features = read_table(spark, base_dir, "feature_rows")
     parts = split_parts(features, n).join(features, "row_id")
     parts.repartition("part_no").write.mode("overwrite").partitionBy("part_no").parquet(out_dir)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Used by the test-suite to check the jobs above over the stored tables.
+
+ROW_RANGE_SELECT_SQL = "SELECT row_number() OVER (ORDER BY row_id) AS position, row_id FROM feature_rows"
+
+LABEL_PART_SPLIT_SQL = """
+SELECT row_id, CAST(part_no AS INTEGER) AS part_no,
+  CAST(row_number() OVER (PARTITION BY part_no ORDER BY row_id) AS INTEGER) AS row_in_part
+FROM (SELECT row_id, ntile(5) OVER (ORDER BY row_id) AS part_no FROM feature_rows)
+"""

@@ -239,3 +239,103 @@ def monthly_sentiment_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     g = m.groupBy("source_tag", "month", "sentiment_label").agg(F.count("*").alias("rows"))
     w = Window.partitionBy("source_tag", "month")
     return g.withColumn("share", F.col("rows") / F.sum("rows").over(w))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Used by the test-suite to check the jobs above over the stored tables.
+
+_NUM = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _num_sql(col: str) -> str:
+    t = f"trim({col})"
+    return f"(CASE WHEN regexp_matches({t}, {_NUM}) THEN CAST({t} AS DOUBLE) END)"
+
+
+_MERGED_SQL = f"""
+first_labels AS (
+  SELECT * FROM (
+    SELECT comment_id, sentiment_label AS new_label, {_num_sql('sentiment_score')} AS new_score,
+      row_number() OVER (PARTITION BY comment_id ORDER BY part_file, row_index) AS rn
+    FROM label_parts WHERE contains(part_file, '_labeled_part_') AND comment_id IS NOT NULL AND comment_id <> '')
+  WHERE rn = 1),
+merged_all AS (
+  SELECT c.comment_id, c.post_id, c.source_tag, c.published_at,
+    CASE WHEN l.new_label IS NOT NULL AND l.new_label <> '' THEN l.new_label ELSE c.sentiment_label END AS sentiment_label,
+    coalesce(l.new_score, c.sentiment_score) AS sentiment_score
+  FROM video_comments c LEFT JOIN first_labels l ON c.comment_id = l.comment_id),
+merged AS (
+  SELECT * FROM merged_all WHERE NOT coalesce(sentiment_label = 'neutral' AND sentiment_score = 0, false)),
+scores AS (
+  SELECT sentiment_label, sentiment_score AS score FROM merged
+  WHERE sentiment_score IS NOT NULL AND NOT isnan(sentiment_score) AND sentiment_score <> 0)
+"""
+
+LABEL_MERGE_INTO_COMMENTS_SQL = f"WITH {_MERGED_SQL} SELECT comment_id, post_id, sentiment_label, sentiment_score FROM merged"
+
+RECHECK_LABEL_MERGE_SQL = f"""
+WITH last_labels AS (
+  SELECT * FROM (
+    SELECT trim(comment_id) AS cid, sentiment_label AS new_label, {_num_sql('sentiment_score')} AS new_score,
+      row_number() OVER (PARTITION BY trim(comment_id) ORDER BY part_file DESC, row_index DESC) AS rn
+    FROM label_parts WHERE contains(part_file, '_recheck_part_') AND comment_id IS NOT NULL AND trim(comment_id) <> '')
+  WHERE rn = 1)
+SELECT c.comment_id, c.post_id,
+  CASE WHEN l.cid IS NOT NULL THEN l.new_label ELSE c.sentiment_label END AS sentiment_label,
+  CASE WHEN l.cid IS NOT NULL THEN l.new_score ELSE c.sentiment_score END AS sentiment_score
+FROM video_comments c LEFT JOIN last_labels l ON c.comment_id = l.cid
+"""
+
+LABEL_PARTS_MISSING_SQL = """
+WITH want AS (
+  SELECT 'labeled' AS run_kind, CAST(k AS INTEGER) AS part_no FROM range(1, 6) t(k)
+  UNION ALL SELECT 'recheck', CAST(k AS INTEGER) FROM range(1, 3) t(k)),
+found AS (
+  SELECT regexp_extract(part_file, '_(labeled|recheck)_part_([0-9]+)\\.csv$', 1) AS run_kind,
+    CAST(regexp_extract(part_file, '_(labeled|recheck)_part_([0-9]+)\\.csv$', 2) AS INTEGER) AS part_no, count(*) AS rows
+  FROM label_parts WHERE regexp_matches(part_file, '_(labeled|recheck)_part_([0-9]+)\\.csv$') GROUP BY 1, 2)
+SELECT w.run_kind, w.part_no, f.rows IS NOT NULL AS present, coalesce(f.rows, 0) AS rows
+FROM want w LEFT JOIN found f USING (run_kind, part_no)
+"""
+
+SCORE_BASIC_STATS_SQL = f"""
+WITH {_MERGED_SQL}
+SELECT count(score) AS count, avg(score) AS mean, quantile_cont(score, 0.5) AS median, stddev_samp(score) AS std,
+  min(score) AS min, max(score) AS max FROM scores
+"""
+
+SCORE_STATS_BY_LABEL_SQL = f"""
+WITH {_MERGED_SQL}
+SELECT sentiment_label, count(score) AS count, avg(score) AS mean, quantile_cont(score, 0.5) AS median,
+  stddev_samp(score) AS std, min(score) AS min, max(score) AS max
+FROM scores WHERE sentiment_label IS NOT NULL GROUP BY sentiment_label
+"""
+
+SCORE_QUANTILES_SQL = f"WITH {_MERGED_SQL} " + " UNION ALL ".join(
+    f"SELECT CAST({q} AS DOUBLE) AS q, quantile_cont(score, {q}) AS value FROM scores" for q in QUANTILES
+)
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH {_MERGED_SQL},
+bins AS (SELECT * FROM (VALUES (0, 0.0, 0.5), (1, 0.5, 0.6), (2, 0.6, 0.7), (3, 0.7, 0.8), (4, 0.8, 0.9), (5, 0.9, 0.95), (6, 0.95, 1.0)) t(b, lower, upper)),
+total AS (SELECT count(*) AS n FROM scores)
+SELECT lower, upper,
+  (SELECT count(*) FROM scores WHERE (b = 0 AND score >= lower AND score <= upper) OR (b > 0 AND score > lower AND score <= upper)) AS count,
+  CASE WHEN (SELECT n FROM total) > 0 THEN
+    (SELECT count(*) FROM scores WHERE (b = 0 AND score >= lower AND score <= upper) OR (b > 0 AND score > lower AND score <= upper)) * 100.0 / (SELECT n FROM total) END AS pct
+FROM bins
+"""
+
+DISTINCT_SCORES_FIRST_SQL = f"""
+WITH {_MERGED_SQL}
+SELECT CAST(row_number() OVER (ORDER BY score) AS INTEGER) AS rank, score
+FROM (SELECT DISTINCT score FROM scores) ORDER BY score LIMIT 20
+"""
+
+FREQUENT_SCORES_SQL = f"""
+WITH {_MERGED_SQL},
+c AS (SELECT score, count(*) AS count FROM scores GROUP BY score)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count DESC, score DESC) AS INTEGER) AS rank, score, count,
+    count * 100.0 / (SELECT sum(count) FROM c) AS pct FROM c) WHERE rank <= 10
+"""

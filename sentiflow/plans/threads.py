@@ -407,3 +407,86 @@ def reply_cap_per_post(spark: SparkSession, base_dir: str, top: int = 10) -> Dat
         "username", "post_id", F.col("c.id").alias("comment_id"), (F.col("_i") + 1).cast("int").alias("comment_rank"),
         F.when(keep, earliest["i"]).alias("reply_id"), F.when(keep, earliest["x"]).alias("reply_text"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Used by the test-suite to check the jobs above over the stored tables.
+
+_NEWEST_SQL = """
+newest AS (
+  SELECT * FROM (
+    SELECT *, count(*) OVER (PARTITION BY username) AS snapshot_count,
+      row_number() OVER (PARTITION BY username
+        ORDER BY try_strptime(stats.scraped_at, '%Y-%m-%dT%H:%M:%S.%f') DESC, source_file DESC) AS rn
+    FROM profile_snapshots) WHERE rn = 1),
+posts AS (
+  SELECT username, user.followers AS followers, unnest(posts_with_comments) AS p,
+    generate_subscripts(posts_with_comments, 1) AS post_index
+  FROM newest)
+"""
+
+LATEST_PROFILE_SNAPSHOTS_SQL = f"""
+WITH {_NEWEST_SQL}
+SELECT username, source_file, user.followers AS followers, stats.total_posts AS total_posts,
+  stats.total_comments AS total_comments, stats.is_complete AS is_complete, stats.progress AS progress,
+  stats.interrupted_at AS interrupted_at, snapshot_count
+FROM newest
+"""
+
+BULK_PROFILE_SUMMARY_SQL = f"""
+WITH {_NEWEST_SQL},
+per AS (
+  SELECT username, count(p) AS posts, coalesce(sum(coalesce(p.comment_count, 0)), 0) AS total_comments,
+    count(*) FILTER (WHERE coalesce(p.post.like_count, 0) > 1000) AS viral_posts,
+    coalesce(sum(coalesce(p.post.like_count, 0)), 0) AS total_likes
+  FROM posts GROUP BY username)
+SELECT n.username, coalesce(per.posts, 0) AS posts, coalesce(per.total_comments, 0) AS total_comments,
+  coalesce(per.viral_posts, 0) AS viral_posts,
+  CASE WHEN coalesce(per.posts, 0) = 0 THEN 0.0 ELSE round(per.total_comments / per.posts, 1) END AS avg_comments_per_post,
+  coalesce(per.total_likes, 0) AS total_likes, n.user.followers AS followers, n.user.is_verified AS verified,
+  substr(n.stats.scraped_at, 1, 10) AS scraped_date
+FROM newest n LEFT JOIN per ON n.username = per.username
+"""
+
+VIRAL_POSTS_SQL = f"""
+WITH {_NEWEST_SQL}
+SELECT username, p.post.id AS post_id, p.post.like_count AS like_count, p.comment_count AS comment_count,
+  make_timestamp(p.post.published_on * 1000000) AS published_at
+FROM posts WHERE p.post.like_count > 1000
+"""
+
+POST_ENGAGEMENT_RATE_SQL = f"""
+WITH {_NEWEST_SQL}
+SELECT username, p.post.id AS post_id, coalesce(p.post.like_count, 0) AS like_count, followers,
+  CASE WHEN coalesce(followers, 1) <= 0 THEN 0.0 ELSE coalesce(p.post.like_count, 0) / coalesce(followers, 1) * 100 END AS rate
+FROM posts
+"""
+
+BULK_TOP_POSTS_SQL = f"""
+WITH {_NEWEST_SQL}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY coalesce(p.post.like_count, 0) DESC, p.post.id) AS INTEGER) AS rank,
+    username, p.post.id AS post_id, coalesce(p.post.like_count, 0) AS like_count, p.comment_count AS comment_count,
+    coalesce(len(p.post.videos) > 0, false) AS has_video, p.post.url AS url,
+    substr(coalesce(p.post.text, ''), 1, 80) || '...' AS text_preview
+  FROM posts) WHERE rank <= 20
+"""
+
+USER_COMPARISON_SQL = f"""
+WITH {_NEWEST_SQL}
+SELECT n.username, len(n.posts_with_comments) AS threads,
+  list_avg(list_transform(n.posts_with_comments, lambda x: coalesce(x.post.like_count, 0))) AS avg_likes,
+  n.user.followers AS followers, n.user.is_verified AS verified
+FROM newest n WHERE n.stats.is_complete
+"""
+
+SNAPSHOT_PROGRESS_HISTORY_SQL = """
+SELECT username, CAST(seq AS INTEGER) AS seq, source_file, posts, comments,
+  posts - coalesce(prev, 0) AS new_posts, seq = cnt AS is_latest,
+  CASE WHEN done THEN 'final' ELSE 'incremental' END AS kind
+FROM (
+  SELECT username, source_file, stats.total_posts AS posts, stats.total_comments AS comments, stats.is_complete AS done,
+    row_number() OVER w AS seq, lag(stats.total_posts) OVER w AS prev, count(*) OVER (PARTITION BY username) AS cnt
+  FROM profile_snapshots
+  WINDOW w AS (PARTITION BY username ORDER BY try_strptime(stats.scraped_at, '%Y-%m-%dT%H:%M:%S.%f'), source_file))
+"""

@@ -300,3 +300,74 @@ def union_comment_sources(spark: SparkSession, base_dir: str) -> DataFrame:
         api_rows.select(*[c for c in UNION_COLUMNS if c in api_rows.columns]), allowMissingColumns=True
     )
     return both.select(*UNION_COLUMNS)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Used by the test-suite to check the jobs above over the stored tables.
+
+_WS = r"[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]"
+
+
+def _int_sql(col: str) -> str:
+    t = f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"(CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+$') THEN CAST({t} AS BIGINT) END)"
+
+
+_TYPED_CATALOG_SQL = f"""
+typed AS (
+  SELECT video_id, title, channel_title,
+    try_strptime(published_at, '%Y-%m-%dT%H:%M:%SZ') AS published_at,
+    coalesce({_int_sql('view_count')}, 0) AS view_count,
+    coalesce({_int_sql('like_count')}, 0) AS like_count,
+    coalesce({_int_sql('comment_count')}, 0) AS comment_count
+  FROM video_catalog)
+"""
+
+VIDEO_CATALOG_TYPED_SQL = f"WITH {_TYPED_CATALOG_SQL} SELECT * FROM typed"
+
+VIDEO_ELIGIBILITY_SQL = f"""
+WITH {_TYPED_CATALOG_SQL}
+SELECT video_id,
+  CASE WHEN view_count <> 0 THEN (like_count + comment_count) / view_count END AS engagement,
+  coalesce(view_count > 100000 AND comment_count > 500 AND view_count <> 0
+    AND (like_count + comment_count) / view_count > 0.01
+    AND published_at IS NOT NULL AND TIMESTAMP '2026-01-01 00:00:00' - published_at <= INTERVAL 730 DAY, false) AS eligible
+FROM typed
+"""
+
+COMMENT_VIDEO_JOIN_SQL = f"""
+WITH {_TYPED_CATALOG_SQL}
+SELECT c.comment_id, c.post_id, t.title, t.channel_title, t.view_count, t.like_count AS video_likes, t.comment_count
+FROM video_comments c LEFT JOIN typed t ON c.post_id = t.video_id
+"""
+
+SEARCH_QUERY_EXPANSION_SQL = """
+SELECT tag, artist, base_query || ' ' || artist AS query
+FROM (SELECT tag, base_query, unnest(artists) AS artist FROM search_terms WHERE tag = 'music_mv_hype')
+UNION ALL
+SELECT tag, '' AS artist, base_query AS query FROM search_terms WHERE tag <> 'music_mv_hype'
+"""
+
+_LATEST_TOP_LEVEL_SQL = f"""
+latest AS (
+  SELECT * FROM (
+    SELECT comment_id, post_id, published_at, {_int_sql('like_count')} AS likes,
+      row_number() OVER (PARTITION BY comment_id ORDER BY crawled_at DESC,
+        coalesce({_int_sql('like_count')}, -4611686018427387904) DESC) AS rn
+    FROM video_comments WHERE NOT is_reply) WHERE rn = 1)
+"""
+
+TOP_LIKED_PER_VIDEO_SQL = f"""
+WITH {_LATEST_TOP_LEVEL_SQL}
+SELECT post_id, rank, comment_id, likes FROM (
+  SELECT post_id, comment_id, likes, CAST(row_number() OVER (PARTITION BY post_id ORDER BY likes DESC, comment_id) AS INTEGER) AS rank
+  FROM latest WHERE likes IS NOT NULL AND likes >= 1)
+WHERE rank <= 50
+"""
+
+LIKE_COUNT_STATS_SQL = f"""
+WITH v AS (
+  SELECT CASE WHEN regexp_matches(t, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(t AS DOUBLE) END AS x
+  FROM (SELECT regexp_replace(like_count, '^{_WS}+|{_WS}+$', '', 'g') AS t FROM video_comments))
+SELECT count(x) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median, max(x) AS max FROM v
+"""
