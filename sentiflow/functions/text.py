@@ -101,11 +101,19 @@ def _any_substring(text: Column, words) -> Column:
     return reduce(lambda a, b: a | b, [F.instr(text, w) > 0 for w in words])
 
 
-def detect_language(clean_col) -> Column:
-    """'unknown' for '', 'vi' by letter count or marker words, else 'en'."""
+def count_chars_in(col, letters: str) -> Column:
+    """How many characters of the text belong to `letters` (a removal by
+    `translate` and a length difference: no regular expression per char)."""
+    c = _c(col)
+    return F.length(c) - F.length(F.translate(c, letters, ""))
+
+
+def detect_language(clean_col, lower_col=None) -> Column:
+    """'unknown' for '', 'vi' by letter count or marker words, else 'en'.
+    `lower_col` may name an already lower-cased copy of the text."""
     t = _c(clean_col)
-    low = F.lower(t)
-    vi_letters = F.regexp_count(low, F.lit(f"[{VIETNAMESE_LETTERS}]"))
+    low = F.lower(t) if lower_col is None else _c(lower_col)
+    vi_letters = count_chars_in(low, VIETNAMESE_LETTERS)
     return (
         F.when(t.isNull() | (t == ""), F.lit("unknown"))
         .when((vi_letters > 2) | _any_substring(low, VIETNAMESE_MARKER_WORDS), F.lit("vi"))

@@ -56,7 +56,8 @@ def clean_comments(df: DataFrame, cleaned_at=None) -> DataFrame:
         text.clean_text("comment_text").alias("_clean"),
     )
     step = step.withColumn("_ok", F.col("_likes").isNotNull() & F.col("_replies").isNotNull())
-    step = step.withColumn("_lang", text.detect_language("_clean"))
+    step = step.withColumn("_low", F.lower("_clean"))
+    step = step.withColumn("_lang", text.detect_language("_clean", "_low")).drop("_low")
     ok = F.col("_ok")
     clean = F.col("_clean")
     out = step.select(

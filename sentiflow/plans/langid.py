@@ -34,23 +34,16 @@ HELD_OUT_BUCKETS = 5
 
 
 def grams(text_col) -> Column:
-    """All character 1- to 3-grams of the '_'-padded lower-cased words."""
+    """All character 1- to 3-grams of the '_'-padded lower-cased words.
+
+    Words (runs of letters and apostrophes) are padded as `_word_` and
+    separated by spaces; the grams are the overlapping windows of 1, 2 and
+    3 non-space characters, found with a look-ahead match (no per-word
+    lambda, so the expression stays inside generated code)."""
     t = F.lower(F.coalesce(F.col(text_col) if isinstance(text_col, str) else text_col, F.lit("")))
-    words = F.filter(F.split(F.regexp_replace(t, r"[^\p{L}']+", " "), " "), lambda w: w != "")
-    padded = F.transform(words, lambda w: F.concat(F.lit("_"), w, F.lit("_")))
-    per_word = F.transform(
-        padded,
-        lambda w: F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), F.lit(3)),
-                lambda n: F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(w) - n + 1, F.lit(1))),
-                    lambda i: F.substring(w, i, n),
-                ),
-            )
-        ),
-    )
-    return F.flatten(per_word)
+    words = F.trim(F.regexp_replace(t, r"[^\p{L}']+", " "))
+    padded = F.when(words == "", F.lit("")).otherwise(F.concat(F.lit("_"), F.regexp_replace(words, " ", "_ _"), F.lit("_")))
+    return F.concat(*[F.regexp_extract_all(padded, F.lit(f"(?=([^ ]{{{n}}}))"), 1) for n in (1, 2, 3)])
 
 
 def training_rows(tweets: DataFrame) -> DataFrame:
