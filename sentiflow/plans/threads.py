@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentiflow.functions import parse, text
 from sentiflow.operators.topk import top_k
@@ -490,3 +491,107 @@ FROM (
   FROM profile_snapshots
   WINDOW w AS (PARTITION BY username ORDER BY try_strptime(stats.scraped_at, '%Y-%m-%dT%H:%M:%S.%f'), source_file))
 """
+
+
+# ---------------------------------------------------------------- stored pages of the thread site
+
+_SCRIPT = r'(?s)<script type="application/json" data-sjs>(.*?)</script>'
+_URL_TEMPLATE = "https://www.threadsite.example/@{username}/post/{code}"
+
+_RAW_USER = T.StructType([T.StructField(n, t) for n, t in (
+    ("username", T.StringType()), ("profile_pic_url", T.StringType()), ("is_verified", T.BooleanType()),
+    ("pk", T.StringType()), ("id", T.StringType()))])
+_RAW_POST = T.StructType([
+    T.StructField("caption", T.StructType([T.StructField("text", T.StringType())])),
+    T.StructField("taken_at", T.LongType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("pk", T.StringType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("user", _RAW_USER),
+    T.StructField("has_audio", T.BooleanType()),
+    T.StructField("like_count", T.LongType()),
+    T.StructField("carousel_media", T.ArrayType(T.StructType([T.StructField("image_versions2", T.StructType([
+        T.StructField("candidates", T.ArrayType(T.StructType([T.StructField("url", T.StringType())])))]))]))),
+    T.StructField("carousel_media_count", T.LongType()),
+    T.StructField("video_versions", T.ArrayType(T.StructType([T.StructField("url", T.StringType())]))),
+    T.StructField("text_post_app_info", T.StructType([T.StructField("reply_to_author", T.StructType([T.StructField("id", T.StringType())]))])),
+])
+THREAD_ITEM_SCHEMA = T.StructType([T.StructField("post", _RAW_POST), T.StructField("view_replies_cta_string", T.StringType())])
+
+
+def _thread_items_fn():
+    """The per-partition helper of `page_datasets`: for each embedded
+    dataset, every item of every thread list stored under 'thread_items' at
+    any depth, as JSON text.  Built as a closure so that it travels to the
+    Python workers by value."""
+
+    def find_key(node, key):
+        # Depth-first in document order, without recursion limits.
+        stack = [node]
+        while stack:
+            cur = stack.pop()
+            if isinstance(cur, dict):
+                for k, v in cur.items():
+                    if k == key:
+                        yield v
+                stack.extend(reversed([v for k, v in cur.items() if k != key]))
+            elif isinstance(cur, list):
+                stack.extend(reversed(cur))
+
+    def thread_items(batches):
+        import json
+
+        import pandas as pd
+
+        for pdf in batches:
+            out = []
+            for page_id, script in zip(pdf["page_id"], pdf["script"]):
+                try:
+                    doc = json.loads(script)
+                except ValueError:
+                    continue
+                for t_idx, items in enumerate(find_key(doc, "thread_items")):
+                    for i_idx, item in enumerate(items if isinstance(items, list) else [items]):
+                        out.append((page_id, t_idx, i_idx, json.dumps(item)))
+            yield pd.DataFrame(out, columns=["page_id", "thread_index", "item_index", "item"])
+
+    return thread_items
+
+
+def page_datasets(pages: DataFrame, url_template: str = _URL_TEMPLATE) -> DataFrame:
+    """Posts embedded in stored thread-site pages.
+
+    Takes (page_id, html); keeps the `data-sjs` JSON scripts that carry a
+    scheduled dataset with thread items, finds 'thread_items' at any depth
+    and projects each item into the post fields: text ('' when absent),
+    time, ids, author, audio flag, reply count (from the "N replies" text,
+    0 when absent or unparsable), likes (0 when absent), image urls (second
+    candidate of each carousel entry), distinct video urls, parent post id
+    and the post url."""
+    scripts = pages.select("page_id", F.explode(F.regexp_extract_all("html", F.lit(_SCRIPT), 1)).alias("script"))
+    scripts = scripts.where(F.col("script").contains('"ScheduledServerJS"') & F.col("script").contains("thread_items"))
+    items = scripts.mapInPandas(_thread_items_fn(), "page_id bigint, thread_index int, item_index int, item string")
+    parsed = items.select("page_id", "thread_index", "item_index", F.from_json("item", THREAD_ITEM_SCHEMA).alias("t"))
+    p = F.col("t.post")
+    cta = F.col("t.view_replies_cta_string")
+    strip_cta = F.trim(cta)
+    reply_count = F.coalesce(F.split(strip_cta, " ")[0].try_cast("bigint"), F.lit(0).cast("bigint"))
+    username = p["user"]["username"]
+    url = F.lit(url_template)
+    url = F.replace(F.replace(url, F.lit("{username}"), F.coalesce(username, F.lit("None"))), F.lit("{code}"), F.coalesce(p["code"], F.lit("None")))
+    return parsed.select(
+        "page_id", "thread_index", "item_index",
+        F.coalesce(p["caption"]["text"], F.lit("")).alias("text"),
+        p["taken_at"].alias("published_on"),
+        p["id"].alias("id"), p["pk"].alias("pk"), p["code"].alias("code"),
+        username.alias("username"), p["user"]["profile_pic_url"].alias("user_pic"),
+        p["user"]["is_verified"].alias("user_verified"), p["user"]["pk"].alias("user_pk"), p["user"]["id"].alias("user_id"),
+        p["has_audio"].alias("has_audio"),
+        F.when(strip_cta.isNull() | (strip_cta == ""), F.lit(0).cast("bigint")).otherwise(reply_count).alias("reply_count"),
+        F.coalesce(p["like_count"], F.lit(0)).cast("bigint").alias("like_count"),
+        F.transform(F.coalesce(p["carousel_media"], F.array()), lambda m: F.element_at(m["image_versions2"]["candidates"], 2)["url"]).alias("images"),
+        p["carousel_media_count"].alias("image_count"),
+        F.array_sort(F.array_distinct(F.transform(F.coalesce(p["video_versions"], F.array()), lambda v: v["url"]))).alias("videos"),
+        p["text_post_app_info"]["reply_to_author"]["id"].alias("parent_post_id"),
+        url.alias("url"),
+    )

@@ -223,3 +223,69 @@ def thread_size_by_root(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.groupBy("root_id").agg(
         F.count("*").alias("tweets"), F.max("depth").cast("int").alias("max_depth"), F.sum("likes").cast("bigint").alias("total_likes")
     )
+
+
+# ---------------------------------------------------------------- stored tweet markup
+
+_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
+
+
+def _unescape(col):
+    out = col
+    for entity, char in _ENTITIES:
+        out = F.replace(out, F.lit(entity), F.lit(char))
+    return out
+
+
+def _button_count(testids, texts, words) -> "F.Column":
+    """Count of the last button whose data-testid contains one of `words`
+    (first number in its text, commas dropped; 0 without a number)."""
+    pairs = F.arrays_zip(testids.alias("id"), texts.alias("t"))
+    hits = F.filter(pairs, lambda p: F.exists(F.array(*[F.lit(w) for w in words]), lambda w: F.instr(F.lower(p["id"]), w) > 0))
+    last = F.element_at(hits, -1)
+    number = F.regexp_extract(F.replace(last["t"], F.lit(","), F.lit("")), r"([0-9]+)", 1)
+    return F.when(F.size(hits) > 0, F.coalesce(F.when(number != "", number.cast("bigint")), F.lit(0).cast("bigint"))).otherwise(F.lit(0).cast("bigint"))
+
+
+def parse_tweet_markup(markup: DataFrame) -> DataFrame:
+    """Fields of stored tweet markup (one `html` article per row).
+
+    text = the tweetText block with tags removed and entities decoded;
+    tweet_id = first '/status/<digits>' link, else the data-tweet-id
+    attribute; author = first link of the form '/<name>'; like / retweet /
+    reply / quote counts from the buttons whose data-testid names them;
+    published_at from the first <time datetime>; media 'photo' for an image
+    whose alt names an image or photo, else 'video' for a video element;
+    is_reply when a reply context block is present, with the status id linked
+    inside it as parent; verified when the verified-account badge is shown.
+    Rows without text are dropped."""
+    h = F.col("html")
+    raw_text = F.regexp_extract(h, r'(?s)<div[^>]*data-testid="tweetText"[^>]*>(.*?)</div>', 1)
+    text_col = text.strip_ws(_unescape(F.regexp_replace(raw_text, r"<[^>]+>", "")))
+    status = F.regexp_extract(h, r'<a[^>]*href="[^"]*/status/([0-9]+)', 1)
+    data_id = F.regexp_extract(h, r'data-tweet-id="([^"]+)"', 1)
+    author = F.regexp_extract(h, r'<a[^>]*href="/([^/"]+)"', 1)
+    testids = F.regexp_extract_all(h, F.lit(r'(?s)<button[^>]*data-testid="([^"]*)"[^>]*>.*?</button>'), 1)
+    texts = F.regexp_extract_all(h, F.lit(r'(?s)<button[^>]*data-testid="[^"]*"[^>]*>(.*?)</button>'), 1)
+    texts = F.transform(texts, lambda t: F.regexp_replace(t, r"<[^>]+>", ""))
+    when = F.regexp_extract(h, r'<time[^>]*datetime="([^"]+)"', 1)
+    reply_block = F.regexp_extract(h, r'(?s)<div[^>]*data-testid="reply"[^>]*>(.*?)</div>', 1)
+    is_reply = h.rlike(r'<div[^>]*data-testid="reply"')
+    photo = h.rlike(r'(?i)<img[^>]*alt="[^"]*(image|photo)')
+    video = h.rlike(r"<video") | h.rlike(r'(?i)<div[^>]*class="[^"]*video')
+    out = markup.select(
+        *[c for c in markup.columns if c != "html"],
+        text_col.alias("text"),
+        F.coalesce(F.when(status != "", status), F.when(data_id != "", data_id)).alias("tweet_id"),
+        F.when(author != "", author).alias("author"),
+        _button_count(testids, texts, ("like", "favorite")).alias("like_count"),
+        _button_count(testids, texts, ("retweet",)).alias("retweet_count"),
+        _button_count(testids, texts, ("reply",)).alias("reply_count"),
+        _button_count(testids, texts, ("quote",)).alias("quote_count"),
+        parse.iso_timestamp(when).alias("published_at"),
+        F.when(photo, F.lit("photo")).when(video, F.lit("video")).alias("media_type"),
+        is_reply.alias("is_reply"),
+        F.when(is_reply, F.nullif(F.regexp_extract(reply_block, r"/status/([0-9]+)", 1), F.lit(""))).alias("parent_tweet_id"),
+        h.contains('aria-label="Verified account"').alias("verified"),
+    )
+    return out.where(F.col("text") != "")
