@@ -15,7 +15,7 @@ the cascade output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import strip_ws
@@ -184,16 +184,19 @@ def _cascade(spark, base_dir):
 def cascade_label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _cascade(spark, base_dir)
     lab = F.when(F.col("final_label") != "", F.col("final_label"))
-    g = c.groupBy(lab.alias("final_label")).agg(F.count("*").alias("count"))
-    total = c.agg(F.count("*").alias("_t"))
-    return g.crossJoin(F.broadcast(total)).select("final_label", "count", (F.col("count") / F.col("_t") * 100).alias("pct"))
+    counted = c.groupBy(lab.alias("final_label")).agg(F.count("*").alias("count"))
+    # The unlabeled row is always reported, with 0 when every row has a label.
+    zero = spark.createDataFrame([(None, 0)], "final_label string, count bigint")
+    rows = counted.unionByName(zero).groupBy("final_label").agg(F.sum("count").alias("count"))
+    total = F.sum("count").over(Window.partitionBy())
+    return rows.select("final_label", "count", F.when(total > 0, F.col("count") / total * 100).alias("pct"))
 
 
 def cascade_strategy_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _cascade(spark, base_dir)
     g = c.groupBy("strategy").agg(F.count("*").alias("count"))
-    total = c.agg(F.count("*").alias("_t"))
-    return g.crossJoin(F.broadcast(total)).select("strategy", "count", (F.col("count") / F.col("_t") * 100).alias("pct"))
+    total = F.sum("count").over(Window.partitionBy())
+    return g.select("strategy", "count", (F.col("count") / total * 100).alias("pct"))
 
 
 def cascade_margin_stats(spark: SparkSession, base_dir: str) -> DataFrame:

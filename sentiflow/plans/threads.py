@@ -225,7 +225,8 @@ def bulk_overall_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     agg = per.agg(F.count("*").alias("profiles"), F.sum("p").cast("bigint").alias("posts"), F.sum("c").cast("bigint").alias("comments"), F.count_if("done").alias("complete_profiles"))
     return agg.select(
         "profiles", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"), F.coalesce("comments", F.lit(0)).cast("bigint").alias("comments"),
-        (F.col("posts") / F.col("profiles")).alias("posts_per_profile"), (F.col("comments") / F.col("profiles")).alias("comments_per_profile"),
+        F.when(F.col("profiles") > 0, F.col("posts") / F.col("profiles")).alias("posts_per_profile"),
+        F.when(F.col("profiles") > 0, F.col("comments") / F.col("profiles")).alias("comments_per_profile"),
         "complete_profiles",
     )
 
