@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import strip_ws
+from sentiflow.operators.materialize import checkpointed
 from sentiflow.operators.quantiles import exact_median, with_one_row
 from sentiflow.plans.labeling import latest_replies
 from sentiflow.sources.tables import read_table
@@ -178,7 +179,8 @@ def write_cascade_output(spark: SparkSession, base_dir: str, out_dir: str) -> in
 # ---------------------------------------------------------------- reports over the cascade output
 
 def _cascade(spark, base_dir):
-    return cascade_labels(spark, base_dir)
+    """The cascade decisions, materialised once for the reports."""
+    return checkpointed(cascade_labels(spark, base_dir))
 
 
 def cascade_label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators.indexing import with_global_index
+from sentiflow.operators.materialize import checkpointed
 from sentiflow.operators.topk import top_k_per_group
 from sentiflow.plans.cascade import cascade_labels
 from sentiflow.sources.tables import read_table
@@ -36,8 +37,13 @@ def rank_within(df: DataFrame, keys: list[str], seed: int = SEED) -> DataFrame:
     return joined.withColumn("_rank", F.col("_pos") - F.col("_first") + 1).drop("_pos", "_first", "_h")
 
 
+def cascade_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cascade decisions, materialised once before sampling."""
+    return checkpointed(cascade_labels(spark, base_dir))
+
+
 def labeled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cascade_labels(spark, base_dir).where(F.col("final_label").isNotNull())
+    return cascade_output(spark, base_dir).where(F.col("final_label").isNotNull())
 
 
 def stratified_split(df: DataFrame, test_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
@@ -55,7 +61,7 @@ def stratified_train_test_split(spark: SparkSession, base_dir: str, seed: int =
 def review_sample(spark: SparkSession, base_dir: str, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
     """round(fraction * population) rows of the cascade output, chosen by
     hash order (independent of label and strategy)."""
-    pop = cascade_labels(spark, base_dir)
+    pop = cascade_output(spark, base_dir)
     ranked = rank_within(pop, [], seed)
     return ranked.where(F.col("_rank") <= F.round(F.col("_group_rows") * fraction)).select("row_id", "final_label", "strategy")
 
