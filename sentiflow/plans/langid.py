@@ -19,7 +19,7 @@ broadcast to score texts, and scoring is a join plus a grouped sum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import is_blank
@@ -65,24 +65,45 @@ def train_profiles(counts: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
 
 
 def doc_profiles(docs: DataFrame, key: str, size: int = PROFILE_SIZE) -> DataFrame:
-    g = docs.select(key, F.explode(grams("text")).alias("gram")).groupBy(key, "gram").agg(F.count("*").alias("n"))
+    """(key, gram, doc_rank) for each document's `size` most frequent grams.
+
+    A document without any gram (digits or emoji only) keeps one row with a
+    null gram, so it still gets a prediction."""
+    g = docs.select(key, F.explode_outer(grams("text")).alias("gram")).groupBy(key, "gram").agg(F.count("*").alias("n"))
     ranked = top_k_per_group(g, [key], [F.col("n").desc(), F.col("gram").asc()], size)
     return ranked.select(key, "gram", F.col("rank").cast("int").alias("doc_rank"))
 
 
+def _per_gram(model: DataFrame, value: str, prefix: str) -> DataFrame:
+    """One row per gram with one `value` column per language (null where the
+    gram is not in that language's model)."""
+    wide = model.groupBy("gram").pivot("language", list(LANGUAGES)).agg(F.first(value))
+    return wide.select("gram", *[F.col(lang).alias(f"{prefix}{lang}") for lang in LANGUAGES])
+
+
+def _best_language(scores: dict[str, Column]) -> Column:
+    """Struct (score, language) of the highest score; ties go to the
+    language listed first."""
+    cands = [F.struct(sc.alias("s"), F.lit(-i).alias("o"), F.lit(lang).alias("l")) for i, (lang, sc) in enumerate(scores.items())]
+    return F.greatest(*cands)
+
+
 def classify_profiles(docs: DataFrame, key: str, profiles: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     """Closest language by out-of-place distance; score = 1 - distance /
-    maximum distance, in [0, 1]."""
+    maximum distance, in [0, 1].
+
+    The trained profiles (at most languages x `size` rows, so a proven
+    broadcast bound) are pivoted to one row per gram; each document's ranked
+    grams meet them in one broadcast join and one aggregation per document,
+    all on the document partitioning of the ranking step."""
     dp = doc_profiles(docs, key, size)
-    sizes = dp.groupBy(key).agg(F.count("*").alias("_m"))
-    matched = dp.join(F.broadcast(profiles), "gram").groupBy(key, "language").agg(
-        F.sum(F.lit(size) - F.abs(F.col("doc_rank") - F.col("rank"))).alias("_bonus")
-    )
-    langs = docs.sparkSession.createDataFrame([(lang, i) for i, lang in enumerate(LANGUAGES)], "language string, _order int")
-    grid = sizes.crossJoin(F.broadcast(langs)).join(matched, [key, "language"], "left")
-    grid = grid.withColumn("_score", F.coalesce(F.col("_bonus"), F.lit(0)) / (F.col("_m") * size))
-    best = grid.groupBy(key).agg(F.max_by(F.struct("language", "_score"), F.struct("_score", -F.col("_order"))).alias("b"))
-    return best.select(key, F.col("b.language").alias("language"), F.col("b._score").cast("double").alias("score"))
+    joined = dp.join(F.broadcast(_per_gram(profiles, "rank", "r_")), "gram", "left")
+    bonus = {lang: F.sum(F.coalesce(F.lit(size) - F.abs(F.col("doc_rank") - F.col(f"r_{lang}")), F.lit(0))).alias(f"b_{lang}")
+             for lang in LANGUAGES}
+    per_doc = joined.groupBy(key).agg(F.count("gram").alias("_m"), *bonus.values())
+    scores = {lang: F.coalesce(F.col(f"b_{lang}") / (F.col("_m") * size), F.lit(0.0)) for lang in LANGUAGES}
+    best = per_doc.select(key, _best_language(scores).alias("b"))
+    return best.select(key, F.col("b.l").alias("language"), F.col("b.s").cast("double").alias("score"))
 
 
 def langid_ngram_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,18 +145,29 @@ def train_bayes(counts: DataFrame, vocab: int = VOCAB_SIZE) -> DataFrame:
 
 
 def bayes_posterior(docs: DataFrame, key: str, model: DataFrame) -> DataFrame:
-    """Posterior probability of each language per document (uniform prior)."""
-    g = docs.select(key, F.explode(grams("text")).alias("gram")).groupBy(key, "gram").agg(F.count("*").alias("c"))
-    totals = g.groupBy(key).agg(F.sum("c").alias("_grams"))
-    unseen = model.groupBy("language").agg(F.first("log_unseen").alias("log_unseen"))
-    matched = g.join(F.broadcast(model.select("language", "gram", "logp", "log_unseen")), "gram").groupBy(key, "language").agg(
-        F.sum(F.col("c") * (F.col("logp") - F.col("log_unseen"))).alias("_gain")
+    """Posterior probability of each language per document (uniform prior),
+    as columns `p_<language>`.
+
+    log P(doc | lang) = sum over the doc's grams of count x log p(gram | lang),
+    written as grams x log_unseen + sum of count x (logp - log_unseen) over
+    the grams in the model, so only matching grams are joined.  The model is
+    pivoted to one row per gram (at most languages x vocabulary rows) and
+    broadcast; the per-language unseen log-probabilities are one row."""
+    g = docs.select(key, F.explode_outer(grams("text")).alias("gram")).groupBy(key, "gram").agg(F.count("gram").alias("c"))
+    gains = model.select("language", "gram", (F.col("logp") - F.col("log_unseen")).alias("gain"))
+    joined = g.join(F.broadcast(_per_gram(gains, "gain", "g_")), "gram", "left")
+    per_doc = joined.groupBy(key).agg(
+        F.sum("c").alias("_grams"), *[F.sum(F.col("c") * F.coalesce(F.col(f"g_{lang}"), F.lit(0.0))).alias(f"g_{lang}") for lang in LANGUAGES]
     )
-    grid = totals.crossJoin(F.broadcast(unseen)).join(matched, [key, "language"], "left")
-    grid = grid.withColumn("_ll", F.col("_grams") * F.col("log_unseen") + F.coalesce(F.col("_gain"), F.lit(0.0)))
-    w = Window.partitionBy(key)
-    grid = grid.withColumn("_e", F.exp(F.col("_ll") - F.max("_ll").over(w)))
-    return grid.select(key, "language", (F.col("_e") / F.sum("_e").over(w)).alias("probability"))
+    unseen = model.groupBy().pivot("language", list(LANGUAGES)).agg(F.first("log_unseen"))
+    unseen = unseen.select(*[F.col(lang).alias(f"u_{lang}") for lang in LANGUAGES])
+    per_doc = per_doc.crossJoin(F.broadcast(unseen))
+    ll = {lang: F.col("_grams") * F.col(f"u_{lang}") + F.col(f"g_{lang}") for lang in LANGUAGES}
+    per_doc = per_doc.select(key, *[v.alias(f"ll_{lang}") for lang, v in ll.items()])
+    top = F.greatest(*[F.col(f"ll_{lang}") for lang in LANGUAGES])
+    per_doc = per_doc.select(key, *[F.exp(F.col(f"ll_{lang}") - top).alias(f"e_{lang}") for lang in LANGUAGES])
+    total = sum((F.col(f"e_{lang}") for lang in LANGUAGES), F.lit(0.0))
+    return per_doc.select(key, *[(F.col(f"e_{lang}") / total).alias(f"p_{lang}") for lang in LANGUAGES])
 
 
 def english_comment_filter(spark: SparkSession, base_dir: str, min_probability: float = 0.9) -> DataFrame:
@@ -145,6 +177,6 @@ def english_comment_filter(spark: SparkSession, base_dir: str, min_probability:
     model = train_bayes(gram_counts(train))
     comments = read_table(spark, base_dir, "video_comments").where(~is_blank("comment_text"))
     docs = comments.groupBy("comment_id").agg(F.min("comment_text").alias("text"))
-    post = bayes_posterior(docs, "comment_id", model).where((F.col("language") == "en") & (F.col("probability") >= min_probability))
-    kept = comments.join(post.select("comment_id", F.col("probability").alias("english_probability")), "comment_id")
+    post = bayes_posterior(docs, "comment_id", model).where(F.col("p_en") >= min_probability)
+    kept = comments.join(post.select("comment_id", F.col("p_en").alias("english_probability")), "comment_id")
     return kept.select("comment_id", "post_id", "comment_text", "english_probability")
