@@ -299,7 +299,7 @@ def union_comment_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     both = csv_rows.select(*[c for c in UNION_COLUMNS if c in csv_rows.columns]).unionByName(
         api_rows.select(*[c for c in UNION_COLUMNS if c in api_rows.columns]), allowMissingColumns=True
     )
-    return both.select(*UNION_COLUMNS)
+    return both.withColumn("crawled_at", F.col("crawled_at").cast("timestamp")).select(*UNION_COLUMNS)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
