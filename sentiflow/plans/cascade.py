@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import strip_ws
+from sentiflow.operators.dedupe import keep_extreme
 from sentiflow.operators.materialize import checkpointed
 from sentiflow.operators.quantiles import exact_median, with_one_row
 from sentiflow.plans.labeling import latest_replies
@@ -63,8 +64,9 @@ def _rejects(item: Column) -> Column:
     return _is_object(item) & F.coalesce(bad, F.lit(False))
 
 
-def parse_array_reply_rows(replies: DataFrame) -> DataFrame:
-    """One row per (reply, position) with label and normalised confidences.
+def parse_array_reply_rows(replies: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (reply, position) with label and normalised confidences;
+    `carry` names reply columns passed through to every row.
 
     The fence is stripped, the body parsed as JSON, a non-list wrapped as a
     list; entry i belongs to row_ids[i], extra entries are ignored, missing
@@ -74,18 +76,18 @@ def parse_array_reply_rows(replies: DataFrame) -> DataFrame:
     not parse, or holds content the parser rejects, gives 'error' and 1/3 for
     every sent row."""
     v = F.try_parse_json(unfenced(F.col("body")))
-    r = replies.select("reply_id", "model", "row_ids", v.alias("v"))
+    r = replies.select("reply_id", "model", "row_ids", *carry, v.alias("v"))
     items = F.when(F.col("v").isNotNull(), F.coalesce(F.try_variant_get(F.col("v"), "$", "array<variant>"), F.array(F.col("v"))))
-    r = r.select("reply_id", "model", "row_ids", F.col("v").isNull().alias("_nojson"), items.alias("items"))
+    r = r.select("reply_id", "model", "row_ids", *carry, F.col("v").isNull().alias("_nojson"), items.alias("items"))
     used = F.slice(F.col("items"), 1, F.greatest(F.size("row_ids"), F.lit(1)))
     r = r.withColumn("reply_bad", F.col("_nojson") | F.coalesce(F.exists(used, _rejects), F.lit(False)))
-    x = r.select("reply_id", "model", "reply_bad", "items", F.posexplode("row_ids").alias("_i", "row_id"))
+    x = r.select("reply_id", "model", *carry, "reply_bad", "items", F.posexplode("row_ids").alias("_i", "row_id"))
     present = F.col("_i") < F.coalesce(F.size("items"), F.lit(0))
-    x = x.select("reply_id", "model", "reply_bad", "row_id", (F.col("_i") + 1).cast("int").alias("position"),
+    x = x.select("reply_id", "model", *carry, "reply_bad", "row_id", (F.col("_i") + 1).cast("int").alias("position"),
                  present.alias("present"), F.when(present, F.element_at("items", F.col("_i") + 1)).alias("item"))
     conf_v = F.try_variant_get(F.col("item"), "$.confidence", "variant")
     raw_label = F.coalesce(F.lower(F.try_variant_get(F.col("item"), "$.label", "string")), F.lit(""))
-    x = x.select("reply_id", "model", "reply_bad", "row_id", "position", "present", _is_object(F.col("item")).alias("is_obj"),
+    x = x.select("reply_id", "model", *carry, "reply_bad", "row_id", "position", "present", _is_object(F.col("item")).alias("is_obj"),
                  raw_label.alias("raw_label"),
                  *[F.coalesce(F.try_variant_get(conf_v, f"$.{k}", "double"), F.lit(0.0)).alias(f"c{j}") for j, k in enumerate(LABELS)])
     raw = F.col("raw_label")
@@ -97,7 +99,7 @@ def parse_array_reply_rows(replies: DataFrame) -> DataFrame:
         normal = F.when(total > 0, F.col(f"c{j}") / total).otherwise(F.lit(THIRD))
         cols.append(F.when(unusable, F.lit(THIRD)).when(~F.col("is_obj"), F.lit(0.0)).otherwise(normal).alias(f"conf_{k}"))
     label = F.when(unusable | ~F.col("is_obj"), F.lit("error")).otherwise(lab)
-    return x.select("reply_id", "position", "row_id", "model", label.alias("label"), *cols)
+    return x.select("reply_id", "position", "row_id", "model", label.alias("label"), *cols, *carry)
 
 
 def parse_array_replies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,10 +108,15 @@ def parse_array_replies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_results(replies: DataFrame, model: str) -> DataFrame:
-    """Per row, the parsed result of the latest reply per identical row_ids."""
+    """Per row, the parsed result of the latest reply per identical row_ids.
+
+    A row sent again in a differently composed batch keeps the result of the
+    latest reply, so row_id stays a key of the result."""
     chosen = latest_replies(replies, model).withColumn("model", F.lit(model))
-    parsed = parse_array_reply_rows(chosen)
-    return parsed.select("row_id", "label", "conf_positive", "conf_neutral", "conf_negative")
+    parsed = parse_array_reply_rows(chosen, carry=("received_at",))
+    cols = ["label", "conf_positive", "conf_neutral", "conf_negative"]
+    latest = keep_extreme(parsed.select("row_id", "received_at", "reply_id", *cols), ["row_id"], [F.col("received_at"), F.col("reply_id")], keep="max")
+    return latest.select("row_id", *cols)
 
 
 def decide(fast: DataFrame, second: DataFrame) -> DataFrame:

@@ -91,3 +91,21 @@ def test_cascade_on_sample_tables(spark, sf_small):
     grand = cross[(cross.final_label == "All") & (cross.strategy == "All")]["count"].iloc[0]
     inner = cross[(cross.final_label != "All") & (cross.strategy != "All")]["count"].sum()
     assert grand == inner == out.final_label.notna().sum()
+
+
+def test_latest_reply_wins_per_row(spark):
+    # Made-up replies: row 2 is sent in two differently composed fast batches,
+    # and the [1, 2] batch is answered twice (a retry after prose).
+    pos = json.dumps({"label": "positive", "confidence": {"positive": 0.99, "neutral": 0.01, "negative": 0.0}})
+    neg = json.dumps({"label": "negative", "confidence": {"positive": 0.0, "neutral": 0.01, "negative": 0.99}})
+    rows = [
+        (1, "fast", [1, 2], "2027-01-01 00:00:00", "no labels today"),
+        (2, "fast", [1, 2], "2027-01-01 00:01:00", f"[{pos}, {pos}]"),
+        (3, "fast", [2, 3], "2027-01-01 00:02:00", f"[{neg}, {neg}]"),
+    ]
+    df = spark.createDataFrame(rows, "reply_id bigint, model string, row_ids array<bigint>, received_at string, body string")
+    df = df.withColumn("received_at", df["received_at"].cast("timestamp"))
+    got = {r["row_id"]: r for r in cascade.cascade_of(df).collect()}
+    assert sorted(got) == [1, 2, 3]
+    assert got[1]["final_label"] == "positive" and got[1]["strategy"] == "fast_accept"
+    assert got[2]["final_label"] == "negative" and got[3]["final_label"] == "negative"
