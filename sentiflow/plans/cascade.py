@@ -119,11 +119,20 @@ def model_results(replies: DataFrame, model: str) -> DataFrame:
     return latest.select("row_id", *cols)
 
 
+RESULT_COLUMNS = ("label", "conf_positive", "conf_neutral", "conf_negative")
+
+
 def decide(fast: DataFrame, second: DataFrame) -> DataFrame:
     """Cascade decision per fast-labelled row: final_label, strategy, margin."""
-    f = fast.select("row_id", *[F.col(c).alias(f"f_{c}") for c in ("label", "conf_positive", "conf_neutral", "conf_negative")])
-    s = second.select("row_id", F.lit(True).alias("audited"), *[F.col(c).alias(f"s_{c}") for c in ("label", "conf_positive", "conf_neutral", "conf_negative")])
-    j = f.join(s, "row_id", "left")
+    f = fast.select("row_id", *[F.col(c).alias(f"f_{c}") for c in RESULT_COLUMNS])
+    s = second.select("row_id", F.lit(True).alias("audited"), *[F.col(c).alias(f"s_{c}") for c in RESULT_COLUMNS])
+    return decide_paired(f.join(s, "row_id", "left"))
+
+
+def decide_paired(j: DataFrame) -> DataFrame:
+    """The decision on rows that already carry both results: row_id,
+    f_label / f_conf_* (fast), s_label / s_conf_* (second, null when the row
+    was not audited) and audited."""
     audited = F.coalesce(F.col("audited"), F.lit(False))
     f_label = F.col("f_label")
     s_label = F.coalesce(F.col("s_label"), F.lit("error"))
