@@ -68,9 +68,17 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# The characters for which Python's `str.isspace()` is true (the same set as
+# WS above), for trimming without a regular expression.
+PY_WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(col) -> Column:
     """Python `str.strip()`: remove Unicode white space at both ends."""
-    return F.regexp_replace(_c(col), f"^{WS}+|{WS}+$", "")
+    return F.btrim(_c(col), F.lit(PY_WHITESPACE))
 
 
 def is_blank(col) -> Column:
@@ -98,7 +106,7 @@ def clean_text(col, urls: bool = True, mentions: bool = True, hashtags: bool = T
 
 
 def _any_substring(text: Column, words) -> Column:
-    return reduce(lambda a, b: a | b, [F.instr(text, w) > 0 for w in words])
+    return reduce(lambda a, b: a | b, [text.contains(w) for w in words])
 
 
 def count_chars_in(col, letters: str) -> Column:
@@ -133,14 +141,20 @@ def word_count(col) -> Column:
 
 def remove_stop_words(clean_col, language_col) -> Column:
     """Lower-case, split on white space, drop the language's stop words and
-    join with single spaces; other languages pass through unchanged."""
+    join with single spaces; other languages pass through unchanged.
+
+    `clean_col` must be white-space normalised (tokens separated by single
+    spaces, none at the ends), as `clean_text` returns it; whole tokens are
+    then removed with one anchored regular expression per language (each
+    match takes the token and the space before it), which keeps the work in
+    generated code instead of a per-token lambda."""
     t = _c(clean_col)
     lang = _c(language_col)
-    tokens = split_ws(F.lower(t))
+    low = F.lower(t)
     out = t
     for code, words in STOP_WORDS.items():
-        stop = F.array(*[F.lit(w) for w in words])
-        kept = F.array_join(F.filter(tokens, lambda w: ~F.array_contains(stop, w)), " ")
+        alternatives = "|".join(dict.fromkeys(words))
+        kept = F.ltrim(F.regexp_replace(low, f"(?:^| )(?:{alternatives})(?= |$)", ""))
         out = F.when(lang == code, kept).otherwise(out)
     return F.when(t.isNull() | (t == ""), F.lit("")).otherwise(out)
 
@@ -161,7 +175,7 @@ def urls(col) -> Column:
 
 
 def _score(text_lower: Column, tags: Column, keywords, tag_list) -> Column:
-    kw = reduce(lambda a, b: a + b, [F.when(F.instr(text_lower, k) > 0, 1).otherwise(0) for k in keywords])
+    kw = reduce(lambda a, b: a + b, [F.when(text_lower.contains(k), 1).otherwise(0) for k in keywords])
     ht = reduce(lambda a, b: a + b, [F.when(F.array_contains(tags, h), 1).otherwise(0) for h in tag_list])
     return (kw + ht).cast("int")
 
