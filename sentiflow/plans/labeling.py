@@ -1,7 +1,8 @@
 """Batch sentiment labeling over the feature table.
 
 Labeling sends comments in batches of 100 to a model and stores its raw
-replies; this module builds the batch payloads, parses the replies into one
+replies; this module builds the batch payloads (and the contextual 5-row
+prompts of the two-model cascade), parses the replies into one
 label per row (with the fallbacks of the labeling protocol), selects rows by
 position and splits the table into contiguous parts for parallel labeling.
 
@@ -46,6 +47,45 @@ def batch_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch_payloads_of(read_table(spark, base_dir, "feature_rows"))
 
 
+CASCADE_BATCH_SIZE = 5
+PROMPT_HEADER = (
+    "Label the sentiment of each YouTube comment below as positive, neutral or negative, "
+    "taking its video title and search context into account. Answer with a JSON array holding, "
+    'in order, one {"label": ..., "confidence": {"positive": p, "neutral": n, "negative": g}} '
+    "object per comment, the three confidences summing to 1."
+)
+
+
+def cascade_prompts_of(features: DataFrame, size: int = CASCADE_BATCH_SIZE, header: str = PROMPT_HEADER) -> DataFrame:
+    """One row per 5-row cascade batch (batch_no = (row_id - 1) div size)
+    with at least one non-blank comment: row_ids in order and the prompt
+    text, which gives every comment with its context as a block of lines
+    ("--- Comment i ---", "Comment: ...", "Video Title: ...", "Context: ...");
+    a missing title or search query reads 'N/A'.  Blank comments are never
+    sent.  A group holds at most `size` rows."""
+    na = F.lit("N/A")
+    rows = features.where(~is_blank("comment_text")).select(
+        batch_number(F.col("row_id"), size).alias("batch_no"),
+        F.struct(
+            F.col("row_id").alias("row_id"),
+            F.col("comment_text").alias("text"),
+            F.coalesce(F.col("title_youtube"), na).alias("title"),
+            F.coalesce(F.col("source_query"), na).alias("query"),
+        ).alias("item"),
+    )
+    grouped = rows.groupBy("batch_no").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    blocks = F.transform(
+        "items",
+        lambda x, i: F.format_string("--- Comment %d ---\nComment: %s\nVideo Title: %s\nContext: %s", i + 1, x["text"], x["title"], x["query"]),
+    )
+    prompt = F.concat_ws("\n", F.lit(header), F.lit(""), F.array_join(blocks, "\n"))
+    return grouped.select("batch_no", F.transform("items", lambda x: x["row_id"]).alias("row_ids"), prompt.alias("prompt"))
+
+
+def cascade_batch_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cascade_prompts_of(read_table(spark, base_dir, "feature_rows"))
+
+
 def latest_replies(replies: DataFrame, model: str) -> DataFrame:
     """Replies of one model, the latest received per identical row_ids list."""
     r = replies.where(F.col("model") == model).select("reply_id", "row_ids", "received_at", "body")

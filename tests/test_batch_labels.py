@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from sentiflow.plans import labeling
 
 
@@ -79,3 +81,33 @@ def test_rerun_skips_written_batches(spark, tmp_path, sf_small):
     assert first > 0 and second == 0
     stored = spark.read.parquet(out)
     assert stored.count() == stored.select("row_id").distinct().count() == first
+
+
+def test_cascade_prompts_blocks_and_context(spark):
+    # Made-up feature rows: a blank and a null comment, a missing title and query.
+    rows = [
+        (1, "great song", "Live at the park", "indie pick"),
+        (2, "   ", "Live at the park", "indie pick"),
+        (3, None, None, None),
+        (4, "meh", None, None),
+        (6, "second batch", "Trailer", "film trailer"),
+    ]
+    features = spark.createDataFrame(rows, "row_id bigint, comment_text string, title_youtube string, source_query string")
+    got = {r["batch_no"]: r for r in labeling.cascade_prompts_of(features).collect()}
+    assert sorted(got) == [0, 1]
+    assert got[0]["row_ids"] == [1, 4] and got[1]["row_ids"] == [6]
+    prompt = got[0]["prompt"]
+    assert prompt.startswith(labeling.PROMPT_HEADER + "\n\n")
+    body = prompt[len(labeling.PROMPT_HEADER) + 2:].split("\n")
+    assert body == [
+        "--- Comment 1 ---", "Comment: great song", "Video Title: Live at the park", "Context: indie pick",
+        "--- Comment 2 ---", "Comment: meh", "Video Title: N/A", "Context: N/A",
+    ]
+
+
+def test_cascade_prompts_cover_the_stored_fast_batches(spark, sf_small):
+    prompts = labeling.cascade_batch_prompts(spark, sf_small).select("batch_no", F.col("row_ids").alias("sent"))
+    fast = spark.read.parquet(f"{sf_small}/model_replies.parquet").where(F.col("model") == "fast")
+    fast = fast.select(labeling.batch_number(F.col("row_ids")[0], labeling.CASCADE_BATCH_SIZE).alias("batch_no"), "row_ids")
+    joined = fast.join(prompts, "batch_no", "left").collect()
+    assert joined and all(r["sent"] is not None and set(r["row_ids"]) <= set(r["sent"]) for r in joined)
