@@ -95,8 +95,20 @@ def normalize_tweets(raw: DataFrame) -> DataFrame:
     return _normal_columns(latest_tweet(kept), "_cat")
 
 
-def tweet_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalize_tweets(read_table(spark, base_dir, "tweet_payloads"))
+def in_period(df: DataFrame, since: str | None = None, until: str | None = None, col: str = "published_at") -> DataFrame:
+    """Rows published on or after the day `since` and before the day `until`
+    (both 'YYYY-MM-DD', UTC, either optional), the bounds of a dated
+    search; rows without a time are kept only when no bound is given."""
+    t = F.col(col)
+    if since is not None:
+        df = df.where(t >= F.to_timestamp(F.lit(since)))
+    if until is not None:
+        df = df.where(t < F.to_timestamp(F.lit(until)))
+    return df
+
+
+def tweet_normalize(spark: SparkSession, base_dir: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    return in_period(normalize_tweets(read_table(spark, base_dir, "tweet_payloads")), since, until)
 
 
 def skipped_counts(raw: DataFrame) -> DataFrame:
@@ -104,12 +116,26 @@ def skipped_counts(raw: DataFrame) -> DataFrame:
     return classified(raw).where(F.col("_skip").isNotNull()).groupBy(F.col("_skip").alias("reason")).count()
 
 
-def write_tweets(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
-    """Write the normalised tweets; return rows written and skips per reason."""
+def write_tweets(spark: SparkSession, base_dir: str, out_dir: str, formats=("parquet",)) -> dict:
+    """Write the normalised tweets in each of `formats` ('parquet', 'json'
+    as JSON Lines, 'csv' with a header and the arrays as JSON text) under
+    `out_dir/<format>`; return rows written and skips per reason."""
     raw = read_table(spark, base_dir, "tweet_payloads")
-    normalize_tweets(raw).write.mode("overwrite").parquet(out_dir)
+    tweets = normalize_tweets(raw)
+    for fmt in formats:
+        target = f"{out_dir}/{fmt}"
+        if fmt == "parquet":
+            tweets.write.mode("overwrite").parquet(target)
+        elif fmt == "json":
+            tweets.write.mode("overwrite").json(target)
+        elif fmt == "csv":
+            flat = tweets.withColumn("hashtags", F.to_json("hashtags")).withColumn("mentions", F.to_json("mentions"))
+            flat.write.mode("overwrite").option("header", True).option("escape", '"').csv(target)
+        else:
+            raise ValueError(f"unknown output format {fmt!r}")
     skips = {r["reason"]: r["count"] for r in skipped_counts(raw).collect()}
-    return {"written": spark.read.parquet(out_dir).count(), "skipped": skips}
+    written = spark.read.parquet(f"{out_dir}/parquet").count() if "parquet" in formats else None
+    return {"written": written, "skipped": skips}
 
 
 def tweet_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,14 +170,34 @@ def tweets_by_author(spark: SparkSession, base_dir: str, username: str | None =
     return ranked.select(F.col("rank").cast("int"), "tweet_id", "published_at", "entertainment_category")
 
 
-def topic_preset_filter(spark: SparkSession, base_dir: str, preset: str = "film") -> DataFrame:
-    """English tweets matching a film or music keyword preset, category forced."""
-    t = english_tweets(read_table(spark, base_dir, "tweet_payloads"))
+def preset_tweets(raw: DataFrame, preset: str) -> DataFrame:
+    """English tweets matching a film or music keyword preset, one per id,
+    category forced to the preset."""
+    t = english_tweets(raw)
     kept = t.where(F.col("_skip").isNull() & text.preset_match("text", preset))
     latest = latest_tweet(kept)
     return latest.select("tweet_id", F.col("text").alias("comment_text"), F.lit(preset).alias("entertainment_category"))
 
 
+def topic_preset_filter(spark: SparkSession, base_dir: str, preset: str = "film") -> DataFrame:
+    """English tweets matching a film or music keyword preset, category forced."""
+    return preset_tweets(read_table(spark, base_dir, "tweet_payloads"), preset)
+
+
+def film_and_music_presets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The film preset's tweets followed by the music preset's, as two
+    separate collections would give them: a tweet matching both presets is
+    listed under each."""
+    raw = read_table(spark, base_dir, "tweet_payloads")
+    return preset_tweets(raw, "film").unionByName(preset_tweets(raw, "music"))
+
+
+def preset_totals(presets: DataFrame) -> DataFrame:
+    """Rows per preset category plus one total row (category null)."""
+    g = presets.rollup("entertainment_category").agg(F.count("*").alias("tweets"), F.grouping("entertainment_category").alias("_g"))
+    return g.select(F.when(F.col("_g") == 0, F.col("entertainment_category")).alias("entertainment_category"), "tweets")
+
+
 def english_letter_ratio_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose ASCII-letter share of non-space characters is >= 70%."""
     t = with_text_and_id(read_table(spark, base_dir, "tweet_payloads")).where(language_ok())
