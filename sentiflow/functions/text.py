@@ -116,6 +116,11 @@ def count_chars_in(col, letters: str) -> Column:
     return F.length(c) - F.length(F.translate(c, letters, ""))
 
 
+def count_chars_not_in(col, chars: str) -> Column:
+    """How many characters of the text are outside `chars`."""
+    return F.length(F.translate(_c(col), chars, ""))
+
+
 def detect_language(clean_col, lower_col=None) -> Column:
     """'unknown' for '', 'vi' by letter count or marker words, else 'en'.
     `lower_col` may name an already lower-cased copy of the text."""
@@ -204,12 +209,16 @@ def preset_match(text_col, preset: str) -> Column:
     return _any_substring(F.lower(F.coalesce(_c(text_col), F.lit(""))), words)
 
 
+ASCII_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+
+
 def ascii_letter_ratio(col) -> Column:
     """ASCII letters / characters that are not white space; null when the
-    text has no such character."""
+    text has no such character.  Both counts are length differences after
+    removing a character set (no regular expression per character)."""
     c = F.coalesce(_c(col), F.lit(""))
-    non_ws = F.length(F.regexp_replace(c, WS, ""))
-    letters = F.regexp_count(c, F.lit("[a-zA-Z]"))
+    non_ws = count_chars_not_in(c, PY_WHITESPACE)
+    letters = count_chars_in(c, ASCII_LETTERS)
     return F.when(non_ws > 0, letters / non_ws)
 
 
@@ -217,7 +226,7 @@ def letter_run_ratio(col) -> Column:
     """Variant that counts runs of ASCII letters (as the original microblog
     filter's code does) instead of letters."""
     c = F.coalesce(_c(col), F.lit(""))
-    non_ws = F.length(F.regexp_replace(c, WS, ""))
+    non_ws = count_chars_not_in(c, PY_WHITESPACE)
     runs = F.regexp_count(c, F.lit("[a-zA-Z]+"))
     return F.when(non_ws > 0, runs / non_ws)
 
