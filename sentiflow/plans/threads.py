@@ -185,12 +185,12 @@ def bulk_profile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_profile_summary(summary: DataFrame, out_dir: str) -> None:
-    """Write the summary as Parquet and as CSV whose files start with a
-    UTF-8 byte-order mark (carried by the first header name), for
-    spreadsheet tools."""
+    """Write the summary as Parquet and as CSV whose part files each start
+    with a UTF-8 byte-order mark (carried by the first header name), for
+    spreadsheet tools; the parts are written in parallel."""
     summary.write.mode("overwrite").parquet(f"{out_dir}/table")
     first = summary.columns[0]
-    summary.coalesce(1).withColumnRenamed(first, "﻿" + first).write.mode("overwrite").option("header", True).option(
+    summary.withColumnRenamed(first, "\ufeff" + first).write.mode("overwrite").option("header", True).option(
         "escape", '"'
     ).option("encoding", "UTF-8").csv(f"{out_dir}/csv")
 
