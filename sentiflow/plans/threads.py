@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from sentiflow.functions import parse, text
 from sentiflow.operators.topk import top_k
+from sentiflow.sources.files import write_csv
 from sentiflow.sources.tables import read_table
 
 SNAPSHOT_COLUMNS = ("source_file", "username", "user", "posts_with_comments", "stats")
@@ -133,6 +134,49 @@ def write_comments_table(comments: DataFrame, out_dir: str) -> None:
     comments.write.mode("overwrite").partitionBy("profile").parquet(out_dir)
 
 
+def post_summaries(snapshots: DataFrame) -> DataFrame:
+    """One short row per post of the newest snapshots: username, post url
+    ('' when absent), the first 100 code points of the text, likes (0 when
+    absent) and the stored comment count."""
+    p = posts_of(snapshots)
+    return p.select(
+        "username",
+        F.coalesce(F.col("post.url"), F.lit("")).alias("post_url"),
+        F.substring(F.coalesce(F.col("post.text"), F.lit("")), 1, 100).alias("post_text"),
+        _likes("post.like_count").alias("likes"),
+        F.col("comment_count").alias("comments_count"),
+    )
+
+
+def profile_post_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return post_summaries(_newest(spark, base_dir, ("username", "posts_with_comments", "user")))
+
+
+def write_post_summaries(summaries: DataFrame, out_dir: str) -> None:
+    """One CSV folder per profile (partitioned by username), header first
+    name carrying a UTF-8 byte-order mark, for spreadsheet tools."""
+    write_csv(summaries.repartition("username"), out_dir, bom=True, partition_by=["username"])
+
+
+def profile_fields(snapshots: DataFrame) -> DataFrame:
+    """The profile part of the newest snapshots: name, bio, followers,
+    verified and private flags, picture and bio links."""
+    u = F.col("user")
+    return snapshots.select(
+        "username", u["full_name"].alias("full_name"), u["bio"].alias("bio"), u["followers"].alias("followers"),
+        u["is_verified"].alias("is_verified"), u["is_private"].alias("is_private"),
+        u["profile_pic"].alias("profile_pic"), F.coalesce(u["bio_links"], F.array().cast("array<string>")).alias("bio_links"),
+    )
+
+
+def write_profile_tables(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """The two tables of a profile export: `user` (one row per profile) and
+    `threads` (one row per post), from the newest snapshots."""
+    newest = _newest(spark, base_dir)
+    profile_fields(newest).write.mode("overwrite").parquet(f"{out_dir}/user")
+    flat_posts(newest).write.mode("overwrite").parquet(f"{out_dir}/threads")
+
+
 # ---------------------------------------------------------------- per-profile statistics (array functions)
 
 def _post_likes() -> Column:
@@ -189,10 +233,7 @@ def write_profile_summary(summary: DataFrame, out_dir: str) -> None:
     with a UTF-8 byte-order mark (carried by the first header name), for
     spreadsheet tools; the parts are written in parallel."""
     summary.write.mode("overwrite").parquet(f"{out_dir}/table")
-    first = summary.columns[0]
-    summary.withColumnRenamed(first, "\ufeff" + first).write.mode("overwrite").option("header", True).option(
-        "escape", '"'
-    ).option("encoding", "UTF-8").csv(f"{out_dir}/csv")
+    write_csv(summary, f"{out_dir}/csv", bom=True)
 
 
 def bulk_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,6 +349,17 @@ def snapshot_progress_history(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def write_bulk_report(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """The report of a bulk profile crawl: the per-profile summary (Parquet
+    and CSV), the 20 top posts and 50 top comments (CSV), per-profile
+    engagement and the overall totals (JSON Lines)."""
+    write_profile_summary(bulk_profile_summary(spark, base_dir), f"{out_dir}/summary")
+    for name, table in (("top_posts", bulk_top_posts(spark, base_dir)), ("top_comments", bulk_top_comments(spark, base_dir))):
+        write_csv(table, f"{out_dir}/{name}", bom=True)
+    bulk_engagement(spark, base_dir).write.mode("overwrite").json(f"{out_dir}/engagement")
+    bulk_overall_totals(spark, base_dir).write.mode("overwrite").json(f"{out_dir}/totals")
+
+
 # ---------------------------------------------------------------- posts and comments across profiles
 
 def _posts_flat(spark, base_dir) -> DataFrame:

@@ -17,6 +17,7 @@ from sentiflow.functions import parse, text
 from sentiflow.operators.dedupe import keep_extreme
 from sentiflow.operators.topk import top_k
 from sentiflow.session import checkpoint_dir
+from sentiflow.sources.files import write_csv
 from sentiflow.sources.tables import read_table
 
 ENGLISH_RATIO_MIN = 0.7
@@ -130,7 +131,7 @@ def write_tweets(spark: SparkSession, base_dir: str, out_dir: str, formats=("par
             tweets.write.mode("overwrite").json(target)
         elif fmt == "csv":
             flat = tweets.withColumn("hashtags", F.to_json("hashtags")).withColumn("mentions", F.to_json("mentions"))
-            flat.write.mode("overwrite").option("header", True).option("escape", '"').csv(target)
+            write_csv(flat, target)
         else:
             raise ValueError(f"unknown output format {fmt!r}")
     skips = {r["reason"]: r["count"] for r in skipped_counts(raw).collect()}

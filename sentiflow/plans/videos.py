@@ -21,6 +21,7 @@ from sentiflow.operators.joins import lookup_join
 from sentiflow.operators.quantiles import exact_median, with_one_row
 from sentiflow.operators.topk import top_k_per_group
 from sentiflow.sources.schemas import COMMENT_API_PAGE_SCHEMA
+from sentiflow.sources.files import write_csv
 from sentiflow.sources.tables import read_table
 
 MUSIC_VIDEO_TAG = "music_mv_hype"
@@ -89,9 +90,10 @@ def target_video_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_video_list(videos: DataFrame, out_dir: str) -> None:
     """Write the cleaned list as CSV with the fixed column order tag, artist, query, url."""
-    videos.orderBy("list_position").select(
+    ordered = videos.orderBy("list_position").select(
         F.col("source_tag").alias("tag"), F.col("source_artist").alias("artist"), F.col("source_query").alias("query"), "url"
-    ).write.mode("overwrite").option("header", True).option("escape", '"').csv(out_dir)
+    )
+    write_csv(ordered, out_dir)
 
 
 def target_list_stats(spark: SparkSession, base_dir: str) -> DataFrame:

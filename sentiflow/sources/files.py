@@ -6,6 +6,10 @@ escapes and sometimes a byte-order mark; every field is read as a string and
 typed later, so a bad count never fails the read.  Profile files are nested
 JSON documents read with the declared snapshot schema (inference would type
 all-null arrays as strings); broken files are skipped, not fatal.
+
+`write_csv` is the one CSV writer of the library: header, `""` escapes, and
+text written exactly as stored (Spark's CSV writer trims white space around
+values unless told not to), optionally with a byte-order mark.
 """
 
 from __future__ import annotations
@@ -66,3 +70,25 @@ def read_profile_files(spark: SparkSession, path: str, glob: str = "*.json") ->
     df = df.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
     stem = F.regexp_extract("source_file", r"^(.*?)_(full|incremental)", 1)
     return df.withColumn("username", F.coalesce(F.col("username"), F.when(stem != "", stem)))
+
+
+def write_csv(df: DataFrame, path: str, bom: bool = False, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+    """Write `df` as CSV with a header and `""` escapes, keeping leading and
+    trailing white space of every value.  With `bom` each part file starts
+    with a UTF-8 byte-order mark (carried by the first header name), as
+    spreadsheet tools expect; `partition_by` writes one folder per value."""
+    parts = list(partition_by or [])
+    if bom:
+        first = [c for c in df.columns if c not in parts][0]
+        df = df.withColumnRenamed(first, "\ufeff" + first)
+    writer = (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.csv(path)

@@ -26,3 +26,68 @@ def test_profile_summary_csv_round_trip(spark, sf_small, tmp_path):
     assert back.count() == summary.count()
     stored = spark.read.parquet(os.path.join(out, "table"))
     assert stored.exceptAll(summary).count() == 0 and stored.count() == summary.count()
+
+
+def _newest_snapshots_by_hand(spark, sf_dir):
+    rows = spark.read.parquet(os.path.join(sf_dir, "profile_snapshots.parquet")).collect()
+    newest = {}
+    for r in rows:
+        key = (r["stats"]["scraped_at"], r["source_file"])
+        if r["username"] not in newest or key > newest[r["username"]][0]:
+            newest[r["username"]] = (key, r)
+    return [r for _, r in newest.values()]
+
+
+def test_post_summaries_match_a_plain_reading(spark, sf_small):
+    want = []
+    for snap in _newest_snapshots_by_hand(spark, sf_small):
+        for item in snap["posts_with_comments"] or []:
+            post = item["post"]
+            want.append((snap["username"], post["url"] or "", (post["text"] or "")[:100], post["like_count"] or 0, item["comment_count"]))
+    got = [tuple(r) for r in threads.profile_post_summaries(spark, sf_small).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_post_summary_folders_per_profile(spark, sf_small, tmp_path):
+    summaries = threads.profile_post_summaries(spark, sf_small)
+    out = str(tmp_path / "posts")
+    threads.write_post_summaries(summaries, out)
+    folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "username=*")))
+    assert folders == sorted(f"username={r['username']}" for r in summaries.select("username").distinct().collect())
+    back = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(out)
+    want = summaries.select([summaries[c].cast("string").alias(c) for c in summaries.columns])
+    assert back.select(*summaries.columns).exceptAll(want).count() == 0 and back.count() == summaries.count()
+
+
+def test_profile_tables_and_report_bundle(spark, sf_small, tmp_path):
+    out = str(tmp_path / "export")
+    threads.write_profile_tables(spark, sf_small, out)
+    user = spark.read.parquet(os.path.join(out, "user"))
+    assert sorted(r["username"] for r in user.collect()) == sorted(s["username"] for s in _newest_snapshots_by_hand(spark, sf_small))
+    posts = threads.thread_posts_flat(spark, sf_small)
+    stored = spark.read.parquet(os.path.join(out, "threads"))
+    assert stored.exceptAll(posts).count() == 0 and stored.count() == posts.count()
+
+    report = str(tmp_path / "report")
+    threads.write_bulk_report(spark, sf_small, report)
+    for name, n in (("top_posts", 20), ("top_comments", 50)):
+        back = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(os.path.join(report, name))
+        assert back.count() == n and back.columns[0] == "rank"
+    engagement = spark.read.json(os.path.join(report, "engagement"))
+    assert engagement.count() == threads.bulk_engagement(spark, sf_small).count()
+    totals = spark.read.json(os.path.join(report, "totals")).first()
+    assert totals["profiles"] == len(_newest_snapshots_by_hand(spark, sf_small))
+
+
+def test_write_csv_keeps_text_exactly(spark, tmp_path):
+    from sentiflow.sources.files import write_csv
+
+    # Made-up comment texts with the awkward cases of a CSV export.
+    rows = [("1", "  padded  "), ("2", 'say "hi"'), ("3", "line one\nline two"), ("4", ""), ("5", None), ("6", "tab\tend\t")]
+    df = spark.createDataFrame(rows, "comment_id string, comment_text string")
+    out = str(tmp_path / "csv")
+    write_csv(df, out, bom=True)
+    back = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(out)
+    got = {r["comment_id"]: r["comment_text"] for r in back.collect()}
+    assert got["1"] == "  padded  " and got["2"] == 'say "hi"' and got["3"] == "line one\nline two"
+    assert got["6"] == "tab\tend\t" and got["5"] is None
