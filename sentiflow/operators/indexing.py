@@ -58,7 +58,7 @@ def with_file_position(df: DataFrame, index_col: str = "position", start: int =
     return out.withColumn(index_col, (F.col("_off") + F.col("_row") + F.lit(start)).cast("bigint")).drop("_file", "_row", "_off")
 
 
-def even_part(position_col: str, total_col: str, parts: int) -> tuple[Column, Column]:
+def even_part(position_col: str, total_col: str, parts: int | Column) -> tuple[Column, Column]:
     """(part_no, row_in_part), both 1-based, for 1-based positions split into
     `parts` contiguous parts where the first N mod parts parts get one extra
     row."""

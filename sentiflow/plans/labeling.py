@@ -203,15 +203,24 @@ def row_range_select(spark: SparkSession, base_dir: str, l: int = 1, r: int | No
     return row_positions(features).where(F.col("position").between(l, r)).select("position", "row_id")
 
 
-def split_parts(features: DataFrame, n: int = 5) -> DataFrame:
+def split_parts(features: DataFrame, n: int = 5, first_n: int | None = None, clamp: bool = False) -> DataFrame:
     """Contiguous near-equal parts: with N rows, parts 1..N mod n get one row
-    more; part_no and row_in_part are 1-based."""
+    more; part_no and row_in_part are 1-based.
+
+    `first_n` splits only the first first_n rows in row_id order (a trial
+    run on a sample); with `clamp` the number of parts is lowered to N when
+    there are fewer rows than parts, so no part is empty."""
     if n < 1:
         raise ValueError("number of parts must be positive")
+    if first_n is not None and first_n < 0:
+        raise ValueError("first_n must not be negative")
     positioned = row_positions(features.select("row_id"))
-    total = features.agg(F.count("*").alias("_N"))
+    if first_n is not None:
+        positioned = positioned.where(F.col("position") <= first_n)
+    total = positioned.agg(F.count("*").alias("_N"))
     p = positioned.crossJoin(F.broadcast(total))
-    part_no, row_in_part = even_part("position", "_N", n)
+    parts = F.least(F.lit(n), F.col("_N")) if clamp else n
+    part_no, row_in_part = even_part("position", "_N", parts)
     return p.select("row_id", part_no.alias("part_no"), row_in_part.alias("row_in_part"))
 
 
@@ -219,10 +228,10 @@ def label_part_split(spark: SparkSession, base_dir: str, n: int = 5) -> DataFram
     return split_parts(read_table(spark, base_dir, "feature_rows"), n)
 
 
-def write_parts(spark: SparkSession, base_dir: str, out_dir: str, n: int = 5) -> None:
+def write_parts(spark: SparkSession, base_dir: str, out_dir: str, n: int = 5, first_n: int | None = None, clamp: bool = False) -> None:
     """Write the feature rows with one output folder per part."""
     features = read_table(spark, base_dir, "feature_rows")
-    parts = split_parts(features, n).join(features, "row_id")
+    parts = split_parts(features, n, first_n, clamp).join(features, "row_id")
     parts.repartition("part_no").write.mode("overwrite").partitionBy("part_no").parquet(out_dir)
 
 

@@ -111,3 +111,28 @@ def test_cascade_prompts_cover_the_stored_fast_batches(spark, sf_small):
     fast = fast.select(labeling.batch_number(F.col("row_ids")[0], labeling.CASCADE_BATCH_SIZE).alias("batch_no"), "row_ids")
     joined = fast.join(prompts, "batch_no", "left").collect()
     assert joined and all(r["sent"] is not None and set(r["row_ids"]) <= set(r["sent"]) for r in joined)
+
+
+def _parts_by_hand(ids, n, first_n, clamp):
+    ids = sorted(ids)[: first_n if first_n is not None else None]
+    k = min(n, len(ids)) if clamp else n
+    out, start = {}, 0
+    if not ids:
+        return out
+    q, r = divmod(len(ids), k)
+    for part in range(k):
+        size = q + 1 if part < r else q
+        for j, rid in enumerate(ids[start:start + size]):
+            out[rid] = (part + 1, j + 1)
+        start += size
+    return out
+
+
+def test_part_split_sample_and_clamp_by_hand(spark):
+    for ids in ([], [3, 9, 10, 11, 40, 41, 77], list(range(5, 65, 5))):
+        features = spark.createDataFrame([(i,) for i in ids], "row_id bigint")
+        for n in (3, 5, 9):
+            for first_n in (None, 4):
+                for clamp in (False, True):
+                    got = {r["row_id"]: (r["part_no"], r["row_in_part"]) for r in labeling.split_parts(features, n, first_n, clamp).collect()}
+                    assert got == _parts_by_hand(ids, n, first_n, clamp), (ids, n, first_n, clamp)
