@@ -122,6 +122,22 @@ def search_query_expansion(spark: SparkSession, base_dir: str) -> DataFrame:
     return expanding.unionByName(plain)
 
 
+# Video ids embedded in a stored search-results page, and the watch-link
+# prefix that turns an id into a crawl-list link.
+SEARCH_VIDEO_ID = r'"videoId":"([a-zA-Z0-9_-]{11})"'
+WATCH_URL_PREFIX = "https://www.vidstream.example/watch?v="
+
+
+def search_page_links(pages: DataFrame, n: int = 50, html_col: str = "html", prefix: str = WATCH_URL_PREFIX) -> DataFrame:
+    """Per stored search-results page, the first `n` distinct video ids in
+    order of first appearance (`video_ids`) and their watch links
+    (`video_urls`); a page without ids gives empty arrays.  The cap is the
+    number of search results wanted per query."""
+    ids = F.array_distinct(F.regexp_extract_all(F.coalesce(F.col(html_col), F.lit("")), F.lit(SEARCH_VIDEO_ID), 1))
+    out = pages.withColumn("video_ids", F.slice(ids, 1, n))
+    return out.withColumn("video_urls", F.transform("video_ids", lambda v: F.concat(F.lit(prefix), v)))
+
+
 # ---------------------------------------------------------------- API pages
 
 def latest_pages(pages: DataFrame) -> DataFrame:

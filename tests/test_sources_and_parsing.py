@@ -166,3 +166,18 @@ def test_tweet_normalize_against_python(spark, sf_small):
     assert {r.tweet_id: (r.entertainment_category, r.comment_text, r.like_count) for r in got.itertuples()} == {
         k: (v[2], v[3], v[1]) for k, v in best.items()
     }
+
+
+def test_search_page_links_first_seen_distinct_capped(spark):
+    from sentiflow.plans import videos
+
+    # Made-up search-result markup: repeated ids, a too-short id, a null page.
+    html = ('{"videoId":"AAAAAAAAAAA"} x {"videoId":"BBBBBBBBBBB"} {"videoId":"AAAAAAAAAAA"} '
+            '{"videoId":"short"} {"videoId":"C_C-CCCCCCC"}')
+    pages = spark.createDataFrame([(1, html), (2, None), (3, "no results")], "page_id bigint, html string")
+    got = {r["page_id"]: r for r in videos.search_page_links(pages, n=2).collect()}
+    assert got[1]["video_ids"] == ["AAAAAAAAAAA", "BBBBBBBBBBB"]
+    assert got[1]["video_urls"] == [videos.WATCH_URL_PREFIX + "AAAAAAAAAAA", videos.WATCH_URL_PREFIX + "BBBBBBBBBBB"]
+    assert got[2]["video_ids"] == [] and got[3]["video_urls"] == []
+    full = videos.search_page_links(pages, n=50).where("page_id = 1").first()
+    assert full["video_ids"] == ["AAAAAAAAAAA", "BBBBBBBBBBB", "C_C-CCCCCCC"]
