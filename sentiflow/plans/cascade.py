@@ -31,6 +31,8 @@ WEIGHT_FAST = 1.0
 WEIGHT_SECOND = 2.0
 MARGIN_MIN = 0.2
 THIRD = 1.0 / 3.0
+AUDIT_RATE = 0.12
+AUDIT_SEED = 42
 
 
 def unfenced(body: Column) -> Column:
@@ -122,6 +124,33 @@ def model_results(replies: DataFrame, model: str) -> DataFrame:
 RESULT_COLUMNS = ("label", "conf_positive", "conf_neutral", "conf_negative")
 
 
+def audit_draw(row_id: Column, rate: float = AUDIT_RATE, seed: int = AUDIT_SEED) -> Column:
+    """True for about `rate` of the rows: a uniform number in [0, 1) made
+    from a 64-bit hash of (seed, row_id), so a rerun or a retried task audits
+    the same rows."""
+    u = F.xxhash64(F.lit(seed), row_id).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
+    return u < rate
+
+
+def route_to_second(fast: DataFrame, rate: float = AUDIT_RATE, seed: int = AUDIT_SEED) -> DataFrame:
+    """Fast results that need the second model: every row that is not a
+    confident fast accept, plus confident rows drawn for audit.  Columns:
+    row_id, reason ('audit' or 'not_confident')."""
+    label = F.col("label")
+    conf = F.when(label == "positive", F.col("conf_positive")).when(label == "neutral", F.col("conf_neutral")).when(
+        label == "negative", F.col("conf_negative")
+    )
+    confident = (label != "error") & (F.coalesce(conf, F.lit(0.0)) >= FAST_ACCEPT)
+    reason = F.when(~confident, F.lit("not_confident")).when(audit_draw(F.col("row_id"), rate, seed), F.lit("audit"))
+    return fast.select("row_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def second_model_routing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the stored fast replies that a labeling run sends to the
+    second model, with the reason."""
+    return route_to_second(model_results(read_table(spark, base_dir, "model_replies"), "fast"))
+
+
 def decide(fast: DataFrame, second: DataFrame) -> DataFrame:
     """Cascade decision per fast-labelled row: final_label, strategy, margin."""
     f = fast.select("row_id", *[F.col(c).alias(f"f_{c}") for c in RESULT_COLUMNS])

@@ -109,3 +109,31 @@ def test_latest_reply_wins_per_row(spark):
     assert sorted(got) == [1, 2, 3]
     assert got[1]["final_label"] == "positive" and got[1]["strategy"] == "fast_accept"
     assert got[2]["final_label"] == "negative" and got[3]["final_label"] == "negative"
+
+
+def test_audit_draw_rate_and_reruns(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(1, 200001).withColumnRenamed("id", "row_id")
+    drawn = rows.where(cascade.audit_draw(F.col("row_id")))
+    share = drawn.count() / 200000
+    assert abs(share - cascade.AUDIT_RATE) < 0.005
+    again = rows.repartition(7).where(cascade.audit_draw(F.col("row_id")))
+    assert drawn.exceptAll(again).count() == 0 and again.exceptAll(drawn).count() == 0
+    other_seed = rows.where(cascade.audit_draw(F.col("row_id"), seed=7))
+    assert other_seed.exceptAll(drawn).count() > 0
+
+
+def test_routing_sends_unconfident_and_audited_rows(spark):
+    fast = _result_frame(spark, [
+        (1, "positive", .99, .005, .005),
+        (2, "positive", .9, .05, .05),
+        (3, "error", THIRD, THIRD, THIRD),
+        *[(i, "negative", 0.0, 0.01, 0.99) for i in range(10, 2010)],
+    ])
+    got = {r["row_id"]: r["reason"] for r in cascade.route_to_second(fast).collect()}
+    assert got[2] == "not_confident" and got[3] == "not_confident"
+    confident = [1, *range(10, 2010)]
+    audited = [i for i in confident if got.get(i) == "audit"]
+    assert all(got.get(i) in (None, "audit") for i in confident)
+    assert 0.08 < len(audited) / len(confident) < 0.16
