@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.functions import parse, text
+from sentiflow.operators.materialize import checkpointed
 from sentiflow.operators.topk import top_k
 from sentiflow.sources.files import write_csv
 from sentiflow.sources.tables import read_table
@@ -213,9 +214,9 @@ def _rate(likes: Column, followers: Column) -> Column:
     return F.when(f <= 0, F.lit(0.0)).otherwise(likes / f * 100)
 
 
-def bulk_profile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def bulk_profile_summary(spark: SparkSession, base_dir: str, newest: DataFrame | None = None) -> DataFrame:
     """Per profile: posts, comments, viral posts, likes, followers, verified, scrape date."""
-    s = _newest(spark, base_dir)
+    s = _newest(spark, base_dir) if newest is None else newest
     n = F.size(_posts())
     comments = _sum(F.transform(_posts(), lambda p: F.coalesce(p["comment_count"], F.lit(0)).cast("bigint")))
     viral = F.size(F.filter(_post_likes(), lambda x: x > 1000))
@@ -236,9 +237,9 @@ def write_profile_summary(summary: DataFrame, out_dir: str) -> None:
     write_csv(summary, f"{out_dir}/csv", bom=True)
 
 
-def bulk_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+def bulk_engagement(spark: SparkSession, base_dir: str, newest: DataFrame | None = None) -> DataFrame:
     """Per profile with posts: mean likes, comments and rate; media counts."""
-    s = _newest(spark, base_dir).where(F.size(_posts()) > 0)
+    s = (_newest(spark, base_dir) if newest is None else newest).where(F.size(_posts()) > 0)
     likes = _post_likes()
     n = F.size(_posts())
     followers = F.col("user.followers")
@@ -255,9 +256,9 @@ def bulk_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def bulk_overall_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def bulk_overall_totals(spark: SparkSession, base_dir: str, newest: DataFrame | None = None) -> DataFrame:
     """One row: profiles, posts, comments, per-profile means, complete profiles."""
-    s = _newest(spark, base_dir)
+    s = _newest(spark, base_dir) if newest is None else newest
     per = s.select(
         F.size(_posts()).alias("p"),
         _sum(F.transform(_posts(), lambda p: F.coalesce(p["comment_count"], F.lit(0)).cast("bigint"))).alias("c"),
@@ -352,18 +353,21 @@ def snapshot_progress_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_bulk_report(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """The report of a bulk profile crawl: the per-profile summary (Parquet
     and CSV), the 20 top posts and 50 top comments (CSV), per-profile
-    engagement and the overall totals (JSON Lines)."""
-    write_profile_summary(bulk_profile_summary(spark, base_dir), f"{out_dir}/summary")
-    for name, table in (("top_posts", bulk_top_posts(spark, base_dir)), ("top_comments", bulk_top_comments(spark, base_dir))):
-        write_csv(table, f"{out_dir}/{name}", bom=True)
-    bulk_engagement(spark, base_dir).write.mode("overwrite").json(f"{out_dir}/engagement")
-    bulk_overall_totals(spark, base_dir).write.mode("overwrite").json(f"{out_dir}/totals")
+    engagement and the overall totals (JSON Lines).  The newest snapshots
+    are picked once and written to the checkpoint folder; all five outputs
+    read that table."""
+    newest = checkpointed(_newest(spark, base_dir))
+    write_profile_summary(bulk_profile_summary(spark, base_dir, newest), f"{out_dir}/summary")
+    write_csv(bulk_top_posts(spark, base_dir, newest=newest), f"{out_dir}/top_posts", bom=True)
+    write_csv(bulk_top_comments(spark, base_dir, newest=newest), f"{out_dir}/top_comments", bom=True)
+    bulk_engagement(spark, base_dir, newest).write.mode("overwrite").json(f"{out_dir}/engagement")
+    bulk_overall_totals(spark, base_dir, newest).write.mode("overwrite").json(f"{out_dir}/totals")
 
 
 # ---------------------------------------------------------------- posts and comments across profiles
 
-def _posts_flat(spark, base_dir) -> DataFrame:
-    return posts_of(_newest(spark, base_dir))
+def _posts_flat(spark, base_dir, newest: DataFrame | None = None) -> DataFrame:
+    return posts_of(_newest(spark, base_dir) if newest is None else newest)
 
 
 def post_engagement_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,9 +384,9 @@ def viral_posts(spark: SparkSession, base_dir: str, threshold: int = 1000) -> Da
     )
 
 
-def bulk_top_posts(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+def bulk_top_posts(spark: SparkSession, base_dir: str, n: int = 20, newest: DataFrame | None = None) -> DataFrame:
     """The n most liked posts over all newest snapshots (ties: post id)."""
-    p = _posts_flat(spark, base_dir).select(
+    p = _posts_flat(spark, base_dir, newest).select(
         "username", F.col("post.id").alias("post_id"), _likes("post.like_count").alias("like_count"), "comment_count",
         parse.non_empty_array(F.col("post.videos")).alias("has_video"), F.col("post.url").alias("url"),
         text.preview(F.col("post.text"), 80).alias("text_preview"),
@@ -391,9 +395,9 @@ def bulk_top_posts(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame
     return ranked.select(F.col("rank").cast("int"), "username", "post_id", "like_count", "comment_count", "has_video", "url", "text_preview")
 
 
-def bulk_top_comments(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
+def bulk_top_comments(spark: SparkSession, base_dir: str, n: int = 50, newest: DataFrame | None = None) -> DataFrame:
     """The n most liked top-level comments over all posts (ties: comment id)."""
-    p = _posts_flat(spark, base_dir).select("username", F.col("post.id").alias("post_id"), F.explode("comments").alias("c"))
+    p = _posts_flat(spark, base_dir, newest).select("username", F.col("post.id").alias("post_id"), F.explode("comments").alias("c"))
     c = p.select(
         F.col("username").alias("profile"), "post_id", F.col("c.id").alias("comment_id"), F.col("c.username").alias("commenter"),
         F.col("c.user_verified").alias("verified"), _likes("c.like_count").alias("like_count"),

@@ -10,6 +10,7 @@ the shared checkpoint folder so lineage stays short.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,9 +121,10 @@ def skipped_counts(raw: DataFrame) -> DataFrame:
 def write_tweets(spark: SparkSession, base_dir: str, out_dir: str, formats=("parquet",)) -> dict:
     """Write the normalised tweets in each of `formats` ('parquet', 'json'
     as JSON Lines, 'csv' with a header and the arrays as JSON text) under
-    `out_dir/<format>`; return rows written and skips per reason."""
+    `out_dir/<format>`, normalising once for all formats; return rows
+    written and skips per reason (one small aggregate: a row per reason)."""
     raw = read_table(spark, base_dir, "tweet_payloads")
-    tweets = normalize_tweets(raw)
+    tweets = normalize_tweets(raw).persist(StorageLevel.MEMORY_AND_DISK)
     for fmt in formats:
         target = f"{out_dir}/{fmt}"
         if fmt == "parquet":
@@ -134,6 +136,7 @@ def write_tweets(spark: SparkSession, base_dir: str, out_dir: str, formats=("par
             write_csv(flat, target)
         else:
             raise ValueError(f"unknown output format {fmt!r}")
+    tweets.unpersist()
     skips = {r["reason"]: r["count"] for r in skipped_counts(raw).collect()}
     written = spark.read.parquet(f"{out_dir}/parquet").count() if "parquet" in formats else None
     return {"written": written, "skipped": skips}
