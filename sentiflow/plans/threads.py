@@ -652,3 +652,123 @@ def page_datasets(pages: DataFrame, url_template: str = _URL_TEMPLATE) -> DataFr
         p["text_post_app_info"]["reply_to_author"]["id"].alias("parent_post_id"),
         url.alias("url"),
     )
+
+THREAD_POSTS_FLAT_SQL = f"""
+WITH {_NEWEST_SQL}
+SELECT username, CAST(post_index AS INTEGER) AS post_index, p.post.id AS post_id, coalesce(p.post.text, '') AS text,
+  make_timestamp(p.post.published_on * 1000000) AS published_at, coalesce(p.post.like_count, 0) AS like_count,
+  coalesce(p.post.reply_count, 0) AS reply_count, p.post.url AS url,
+  coalesce(len(p.post.videos) > 0, false) AS has_video, coalesce(len(p.post.images) > 0, false) AS has_image,
+  CAST(coalesce(len(list_distinct(p.post.videos)), 0) AS INTEGER) AS video_count,
+  CAST(length(coalesce(p.post.text, '')) AS INTEGER) AS text_length, p.comment_count AS comment_count, followers
+FROM posts
+"""
+
+BULK_ENGAGEMENT_SQL = f"""
+WITH {_NEWEST_SQL},
+per AS (
+  SELECT username, coalesce(p.post.like_count, 0) AS likes, p.comment_count AS cc,
+    CASE WHEN coalesce(followers, 1) <= 0 THEN 0.0 ELSE coalesce(p.post.like_count, 0) / coalesce(followers, 1) * 100 END AS rate,
+    coalesce(len(p.post.videos) > 0, false) AS hv, coalesce(len(p.post.images) > 0, false) AS hi
+  FROM posts)
+SELECT username, avg(likes) AS avg_likes, avg(cc) AS avg_comments, avg(rate) AS avg_rate,
+  count(*) FILTER (WHERE hv) AS posts_with_video, count(*) FILTER (WHERE hi) AS posts_with_image, count(*) AS total_posts
+FROM per GROUP BY username
+"""
+
+BULK_OVERALL_TOTALS_SQL = f"""
+WITH {_NEWEST_SQL},
+per AS (SELECT username, count(*) AS p, sum(coalesce(p.comment_count, 0)) AS c FROM posts GROUP BY username)
+SELECT count(*) AS profiles, CAST(coalesce(sum(coalesce(per.p, 0)), 0) AS BIGINT) AS posts,
+  CAST(coalesce(sum(coalesce(per.c, 0)), 0) AS BIGINT) AS comments,
+  CASE WHEN count(*) > 0 THEN coalesce(sum(coalesce(per.p, 0)), 0) / count(*) END AS posts_per_profile,
+  CASE WHEN count(*) > 0 THEN coalesce(sum(coalesce(per.c, 0)), 0) / count(*) END AS comments_per_profile,
+  count(*) FILTER (WHERE n.stats.is_complete) AS complete_profiles
+FROM newest n LEFT JOIN per USING (username)
+"""
+
+THREAD_ENGAGEMENT_PER_PROFILE_SQL = f"""
+WITH {_NEWEST_SQL},
+per AS (
+  SELECT username, count(*) AS posts, sum(coalesce(p.post.like_count, 0)) AS total_likes,
+    avg(coalesce(p.post.like_count, 0)) AS avg_likes, max(coalesce(p.post.like_count, 0)) AS max_likes,
+    min(coalesce(p.post.like_count, 0)) AS min_likes, quantile_cont(coalesce(p.post.like_count, 0), 0.5) AS median_likes,
+    count(*) FILTER (WHERE coalesce(len(p.post.videos) > 0, false)) AS video_posts,
+    count(*) FILTER (WHERE coalesce(len(p.post.images) > 0, false)) AS image_posts,
+    avg(length(coalesce(p.post.text, ''))) AS avg_text_length
+  FROM posts GROUP BY username)
+SELECT n.username, coalesce(per.posts, 0) AS posts, CAST(per.total_likes AS BIGINT) AS total_likes, per.avg_likes,
+  per.max_likes, per.min_likes, CAST(per.median_likes AS DOUBLE) AS median_likes,
+  CASE WHEN n.user.followers > 0 THEN per.avg_likes / n.user.followers * 100 END AS avg_rate,
+  per.video_posts, per.image_posts, per.avg_text_length
+FROM newest n LEFT JOIN per USING (username)
+"""
+
+VIDEO_POST_LIFT_SQL = f"""
+WITH {_NEWEST_SQL},
+per AS (
+  SELECT username,
+    avg(coalesce(p.post.like_count, 0)) FILTER (WHERE coalesce(len(p.post.videos) > 0, false)) AS w,
+    avg(coalesce(p.post.like_count, 0)) FILTER (WHERE NOT coalesce(len(p.post.videos) > 0, false)) AS wo
+  FROM posts GROUP BY username)
+SELECT n.username, per.w AS with_video_avg, per.wo AS without_video_avg,
+  CASE WHEN per.w IS NOT NULL AND per.wo > 0 THEN (per.w / per.wo - 1) * 100 END AS lift_pct
+FROM newest n LEFT JOIN per USING (username)
+"""
+
+PROFILE_RESUME_PENDING_SQL = f"""
+WITH {_NEWEST_SQL}
+SELECT username, CAST(coalesce(len(posts_with_comments), 0) AS BIGINT) AS done_posts,
+  CAST(coalesce(len(posts_with_comments), 0) + 1 AS BIGINT) AS next_post_index,
+  CASE WHEN regexp_matches(trim(split_part(stats.progress, '/', 2)), '^[+-]?[0-9]+$')
+    THEN CAST(trim(split_part(stats.progress, '/', 2)) AS BIGINT) END AS target_posts,
+  stats.interrupted_at IS NOT NULL AS interrupted
+FROM newest WHERE NOT coalesce(stats.is_complete, false)
+"""
+
+_POST_COMMENTS_SQL = """
+cm AS (
+  SELECT username, post_index, p.post.id AS post_id, coalesce(p.post.like_count, 0) AS post_likes,
+    coalesce(p.post.text, '') AS post_text, unnest(p.comments) AS c
+  FROM posts),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY username, post_index
+    ORDER BY coalesce(c.like_count, 0) DESC, c.id ASC NULLS FIRST) AS rnk
+  FROM cm)
+"""
+
+TIERED_COMMENT_CAP_SQL = f"""
+WITH {_NEWEST_SQL}, {_POST_COMMENTS_SQL},
+capped AS (
+  SELECT *, CASE WHEN post_likes > 5000 THEN 150 WHEN post_likes > 1000 THEN 100 WHEN post_likes > 500 THEN 75 ELSE 50 END AS cap
+  FROM ranked)
+SELECT username, post_id, CAST(cap AS INTEGER) AS cap, CAST(rnk AS INTEGER) AS rank, c.id AS comment_id,
+  coalesce(c.like_count, 0) AS like_count
+FROM capped WHERE rnk <= cap
+"""
+
+TOP_COMMENTS_OF_POST_SQL = f"""
+WITH {_NEWEST_SQL}, {_POST_COMMENTS_SQL}
+SELECT username, post_id, CAST(rnk AS INTEGER) AS rank, c.id AS comment_id, coalesce(c.like_count, 0) AS like_count,
+  make_timestamp(c.published_on * 1000000) AS published_at
+FROM ranked WHERE rnk <= 50
+"""
+
+FIRST_POSTS_TOP_COMMENTS_SQL = f"""
+WITH {_NEWEST_SQL}, {_POST_COMMENTS_SQL}
+SELECT username, CAST(post_index AS INTEGER) AS post_index,
+  CASE WHEN length(post_text) > 100 THEN substr(post_text, 1, 100) || '...' ELSE post_text END AS post_preview,
+  CAST(rnk AS INTEGER) AS rank, c.id AS comment_id, c.username AS commenter, coalesce(c.like_count, 0) AS like_count
+FROM ranked WHERE post_index <= 3 AND rnk <= 5
+"""
+
+BULK_TOP_COMMENTS_SQL = f"""
+WITH {_NEWEST_SQL},
+cm AS (SELECT username, p.post.id AS post_id, unnest(p.comments) AS c FROM posts)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY coalesce(c.like_count, 0) DESC, c.id ASC NULLS FIRST) AS INTEGER) AS rank,
+    username AS profile, post_id, c.id AS comment_id, c.username AS commenter, c.user_verified AS verified,
+    coalesce(c.like_count, 0) AS like_count, coalesce(len(c.replies) > 0, false) AS has_reply,
+    substr(coalesce(c.text, ''), 1, 50) || '...' AS text_preview
+  FROM cm) WHERE rank <= 50
+"""

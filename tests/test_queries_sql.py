@@ -30,6 +30,16 @@ CASES = {
     "bulk_top_posts": (threads.bulk_top_posts, threads.BULK_TOP_POSTS_SQL),
     "user_comparison": (threads.user_comparison, threads.USER_COMPARISON_SQL),
     "snapshot_progress_history": (threads.snapshot_progress_history, threads.SNAPSHOT_PROGRESS_HISTORY_SQL),
+    "thread_posts_flat": (threads.thread_posts_flat, threads.THREAD_POSTS_FLAT_SQL),
+    "bulk_engagement": (threads.bulk_engagement, threads.BULK_ENGAGEMENT_SQL),
+    "bulk_overall_totals": (threads.bulk_overall_totals, threads.BULK_OVERALL_TOTALS_SQL),
+    "thread_engagement_per_profile": (threads.thread_engagement_per_profile, threads.THREAD_ENGAGEMENT_PER_PROFILE_SQL),
+    "video_post_lift": (threads.video_post_lift, threads.VIDEO_POST_LIFT_SQL),
+    "profile_resume_pending": (threads.profile_resume_pending, threads.PROFILE_RESUME_PENDING_SQL),
+    "tiered_comment_cap": (threads.tiered_comment_cap, threads.TIERED_COMMENT_CAP_SQL),
+    "top_comments_of_post": (threads.top_comments_of_post, threads.TOP_COMMENTS_OF_POST_SQL),
+    "first_posts_top_comments": (threads.first_posts_top_comments, threads.FIRST_POSTS_TOP_COMMENTS_SQL),
+    "bulk_top_comments": (threads.bulk_top_comments, threads.BULK_TOP_COMMENTS_SQL),
     "label_merge_into_comments": (labels.label_merge_into_comments, labels.LABEL_MERGE_INTO_COMMENTS_SQL),
     "recheck_label_merge": (labels.recheck_label_merge, labels.RECHECK_LABEL_MERGE_SQL),
     "label_parts_missing": (labels.label_parts_missing, labels.LABEL_PARTS_MISSING_SQL),
@@ -50,7 +60,8 @@ def test_query_matches_sql(spark, sf_small, name):
     compare(job(spark, sf_small), sql, sf_small)
 
 
-@pytest.mark.parametrize("name", ["cleaning_stats", "label_merge_into_comments", "score_quantiles", "bulk_profile_summary", "top_liked_per_video"])
+@pytest.mark.parametrize("name", ["cleaning_stats", "label_merge_into_comments", "score_quantiles", "bulk_profile_summary", "top_liked_per_video",
+                                  "thread_posts_flat", "thread_engagement_per_profile", "tiered_comment_cap", "bulk_top_comments"])
 def test_query_matches_sql_on_odd_rows(spark, data_root, name):
     import os
 
