@@ -369,3 +369,18 @@ FROM (
           list_transform(regexp_extract_all(coalesce(comment_text, ''), '#[\\p{{L}}\\p{{N}}_]+'), lambda x: lower(x)) AS h
         FROM video_comments))
 """
+
+TOP_HASHTAGS_BY_TAG_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT comment_id, source_tag, comment_text,
+      row_number() OVER (PARTITION BY comment_id ORDER BY crawled_at DESC) AS rn
+    FROM video_comments) WHERE rn = 1),
+tags AS (
+  SELECT source_tag, unnest(list_transform(regexp_extract_all(coalesce(comment_text, ''), '#[\\p{L}\\p{N}_]+'), lambda x: lower(x))) AS hashtag
+  FROM latest),
+counted AS (SELECT source_tag, hashtag, count(*) AS uses FROM tags GROUP BY source_tag, hashtag)
+SELECT source_tag, CAST(rank AS INTEGER) AS rank, hashtag, uses FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_tag ORDER BY uses DESC, hashtag ASC) AS rank FROM counted)
+WHERE rank <= 10
+"""

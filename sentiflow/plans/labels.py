@@ -339,3 +339,14 @@ SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY count DESC, score DESC) AS INTEGER) AS rank, score, count,
     count * 100.0 / (SELECT sum(count) FROM c) AS pct FROM c) WHERE rank <= 10
 """
+
+POSITIONAL_APPEND_SQL = """
+SELECT row_number() OVER (ORDER BY run, part_file, row_index) AS position,
+  part_file, row_index, comment_id, sentiment_label, sentiment_score
+FROM (
+  SELECT 0 AS run, part_file, row_index, comment_id, sentiment_label, sentiment_score
+  FROM label_parts WHERE contains(part_file, '_labeled_part_')
+  UNION ALL
+  SELECT 1, part_file, row_index, comment_id, sentiment_label, sentiment_score
+  FROM label_parts WHERE contains(part_file, '_recheck_part_'))
+"""

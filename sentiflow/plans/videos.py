@@ -389,3 +389,16 @@ WITH v AS (
   FROM (SELECT regexp_replace(like_count, '^{_WS}+|{_WS}+$', '', 'g') AS t FROM video_comments))
 SELECT count(x) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median, max(x) AS max FROM v
 """
+
+TARGET_LIST_STATS_SQL = f"""
+WITH t AS (
+  SELECT tag, nullif(regexp_replace(url, '^{_WS}+|{_WS}+$', '', 'g'), '') AS u FROM video_targets),
+v AS (
+  SELECT tag, u,
+    CASE WHEN strpos(u, 'watch?v=') > 0 THEN split_part(substr(u, strpos(u, 'watch?v=') + 8), '&', 1)
+         WHEN strpos(u, 'vids.example/') > 0 THEN split_part(substr(u, strpos(u, 'vids.example/') + 13), '?', 1) END AS vid
+  FROM t)
+SELECT CASE WHEN grouping(tag) = 0 THEN tag END AS tag, count(*) AS rows, count(u) AS with_url,
+  count(DISTINCT u) AS unique_urls, count(DISTINCT vid) AS unique_videos
+FROM v GROUP BY ROLLUP (tag)
+"""

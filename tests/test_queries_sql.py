@@ -17,6 +17,9 @@ CASES = {
     "comment_mentions": (comments.comment_mentions, comments.COMMENT_MENTIONS_SQL),
     "comment_urls": (comments.comment_urls, comments.COMMENT_URLS_SQL),
     "comment_category": (comments.comment_category, comments.COMMENT_CATEGORY_SQL),
+    "top_hashtags_by_tag": (comments.top_hashtags_by_tag, comments.TOP_HASHTAGS_BY_TAG_SQL),
+    "target_list_stats": (videos.target_list_stats, videos.TARGET_LIST_STATS_SQL),
+    "positional_append": (labels.positional_append, labels.POSITIONAL_APPEND_SQL),
     "video_catalog_typed": (videos.video_catalog_typed, videos.VIDEO_CATALOG_TYPED_SQL),
     "video_eligibility": (videos.video_eligibility, videos.VIDEO_ELIGIBILITY_SQL),
     "comment_video_join": (videos.comment_video_join, videos.COMMENT_VIDEO_JOIN_SQL),
@@ -61,7 +64,8 @@ def test_query_matches_sql(spark, sf_small, name):
 
 
 @pytest.mark.parametrize("name", ["cleaning_stats", "label_merge_into_comments", "score_quantiles", "bulk_profile_summary", "top_liked_per_video",
-                                  "thread_posts_flat", "thread_engagement_per_profile", "tiered_comment_cap", "bulk_top_comments"])
+                                  "thread_posts_flat", "thread_engagement_per_profile", "tiered_comment_cap", "bulk_top_comments",
+                                  "top_hashtags_by_tag", "target_list_stats", "positional_append"])
 def test_query_matches_sql_on_odd_rows(spark, data_root, name):
     import os
 
