@@ -402,3 +402,29 @@ SELECT CASE WHEN grouping(tag) = 0 THEN tag END AS tag, count(*) AS rows, count(
   count(DISTINCT u) AS unique_urls, count(DISTINCT vid) AS unique_videos
 FROM v GROUP BY ROLLUP (tag)
 """
+
+_ISO_SQL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+
+TOP_AND_RECENT_PER_VIDEO_SQL = f"""
+WITH {_LATEST_TOP_LEVEL_SQL},
+typed AS (
+  SELECT post_id, comment_id, coalesce(likes, 0) AS likes,
+    CASE WHEN regexp_matches(regexp_replace(published_at, '^{_WS}+|{_WS}+$', '', 'g'), '{_ISO_SQL}')
+      THEN TRY_CAST(regexp_replace(published_at, '^{_WS}+|{_WS}+$', '', 'g') AS TIMESTAMPTZ) END AS published
+  FROM latest),
+a AS (
+  SELECT post_id, comment_id FROM (
+    SELECT post_id, comment_id, row_number() OVER (PARTITION BY post_id ORDER BY likes DESC, comment_id) AS r FROM typed)
+  WHERE r <= 100),
+b AS (
+  SELECT post_id, comment_id FROM (
+    SELECT post_id, comment_id, row_number() OVER (PARTITION BY post_id ORDER BY published DESC, comment_id) AS r
+    FROM typed WHERE published IS NOT NULL)
+  WHERE r <= 100)
+SELECT t.post_id, t.comment_id, t.likes,
+  EXISTS (SELECT 1 FROM a WHERE a.post_id = t.post_id AND a.comment_id = t.comment_id) AS in_top,
+  EXISTS (SELECT 1 FROM b WHERE b.post_id = t.post_id AND b.comment_id = t.comment_id) AS in_recent
+FROM typed t
+WHERE EXISTS (SELECT 1 FROM a WHERE a.post_id = t.post_id AND a.comment_id = t.comment_id)
+   OR EXISTS (SELECT 1 FROM b WHERE b.post_id = t.post_id AND b.comment_id = t.comment_id)
+"""
