@@ -26,6 +26,7 @@ from sentiflow.operators.dedupe import keep_extreme
 from sentiflow.operators.indexing import with_global_index
 from sentiflow.operators.quantiles import exact_median, exact_quantiles, with_one_row
 from sentiflow.operators.topk import top_k
+from sentiflow.plans.videos import _ISO_SQL, _WS
 from sentiflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -350,3 +351,16 @@ FROM (
   SELECT 1, part_file, row_index, comment_id, sentiment_label, sentiment_score
   FROM label_parts WHERE contains(part_file, '_recheck_part_'))
 """
+
+MONTHLY_SENTIMENT_BY_TAG_SQL = f"""
+WITH {_MERGED_SQL},
+m AS (
+  SELECT source_tag, sentiment_label,
+    CASE WHEN regexp_matches(regexp_replace(published_at, '^{_WS}+|{_WS}+$', '', 'g'), '{_ISO_SQL}')
+      THEN TRY_CAST(regexp_replace(published_at, '^{_WS}+|{_WS}+$', '', 'g') AS TIMESTAMPTZ) END AS t
+  FROM merged WHERE sentiment_label IS NOT NULL),
+g AS (
+  SELECT source_tag, CAST(date_trunc('month', t) AS DATE) AS month, sentiment_label, count(*) AS rows
+  FROM m WHERE t IS NOT NULL GROUP BY ALL)
+SELECT source_tag, month, sentiment_label, rows, rows / sum(rows) OVER (PARTITION BY source_tag, month) AS share FROM g
+"""

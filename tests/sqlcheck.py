@@ -1,9 +1,11 @@
 """Compare a Spark query result with a DuckDB statement over the same
 Parquet tables: same columns, same multiset of rows (doubles to 1e-9
-relative, arrays compared element-wise, NaN equal to null)."""
+relative, arrays compared element-wise, NaN equal to null, a date equal to
+its midnight timestamp)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -36,6 +38,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

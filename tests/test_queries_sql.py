@@ -53,6 +53,7 @@ CASES = {
     "score_histogram": (labels.score_histogram, labels.SCORE_HISTOGRAM_SQL),
     "distinct_scores_first": (labels.distinct_scores_first, labels.DISTINCT_SCORES_FIRST_SQL),
     "frequent_scores": (labels.frequent_scores, labels.FREQUENT_SCORES_SQL),
+    "monthly_sentiment_by_tag": (labels.monthly_sentiment_by_tag, labels.MONTHLY_SENTIMENT_BY_TAG_SQL),
     "row_range_select": (labeling.row_range_select, labeling.ROW_RANGE_SELECT_SQL),
     "label_part_split": (labeling.label_part_split, labeling.LABEL_PART_SPLIT_SQL),
 }
@@ -66,7 +67,8 @@ def test_query_matches_sql(spark, sf_small, name):
 
 @pytest.mark.parametrize("name", ["cleaning_stats", "label_merge_into_comments", "score_quantiles", "bulk_profile_summary", "top_liked_per_video",
                                   "thread_posts_flat", "thread_engagement_per_profile", "tiered_comment_cap", "bulk_top_comments",
-                                  "top_hashtags_by_tag", "target_list_stats", "positional_append", "top_and_recent_per_video"])
+                                  "top_hashtags_by_tag", "target_list_stats", "positional_append", "top_and_recent_per_video",
+                                  "monthly_sentiment_by_tag"])
 def test_query_matches_sql_on_odd_rows(spark, data_root, name):
     import os
 
