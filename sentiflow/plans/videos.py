@@ -428,3 +428,27 @@ FROM typed t
 WHERE EXISTS (SELECT 1 FROM a WHERE a.post_id = t.post_id AND a.comment_id = t.comment_id)
    OR EXISTS (SELECT 1 FROM b WHERE b.post_id = t.post_id AND b.comment_id = t.comment_id)
 """
+
+CRAWL_SUMMARY_PER_VIDEO_SQL = """
+WITH per_video AS (
+  SELECT video_id, count(DISTINCT page_no) AS pages, count(DISTINCT page_no) FILTER (WHERE json_valid(payload)) AS valid_pages
+  FROM comment_api_pages GROUP BY video_id),
+latest AS (
+  SELECT * FROM (
+    SELECT video_id, payload, row_number() OVER (PARTITION BY video_id, page_no ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM comment_api_pages) WHERE rn = 1 AND json_valid(payload)),
+items AS (SELECT video_id, unnest(json_extract(payload, '$.items[*]')) AS item FROM latest),
+tops AS (
+  SELECT video_id, CAST(json_extract_string(item, '$.snippet.topLevelComment.snippet.likeCount') AS BIGINT) AS likes
+  FROM items WHERE json_extract(item, '$.snippet.topLevelComment') IS NOT NULL
+    AND json_type(json_extract(item, '$.snippet.topLevelComment')) <> 'NULL'),
+replies AS (
+  SELECT video_id, unnest((json_extract(item, '$.replies.comments[*]'))[1:5]) AS r FROM items),
+rows AS (
+  SELECT video_id, likes FROM tops
+  UNION ALL
+  SELECT video_id, CAST(json_extract_string(r, '$.snippet.likeCount') AS BIGINT) FROM replies),
+stats AS (SELECT video_id, count(*) AS comments, max(likes) AS max_likes, avg(likes) AS avg_likes FROM rows GROUP BY video_id)
+SELECT v.video_id, v.pages, v.valid_pages, v.valid_pages > 0 AS success, coalesce(s.comments, 0) AS comments, s.max_likes, s.avg_likes
+FROM per_video v LEFT JOIN stats s USING (video_id)
+"""
