@@ -452,3 +452,53 @@ stats AS (SELECT video_id, count(*) AS comments, max(likes) AS max_likes, avg(li
 SELECT v.video_id, v.pages, v.valid_pages, v.valid_pages > 0 AS success, coalesce(s.comments, 0) AS comments, s.max_likes, s.avg_likes
 FROM per_video v LEFT JOIN stats s USING (video_id)
 """
+
+_LISTED_SQL = f"""
+positioned AS (SELECT *, row_number() OVER () AS list_position FROM video_targets),
+listed AS (
+  SELECT nullif(regexp_replace(url, '^{_WS}+|{_WS}+$', '', 'g'), '') AS url, list_position,
+    tag AS source_tag, artist AS source_artist, query AS source_query
+  FROM positioned),
+listed_ids AS (
+  SELECT *, CASE WHEN strpos(url, 'watch?v=') > 0 THEN split_part(substr(url, strpos(url, 'watch?v=') + 8), '&', 1)
+                 WHEN strpos(url, 'vids.example/') > 0 THEN split_part(substr(url, strpos(url, 'vids.example/') + 13), '?', 1) END AS video_id
+  FROM listed WHERE url IS NOT NULL)
+"""
+
+TARGET_VIDEO_LIST_SQL = f"""
+WITH {_LISTED_SQL}
+SELECT url, video_id, list_position, source_tag, source_artist, source_query FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY list_position) AS rn FROM listed_ids)
+WHERE rn = 1
+"""
+
+CRAWL_COMMENTS_FROM_PAGES_SQL = f"""
+WITH {_LISTED_SQL},
+meta AS (
+  SELECT video_id, source_tag, source_artist, source_query FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY list_position) AS rn FROM listed_ids WHERE video_id IS NOT NULL)
+  WHERE rn = 1),
+latest AS (
+  SELECT * FROM (
+    SELECT video_id, payload, row_number() OVER (PARTITION BY video_id, page_no ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM comment_api_pages) WHERE rn = 1 AND json_valid(payload)),
+items AS (SELECT video_id, unnest(json_extract(payload, '$.items[*]')) AS item FROM latest),
+tops AS (
+  SELECT video_id, json_extract(item, '$.snippet.topLevelComment') AS c,
+    CAST(coalesce(len(json_extract(item, '$.replies.comments[*]')), 0) AS BIGINT) AS reply_count,
+    false AS is_reply, CAST(NULL AS VARCHAR) AS parent_comment_id
+  FROM items WHERE json_type(json_extract(item, '$.snippet.topLevelComment')) NOT IN ('NULL')),
+reps AS (
+  SELECT video_id, unnest((json_extract(item, '$.replies.comments[*]'))[1:5]) AS c, CAST(0 AS BIGINT) AS reply_count,
+    true AS is_reply, json_extract_string(item, '$.snippet.topLevelComment.id') AS parent_comment_id
+  FROM items),
+rows AS (SELECT * FROM tops UNION ALL SELECT * FROM reps)
+SELECT json_extract_string(c, '$.id') AS comment_id, r.video_id AS post_id, 'YouTube' AS platform,
+  json_extract_string(c, '$.snippet.authorDisplayName') AS author_name,
+  json_extract_string(c, '$.snippet.authorChannelId.value') AS author_id,
+  json_extract_string(c, '$.snippet.textDisplay') AS comment_text,
+  json_extract_string(c, '$.snippet.publishedAt') AS published_at,
+  CAST(json_extract_string(c, '$.snippet.likeCount') AS BIGINT) AS like_count,
+  reply_count, is_reply, parent_comment_id, m.source_tag, m.source_artist, m.source_query
+FROM rows r LEFT JOIN meta m ON r.video_id = m.video_id
+"""

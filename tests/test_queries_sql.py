@@ -27,6 +27,8 @@ CASES = {
     "top_liked_per_video": (videos.top_liked_per_video, videos.TOP_LIKED_PER_VIDEO_SQL),
     "top_and_recent_per_video": (videos.top_and_recent_per_video, videos.TOP_AND_RECENT_PER_VIDEO_SQL),
     "crawl_summary_per_video": (videos.crawl_summary_per_video, videos.CRAWL_SUMMARY_PER_VIDEO_SQL),
+    "target_video_list": (videos.target_video_list, videos.TARGET_VIDEO_LIST_SQL),
+    "crawl_comments_from_pages": (videos.crawl_comments_from_pages, videos.CRAWL_COMMENTS_FROM_PAGES_SQL),
     "like_count_stats": (videos.like_count_stats, videos.LIKE_COUNT_STATS_SQL),
     "latest_profile_snapshots": (threads.latest_profile_snapshots, threads.LATEST_PROFILE_SNAPSHOTS_SQL),
     "bulk_profile_summary": (threads.bulk_profile_summary, threads.BULK_PROFILE_SUMMARY_SQL),
@@ -69,7 +71,8 @@ def test_query_matches_sql(spark, sf_small, name):
 @pytest.mark.parametrize("name", ["cleaning_stats", "label_merge_into_comments", "score_quantiles", "bulk_profile_summary", "top_liked_per_video",
                                   "thread_posts_flat", "thread_engagement_per_profile", "tiered_comment_cap", "bulk_top_comments",
                                   "top_hashtags_by_tag", "target_list_stats", "positional_append", "top_and_recent_per_video",
-                                  "monthly_sentiment_by_tag", "crawl_summary_per_video"])
+                                  "monthly_sentiment_by_tag", "crawl_summary_per_video",
+                                  "target_video_list", "crawl_comments_from_pages"])
 def test_query_matches_sql_on_odd_rows(spark, data_root, name):
     import os
 
