@@ -472,8 +472,7 @@ SELECT url, video_id, list_position, source_tag, source_artist, source_query FRO
 WHERE rn = 1
 """
 
-CRAWL_COMMENTS_FROM_PAGES_SQL = f"""
-WITH {_LISTED_SQL},
+_PAGE_COMMENTS_SQL = f"""
 meta AS (
   SELECT video_id, source_tag, source_artist, source_query FROM (
     SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY list_position) AS rn FROM listed_ids WHERE video_id IS NOT NULL)
@@ -492,7 +491,8 @@ reps AS (
   SELECT video_id, unnest((json_extract(item, '$.replies.comments[*]'))[1:5]) AS c, CAST(0 AS BIGINT) AS reply_count,
     true AS is_reply, json_extract_string(item, '$.snippet.topLevelComment.id') AS parent_comment_id
   FROM items),
-rows AS (SELECT * FROM tops UNION ALL SELECT * FROM reps)
+rows AS (SELECT * FROM tops UNION ALL SELECT * FROM reps),
+page_comments AS (
 SELECT json_extract_string(c, '$.id') AS comment_id, r.video_id AS post_id, 'YouTube' AS platform,
   json_extract_string(c, '$.snippet.authorDisplayName') AS author_name,
   json_extract_string(c, '$.snippet.authorChannelId.value') AS author_id,
@@ -500,5 +500,18 @@ SELECT json_extract_string(c, '$.id') AS comment_id, r.video_id AS post_id, 'You
   json_extract_string(c, '$.snippet.publishedAt') AS published_at,
   CAST(json_extract_string(c, '$.snippet.likeCount') AS BIGINT) AS like_count,
   reply_count, is_reply, parent_comment_id, m.source_tag, m.source_artist, m.source_query
-FROM rows r LEFT JOIN meta m ON r.video_id = m.video_id
+FROM rows r LEFT JOIN meta m ON r.video_id = m.video_id)
+"""
+
+CRAWL_COMMENTS_FROM_PAGES_SQL = f"WITH {_LISTED_SQL}, {_PAGE_COMMENTS_SQL} SELECT * FROM page_comments"
+
+UNION_COMMENT_SOURCES_SQL = f"""
+WITH {_LISTED_SQL}, {_PAGE_COMMENTS_SQL}
+SELECT 'csv' AS source, comment_id, post_id, comment_text, like_count, reply_count, is_reply, parent_comment_id,
+  CAST(crawled_at AS TIMESTAMP) AS crawled_at
+FROM video_comments
+UNION ALL
+SELECT 'api', comment_id, post_id, comment_text, CAST(like_count AS VARCHAR), CAST(reply_count AS VARCHAR), is_reply,
+  parent_comment_id, CAST(NULL AS TIMESTAMP)
+FROM page_comments
 """

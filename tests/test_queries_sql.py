@@ -29,6 +29,7 @@ CASES = {
     "crawl_summary_per_video": (videos.crawl_summary_per_video, videos.CRAWL_SUMMARY_PER_VIDEO_SQL),
     "target_video_list": (videos.target_video_list, videos.TARGET_VIDEO_LIST_SQL),
     "crawl_comments_from_pages": (videos.crawl_comments_from_pages, videos.CRAWL_COMMENTS_FROM_PAGES_SQL),
+    "union_comment_sources": (videos.union_comment_sources, videos.UNION_COMMENT_SOURCES_SQL),
     "like_count_stats": (videos.like_count_stats, videos.LIKE_COUNT_STATS_SQL),
     "latest_profile_snapshots": (threads.latest_profile_snapshots, threads.LATEST_PROFILE_SNAPSHOTS_SQL),
     "bulk_profile_summary": (threads.bulk_profile_summary, threads.BULK_PROFILE_SUMMARY_SQL),
