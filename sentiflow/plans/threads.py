@@ -772,3 +772,17 @@ SELECT * FROM (
     substr(coalesce(c.text, ''), 1, 50) || '...' AS text_preview
   FROM cm) WHERE rank <= 50
 """
+
+THREAD_COMMENTS_FLAT_SQL = f"""
+WITH {_NEWEST_SQL},
+cm AS (SELECT username, p.post.id AS post_id, unnest(p.comments) AS c FROM posts),
+rp AS (SELECT username, post_id, c.id AS parent, unnest(c.replies) AS r FROM cm)
+SELECT username AS profile, post_id, c.id AS comment_id, post_id AS parent_id, CAST(1 AS INTEGER) AS level,
+  c.username AS author, c.user_verified AS verified, coalesce(c.text, '') AS text, coalesce(c.like_count, 0) AS like_count,
+  make_timestamp(c.published_on * 1000000) AS published_at, coalesce(len(c.replies) > 0, false) AS has_reply
+FROM cm
+UNION ALL
+SELECT username, post_id, r.id, parent, CAST(2 AS INTEGER), r.username, r.user_verified, coalesce(r.text, ''),
+  coalesce(r.like_count, 0), make_timestamp(r.published_on * 1000000), false
+FROM rp
+"""

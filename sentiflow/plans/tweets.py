@@ -339,3 +339,22 @@ def parse_tweet_markup(markup: DataFrame) -> DataFrame:
         h.contains('aria-label="Verified account"').alias("verified"),
     )
     return out.where(F.col("text") != "")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+# Used by the test-suite to check the jobs above over the stored tables.
+
+_WS_SQL = r"[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]"
+
+ENGLISH_LETTER_RATIO_FILTER_SQL = f"""
+WITH t AS (
+  SELECT coalesce(nullif(rawContent, ''), nullif(renderedContent, ''), nullif(content, '')) AS text,
+    coalesce(nullif(id, ''), nullif(tweetId, '')) AS tweet_id, lang
+  FROM tweet_payloads),
+r AS (
+  SELECT tweet_id, lang, length(regexp_replace(coalesce(text, ''), '[^a-zA-Z]', '', 'g')) AS letters,
+    length(regexp_replace(coalesce(text, ''), '{_WS_SQL}', '', 'g')) AS non_ws
+  FROM t)
+SELECT tweet_id, letters / non_ws AS ratio FROM r
+WHERE (lang IS NULL OR lang = '' OR lang = 'en') AND non_ws > 0 AND letters / non_ws >= 0.7
+"""

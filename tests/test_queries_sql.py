@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from sentiflow.plans import comments, labeling, labels, threads, videos
+from sentiflow.plans import comments, labeling, labels, threads, tweets, videos
 from tests.sqlcheck import compare
 
 CASES = {
@@ -39,6 +39,8 @@ CASES = {
     "user_comparison": (threads.user_comparison, threads.USER_COMPARISON_SQL),
     "snapshot_progress_history": (threads.snapshot_progress_history, threads.SNAPSHOT_PROGRESS_HISTORY_SQL),
     "thread_posts_flat": (threads.thread_posts_flat, threads.THREAD_POSTS_FLAT_SQL),
+    "thread_comments_flat": (threads.thread_comments_flat, threads.THREAD_COMMENTS_FLAT_SQL),
+    "english_letter_ratio_filter": (tweets.english_letter_ratio_filter, tweets.ENGLISH_LETTER_RATIO_FILTER_SQL),
     "bulk_engagement": (threads.bulk_engagement, threads.BULK_ENGAGEMENT_SQL),
     "bulk_overall_totals": (threads.bulk_overall_totals, threads.BULK_OVERALL_TOTALS_SQL),
     "thread_engagement_per_profile": (threads.thread_engagement_per_profile, threads.THREAD_ENGAGEMENT_PER_PROFILE_SQL),
@@ -73,7 +75,8 @@ def test_query_matches_sql(spark, sf_small, name):
                                   "thread_posts_flat", "thread_engagement_per_profile", "tiered_comment_cap", "bulk_top_comments",
                                   "top_hashtags_by_tag", "target_list_stats", "positional_append", "top_and_recent_per_video",
                                   "monthly_sentiment_by_tag", "crawl_summary_per_video",
-                                  "target_video_list", "crawl_comments_from_pages"])
+                                  "target_video_list", "crawl_comments_from_pages", "thread_comments_flat",
+                                  "english_letter_ratio_filter"])
 def test_query_matches_sql_on_odd_rows(spark, data_root, name):
     import os
 
