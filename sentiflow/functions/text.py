@@ -135,8 +135,11 @@ def detect_language(clean_col, lower_col=None) -> Column:
 
 
 def split_ws(col) -> Column:
-    """Python `str.split()`: tokens between runs of Unicode white space."""
-    return F.filter(F.split(_c(col), WS + "+"), lambda x: x != "")
+    """Python `str.split()`: tokens between runs of Unicode white space.
+    The text is stripped first, so the split yields no empty token (an
+    empty text gives an empty array)."""
+    t = strip_ws(_c(col))
+    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, WS + "+"))
 
 
 def word_count(col) -> Column:
