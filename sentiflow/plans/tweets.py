@@ -358,3 +358,90 @@ r AS (
 SELECT tweet_id, letters / non_ws AS ratio FROM r
 WHERE (lang IS NULL OR lang = '' OR lang = 'en') AND non_ws > 0 AND letters / non_ws >= 0.7
 """
+
+_ISO_TWEET_SQL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+
+
+def _tweet_score_sql(keywords, tags) -> str:
+    kw = " + ".join(f"CAST(contains(lt, '{k}') AS INTEGER)" for k in keywords)
+    tg = " + ".join(f"CAST(list_contains(hashtags, '{x}') AS INTEGER)" for x in tags)
+    return f"({kw} + {tg})"
+
+
+_ENGLISH_TWEETS_SQL = f"""
+t AS (
+  SELECT *, coalesce(nullif(rawContent, ''), nullif(renderedContent, ''), nullif(content, '')) AS text,
+    coalesce(nullif(id, ''), nullif(tweetId, '')) AS tweet_id
+  FROM tweet_payloads),
+r AS (
+  SELECT *, lower(coalesce(text, '')) AS lt,
+    length(regexp_replace(coalesce(text, ''), '[^a-zA-Z]', '', 'g')) AS letters,
+    length(regexp_replace(coalesce(text, ''), '{_WS_SQL}', '', 'g')) AS non_ws,
+    list_transform(regexp_extract_all(coalesce(text, ''), '#[\\p{{L}}\\p{{N}}_]+'), lambda x: lower(x)) AS hashtags,
+    list_transform(regexp_extract_all(coalesce(text, ''), '@[\\p{{L}}\\p{{N}}_]+'), lambda x: lower(x)) AS mentions
+  FROM t),
+s AS (
+  SELECT *, {_tweet_score_sql(text.FILM_KEYWORDS, text.FILM_HASHTAGS)} AS film,
+    {_tweet_score_sql(text.MUSIC_KEYWORDS, text.MUSIC_HASHTAGS)} AS music
+  FROM r
+  WHERE tweet_id IS NOT NULL AND text IS NOT NULL AND (lang IS NULL OR lang = '' OR lang = 'en')
+    AND non_ws > 0 AND letters / non_ws >= 0.7)
+"""
+
+TWEET_NORMALIZE_SQL = f"""
+WITH {_ENGLISH_TWEETS_SQL},
+c AS (
+  SELECT *, CASE WHEN film > music AND film > 0 THEN 'film' WHEN music > film THEN 'music' END AS category FROM s),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY fetched_at DESC, likeCount DESC) AS rn
+    FROM c WHERE category IS NOT NULL) WHERE rn = 1)
+SELECT tweet_id, text AS comment_text,
+  CASE WHEN regexp_matches(regexp_replace(date, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g'), '{_ISO_TWEET_SQL}')
+    THEN CAST(TRY_CAST(regexp_replace(date, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS TIMESTAMPTZ) AS TIMESTAMP) END AS published_at,
+  "user".username AS author_name, "user".id AS author_id, "user".verified AS user_verified,
+  "user".followersCount AS user_followers, likeCount AS like_count, retweetCount AS retweet_count,
+  replyCount AS reply_count, quoteCount AS quote_count, category AS entertainment_category, hashtags, mentions,
+  CASE WHEN list_contains(list_transform(coalesce(media, []), lambda m: m.type), 'photo') THEN 'photo'
+       WHEN list_contains(list_transform(coalesce(media, []), lambda m: m.type), 'video') THEN 'video' END AS media_type,
+  inReplyToTweetId IS NOT NULL AS is_reply, inReplyToTweetId AS parent_comment_id
+FROM latest
+"""
+
+TWEET_STATS_SQL = f"""
+WITH n AS ({TWEET_NORMALIZE_SQL})
+SELECT count(*) AS total, count(*) FILTER (WHERE entertainment_category = 'film') AS film,
+  count(*) FILTER (WHERE entertainment_category = 'music') AS music,
+  CAST(sum(like_count) AS BIGINT) AS sum_likes, CAST(sum(retweet_count) AS BIGINT) AS sum_retweets,
+  CAST(sum(reply_count) AS BIGINT) AS sum_replies, avg(like_count) AS avg_likes, avg(retweet_count) AS avg_retweets,
+  count(media_type) AS with_media, count(*) FILTER (WHERE user_verified) AS verified,
+  min(published_at) AS earliest, max(published_at) AS latest
+FROM n
+"""
+
+TWEETS_BY_AUTHOR_SQL = f"""
+WITH n AS ({TWEET_NORMALIZE_SQL}),
+prolific AS (
+  SELECT lower(author_name) AS a FROM n WHERE author_name IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, a LIMIT 1)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY published_at DESC NULLS LAST, tweet_id) AS INTEGER) AS rank,
+    tweet_id, published_at, entertainment_category
+  FROM n WHERE lower(author_name) = (SELECT a FROM prolific))
+WHERE rank <= 100
+"""
+
+
+def _preset_sql(preset: str) -> str:
+    words = {"film": text.FILM_KEYWORDS, "music": text.MUSIC_KEYWORDS}[preset]
+    match = " OR ".join(f"contains(lt, '{w}')" for w in words)
+    return f"""
+SELECT tweet_id, text AS comment_text, '{preset}' AS entertainment_category FROM (
+  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY fetched_at DESC, likeCount DESC) AS rn
+  FROM s WHERE {match}) WHERE rn = 1
+"""
+
+
+TOPIC_PRESET_FILTER_SQL = f"WITH {_ENGLISH_TWEETS_SQL} {_preset_sql('film')}"
+
+FILM_AND_MUSIC_PRESETS_SQL = f"WITH {_ENGLISH_TWEETS_SQL} {_preset_sql('film')} UNION ALL {_preset_sql('music')}"

@@ -41,6 +41,11 @@ CASES = {
     "thread_posts_flat": (threads.thread_posts_flat, threads.THREAD_POSTS_FLAT_SQL),
     "thread_comments_flat": (threads.thread_comments_flat, threads.THREAD_COMMENTS_FLAT_SQL),
     "english_letter_ratio_filter": (tweets.english_letter_ratio_filter, tweets.ENGLISH_LETTER_RATIO_FILTER_SQL),
+    "tweet_normalize": (tweets.tweet_normalize, tweets.TWEET_NORMALIZE_SQL),
+    "tweet_stats": (tweets.tweet_stats, tweets.TWEET_STATS_SQL),
+    "tweets_by_author": (tweets.tweets_by_author, tweets.TWEETS_BY_AUTHOR_SQL),
+    "topic_preset_filter": (tweets.topic_preset_filter, tweets.TOPIC_PRESET_FILTER_SQL),
+    "film_and_music_presets": (tweets.film_and_music_presets, tweets.FILM_AND_MUSIC_PRESETS_SQL),
     "bulk_engagement": (threads.bulk_engagement, threads.BULK_ENGAGEMENT_SQL),
     "bulk_overall_totals": (threads.bulk_overall_totals, threads.BULK_OVERALL_TOTALS_SQL),
     "thread_engagement_per_profile": (threads.thread_engagement_per_profile, threads.THREAD_ENGAGEMENT_PER_PROFILE_SQL),
@@ -76,7 +81,8 @@ def test_query_matches_sql(spark, sf_small, name):
                                   "top_hashtags_by_tag", "target_list_stats", "positional_append", "top_and_recent_per_video",
                                   "monthly_sentiment_by_tag", "crawl_summary_per_video",
                                   "target_video_list", "crawl_comments_from_pages", "thread_comments_flat",
-                                  "english_letter_ratio_filter"])
+                                  "english_letter_ratio_filter", "tweet_normalize",
+                                  "tweet_stats", "tweets_by_author", "topic_preset_filter", "film_and_music_presets"])
 def test_query_matches_sql_on_odd_rows(spark, data_root, name):
     import os
 
