@@ -2,9 +2,10 @@
 
 A profile is saved several times while it is crawled (every few posts, then
 a final save); the newest snapshot (greatest `stats.scraped_at`, ties: the
-greater file name) is the profile's truth.  `newest_snapshots` picks it with
-one partial aggregate per username, carrying only the columns a job needs, so
-Parquet nested-schema pruning keeps unrelated post fields unread.
+greater file name) is the profile's truth.  `newest_snapshots` picks its key
+with one partial aggregate per username over three narrow fields, then keeps
+the snapshot rows by a join on that key, so Parquet nested-schema pruning
+keeps the post and comment fields a job does not use unread.
 
 A snapshot row already holds all posts of its profile and every post all of
 its comments, so per-profile statistics and per-post rankings are computed
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.functions import parse, text
+from sentiflow.operators.joins import lookup_join
 from sentiflow.operators.materialize import checkpointed
 from sentiflow.operators.topk import top_k
 from sentiflow.sources.files import write_csv
@@ -31,19 +33,33 @@ def snapshot_time(stats_col: str = "stats") -> Column:
     return parse.iso_timestamp(F.col(f"{stats_col}.scraped_at"))
 
 
-def newest_snapshots(snaps: DataFrame, columns=SNAPSHOT_COLUMNS, with_count: bool = False) -> DataFrame:
-    """One row per username: the newest snapshot's `columns`, plus
-    snapshot_count when `with_count`."""
-    carried = [c for c in columns if c != "username"]
+def newest_keys(snaps: DataFrame, with_count: bool = False) -> DataFrame:
+    """(username, source_file) of each profile's newest snapshot, plus
+    snapshot_count when `with_count`; reads only the three key fields."""
     order = F.struct(snapshot_time().alias("t"), F.col("source_file").alias("f"))
-    aggs = [F.max_by(F.struct(*[F.col(c) for c in carried]), order).alias("_s")]
+    aggs = [F.max_by(F.col("source_file"), order).alias("source_file")]
     if with_count:
         aggs.append(F.count("*").alias("snapshot_count"))
-    out = snaps.groupBy("username").agg(*aggs)
-    cols = ["username", *[F.col(f"_s.{c}").alias(c) for c in carried]]
+    return snaps.groupBy("username").agg(*aggs)
+
+
+def newest_snapshots(snaps: DataFrame, columns=SNAPSHOT_COLUMNS, with_count: bool = False) -> DataFrame:
+    """One row per username: the newest snapshot's `columns`, plus
+    snapshot_count when `with_count`.
+
+    The newest snapshot is chosen on a narrow read (username, file name,
+    save time); the snapshot rows are then kept by a join on that key
+    (the key table, one row per profile, is broadcast under the checked
+    size), so whole snapshot documents are never shuffled and each job's
+    scan reads only the nested fields it uses."""
+    keys = newest_keys(snaps, with_count)
+    carried = [c for c in columns if c not in ("username", "source_file")]
+    rows = snaps.select("username", "source_file", *carried)
+    picked = lookup_join(rows, keys, ["username", "source_file"], "inner")
+    out = ["username", *[c for c in columns if c == "source_file"], *carried]
     if with_count:
-        cols.append("snapshot_count")
-    return out.select(*cols)
+        out.append("snapshot_count")
+    return picked.select(*out)
 
 
 def _newest(spark: SparkSession, base_dir: str, columns=SNAPSHOT_COLUMNS, with_count: bool = False) -> DataFrame:
