@@ -91,9 +91,17 @@ def classified(raw: DataFrame) -> DataFrame:
     return t.withColumn("_skip", F.coalesce(F.col("_skip"), F.when(F.col("_cat").isNull(), F.lit("no_category"))))
 
 
+NORMAL_SOURCE_COLUMNS = (
+    "tweet_id", "text", "date", "user", "likeCount", "retweetCount", "replyCount", "quoteCount", "_cat",
+    "hashtags", "mentions", "media", "inReplyToTweetId", "fetched_at",
+)
+
+
 def normalize_tweets(raw: DataFrame) -> DataFrame:
-    """English film or music tweets in the common comment schema, one per id."""
-    kept = classified(raw).where(F.col("_skip").isNull())
+    """English film or music tweets in the common comment schema, one per id.
+    Only the columns the output needs are carried into the keep-latest step
+    (and read from the table)."""
+    kept = classified(raw).where(F.col("_skip").isNull()).select(*NORMAL_SOURCE_COLUMNS)
     return _normal_columns(latest_tweet(kept), "_cat")
 
 
@@ -178,7 +186,7 @@ def preset_tweets(raw: DataFrame, preset: str) -> DataFrame:
     """English tweets matching a film or music keyword preset, one per id,
     category forced to the preset."""
     t = english_tweets(raw)
-    kept = t.where(F.col("_skip").isNull() & text.preset_match("text", preset))
+    kept = t.where(F.col("_skip").isNull() & text.preset_match("text", preset)).select("tweet_id", "text", "fetched_at", "likeCount")
     latest = latest_tweet(kept)
     return latest.select("tweet_id", F.col("text").alias("comment_text"), F.lit(preset).alias("entertainment_category"))
 
