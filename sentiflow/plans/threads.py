@@ -79,20 +79,42 @@ def latest_profile_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- flattening
 
-def posts_of(snapshots: DataFrame) -> DataFrame:
+def posts_of(snapshots: DataFrame, with_index: bool = True) -> DataFrame:
     """One row per post element of each snapshot: username, followers,
-    verified, post_index (1-based), post, comments, comment_count."""
-    return snapshots.select(
+    verified, post_index (1-based, when `with_index`), post, comments,
+    comment_count.
+
+    Jobs that do not need the position use a plain explode: nested-schema
+    pruning then keeps the post and comment fields they never touch unread,
+    which Spark does not do for a position-producing explode whose position
+    goes unused."""
+    head = snapshots.select(
         "username",
         F.col("user.followers").alias("followers"),
         F.col("user.is_verified").alias("profile_verified"),
-        F.posexplode("posts_with_comments").alias("_i", "_p"),
-    ).select(
-        "username", "followers", "profile_verified", (F.col("_i") + 1).cast("int").alias("post_index"),
+        *([F.posexplode("posts_with_comments").alias("_i", "_p")] if with_index else [F.explode("posts_with_comments").alias("_p")]),
+    )
+    index = [(F.col("_i") + 1).cast("int").alias("post_index")] if with_index else []
+    return head.select(
+        "username", "followers", "profile_verified", *index,
         F.col("_p.post").alias("post"), F.col("_p.comments").alias("comments"), F.col("_p.comment_count").alias("comment_count"),
     )
 
 
+def post_fields(snapshots: DataFrame, **paths: str) -> DataFrame:
+    """One row per post element with only the named fields (name=path under
+    a posts_with_comments element, e.g. like_count="post.like_count"), plus
+    username and followers.
+
+    The fields are taken from the array before it is exploded, so the scan
+    reads just those fields of each post and none of its comments: Spark
+    keeps nested pruning for field extraction from an array, but not for an
+    exploded struct that is filtered on or used for several fields."""
+    zipped = F.arrays_zip(*[F.col(f"posts_with_comments.{path}").alias(name) for name, path in paths.items()])
+    rows = snapshots.select("username", F.col("user.followers").alias("followers"), F.explode(zipped).alias("_f"))
+    return rows.select("username", "followers", *[F.col(f"_f.{name}").alias(name) for name in paths])
+
+
 def _likes(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
@@ -127,7 +149,7 @@ def write_posts_table(posts: DataFrame, out_dir: str) -> None:
 
 def flat_comments(snapshots: DataFrame) -> DataFrame:
     """Comments (level 1) and their replies (level 2) of every post."""
-    p = posts_of(snapshots).select("username", F.col("post.id").alias("post_id"), "comments")
+    p = posts_of(snapshots, with_index=False).select("username", F.col("post.id").alias("post_id"), "comments")
     c = p.select("username", "post_id", F.explode("comments").alias("c"))
     def row(src: str, parent: Column, level: int, has_reply: Column) -> list[Column]:
         return [
@@ -155,12 +177,12 @@ def post_summaries(snapshots: DataFrame) -> DataFrame:
     """One short row per post of the newest snapshots: username, post url
     ('' when absent), the first 100 code points of the text, likes (0 when
     absent) and the stored comment count."""
-    p = posts_of(snapshots)
+    p = post_fields(snapshots, url="post.url", text="post.text", likes="post.like_count", comment_count="comment_count")
     return p.select(
         "username",
-        F.coalesce(F.col("post.url"), F.lit("")).alias("post_url"),
-        F.substring(F.coalesce(F.col("post.text"), F.lit("")), 1, 100).alias("post_text"),
-        _likes("post.like_count").alias("likes"),
+        F.coalesce(F.col("url"), F.lit("")).alias("post_url"),
+        F.substring(F.coalesce(F.col("text"), F.lit("")), 1, 100).alias("post_text"),
+        _likes("likes").alias("likes"),
         F.col("comment_count").alias("comments_count"),
     )
 
@@ -382,30 +404,31 @@ def write_bulk_report(spark: SparkSession, base_dir: str, out_dir: str) -> None:
 
 # ---------------------------------------------------------------- posts and comments across profiles
 
-def _posts_flat(spark, base_dir, newest: DataFrame | None = None) -> DataFrame:
-    return posts_of(_newest(spark, base_dir) if newest is None else newest)
+def _posts_flat(spark, base_dir, newest: DataFrame | None = None, with_index: bool = False) -> DataFrame:
+    return posts_of(_newest(spark, base_dir) if newest is None else newest, with_index)
 
 
 def post_engagement_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _posts_flat(spark, base_dir)
-    likes = _likes("post.like_count")
-    return p.select("username", F.col("post.id").alias("post_id"), likes.alias("like_count"), "followers", _rate(likes, F.col("followers")).alias("rate"))
+    p = post_fields(_newest(spark, base_dir), post_id="post.id", likes="post.like_count")
+    likes = _likes("likes")
+    return p.select("username", "post_id", likes.alias("like_count"), "followers", _rate(likes, F.col("followers")).alias("rate"))
 
 
 def viral_posts(spark: SparkSession, base_dir: str, threshold: int = 1000) -> DataFrame:
-    p = _posts_flat(spark, base_dir).where(F.col("post.like_count") > threshold)
-    return p.select(
-        "username", F.col("post.id").alias("post_id"), F.col("post.like_count").alias("like_count"), "comment_count",
-        parse.epoch_seconds(F.col("post.published_on")).alias("published_at"),
-    )
+    p = post_fields(
+        _newest(spark, base_dir), post_id="post.id", like_count="post.like_count", comment_count="comment_count", published_on="post.published_on"
+    ).where(F.col("like_count") > threshold)
+    return p.select("username", "post_id", "like_count", "comment_count", parse.epoch_seconds(F.col("published_on")).alias("published_at"))
 
 
 def bulk_top_posts(spark: SparkSession, base_dir: str, n: int = 20, newest: DataFrame | None = None) -> DataFrame:
     """The n most liked posts over all newest snapshots (ties: post id)."""
-    p = _posts_flat(spark, base_dir, newest).select(
-        "username", F.col("post.id").alias("post_id"), _likes("post.like_count").alias("like_count"), "comment_count",
-        parse.non_empty_array(F.col("post.videos")).alias("has_video"), F.col("post.url").alias("url"),
-        text.preview(F.col("post.text"), 80).alias("text_preview"),
+    p = post_fields(
+        _newest(spark, base_dir) if newest is None else newest,
+        post_id="post.id", likes="post.like_count", comment_count="comment_count", videos="post.videos", url="post.url", text="post.text",
+    ).select(
+        "username", "post_id", _likes("likes").alias("like_count"), "comment_count",
+        parse.non_empty_array(F.col("videos")).alias("has_video"), "url", text.preview(F.col("text"), 80).alias("text_preview"),
     )
     ranked = top_k(p, [F.col("like_count").desc(), F.col("post_id").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "username", "post_id", "like_count", "comment_count", "has_video", "url", "text_preview")
@@ -462,7 +485,7 @@ def top_comments_of_post(spark: SparkSession, base_dir: str, n: int = 50, sort_b
 
 
 def first_posts_top_comments(spark: SparkSession, base_dir: str, k: int = 3, m: int = 5) -> DataFrame:
-    p = _posts_flat(spark, base_dir).where(F.col("post_index") <= k)
+    p = _posts_flat(spark, base_dir, with_index=True).where(F.col("post_index") <= k)
     p = p.select("username", "post_index", text.preview(F.col("post.text"), 100, always_dots=False).alias("post_preview"), "comments")
     ranked = p.select("username", "post_index", "post_preview", F.posexplode(F.slice(_ranked_comments(F.col("comments"), _by_likes), 1, m)).alias("_i", "c"))
     return ranked.select(
