@@ -9,7 +9,9 @@ keeps the post and comment fields a job does not use unread.
 
 A snapshot row already holds all posts of its profile and every post all of
 its comments, so per-profile statistics and per-post rankings are computed
-with array functions on that row (no shuffle).  Rankings across profiles
+with array functions on that row (no shuffle).  Statistics work on field
+arrays such as `posts_with_comments.post.like_count`, which the scan reads
+without the comments.  Rankings across profiles
 explode the arrays and use a per-task top k.
 """
 
@@ -218,8 +220,22 @@ def write_profile_tables(spark: SparkSession, base_dir: str, out_dir: str) -> No
 
 # ---------------------------------------------------------------- per-profile statistics (array functions)
 
+def _field(path: str) -> Column:
+    """One value per post of the snapshot row ([] without posts), taken from
+    the array by field extraction so the scan reads only that field."""
+    return F.coalesce(F.col(f"posts_with_comments.{path}"), F.array())
+
+
+def _n_posts() -> Column:
+    return F.size(_field("post.like_count"))
+
+
 def _post_likes() -> Column:
-    return F.transform(F.coalesce(F.col("posts_with_comments"), F.array()), lambda p: F.coalesce(p["post"]["like_count"], F.lit(0)).cast("bigint"))
+    return F.transform(_field("post.like_count"), lambda x: F.coalesce(x, F.lit(0)).cast("bigint"))
+
+
+def _has_items(path: str) -> Column:
+    return F.transform(_field(path), lambda a: parse.non_empty_array(a))
 
 
 def _sum(arr: Column) -> Column:
@@ -243,10 +259,6 @@ def _median(arr: Column) -> Column:
     return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, odd).otherwise(even)
 
 
-def _posts() -> Column:
-    return F.coalesce(F.col("posts_with_comments"), F.array())
-
-
 def _rate(likes: Column, followers: Column) -> Column:
     f = F.coalesce(followers, F.lit(1))
     return F.when(f <= 0, F.lit(0.0)).otherwise(likes / f * 100)
@@ -255,8 +267,8 @@ def _rate(likes: Column, followers: Column) -> Column:
 def bulk_profile_summary(spark: SparkSession, base_dir: str, newest: DataFrame | None = None) -> DataFrame:
     """Per profile: posts, comments, viral posts, likes, followers, verified, scrape date."""
     s = _newest(spark, base_dir) if newest is None else newest
-    n = F.size(_posts())
-    comments = _sum(F.transform(_posts(), lambda p: F.coalesce(p["comment_count"], F.lit(0)).cast("bigint")))
+    n = _n_posts()
+    comments = _sum(F.transform(_field("comment_count"), lambda c: F.coalesce(c, F.lit(0)).cast("bigint")))
     viral = F.size(F.filter(_post_likes(), lambda x: x > 1000))
     avg = F.when(n == 0, F.lit(0.0)).otherwise(F.round(comments / n, 1))
     return s.select(
@@ -277,19 +289,19 @@ def write_profile_summary(summary: DataFrame, out_dir: str) -> None:
 
 def bulk_engagement(spark: SparkSession, base_dir: str, newest: DataFrame | None = None) -> DataFrame:
     """Per profile with posts: mean likes, comments and rate; media counts."""
-    s = (_newest(spark, base_dir) if newest is None else newest).where(F.size(_posts()) > 0)
+    s = (_newest(spark, base_dir) if newest is None else newest).where(_n_posts() > 0)
     likes = _post_likes()
-    n = F.size(_posts())
+    n = _n_posts()
     followers = F.col("user.followers")
     rates = F.transform(likes, lambda x: _rate(x, followers))
-    cc = F.filter(F.transform(_posts(), lambda p: p["comment_count"]), lambda x: x.isNotNull())
+    cc = F.filter(_field("comment_count"), lambda x: x.isNotNull())
     return s.select(
         "username",
         (_sum(likes) / n).alias("avg_likes"),
         F.when(F.size(cc) > 0, _sum(cc) / F.size(cc)).alias("avg_comments"),
         (_sum_double(rates) / n).alias("avg_rate"),
-        _count_true(F.transform(_posts(), lambda p: parse.non_empty_array(p["post"]["videos"]))).cast("bigint").alias("posts_with_video"),
-        _count_true(F.transform(_posts(), lambda p: parse.non_empty_array(p["post"]["images"]))).cast("bigint").alias("posts_with_image"),
+        _count_true(_has_items("post.videos")).cast("bigint").alias("posts_with_video"),
+        _count_true(_has_items("post.images")).cast("bigint").alias("posts_with_image"),
         n.cast("bigint").alias("total_posts"),
     )
 
@@ -298,8 +310,8 @@ def bulk_overall_totals(spark: SparkSession, base_dir: str, newest: DataFrame |
     """One row: profiles, posts, comments, per-profile means, complete profiles."""
     s = _newest(spark, base_dir) if newest is None else newest
     per = s.select(
-        F.size(_posts()).alias("p"),
-        _sum(F.transform(_posts(), lambda p: F.coalesce(p["comment_count"], F.lit(0)).cast("bigint"))).alias("c"),
+        _n_posts().alias("p"),
+        _sum(F.transform(_field("comment_count"), lambda c: F.coalesce(c, F.lit(0)).cast("bigint"))).alias("c"),
         F.col("stats.is_complete").alias("done"),
     )
     agg = per.agg(F.count("*").alias("profiles"), F.sum("p").cast("bigint").alias("posts"), F.sum("c").cast("bigint").alias("comments"), F.count_if("done").alias("complete_profiles"))
@@ -315,11 +327,11 @@ def thread_engagement_per_profile(spark: SparkSession, base_dir: str) -> DataFra
     """Per profile: like statistics (median included), rate, media counts, mean text length."""
     s = _newest(spark, base_dir)
     likes = _post_likes()
-    n = F.size(_posts())
+    n = _n_posts()
     has = n > 0
     avg = _sum(likes) / n
     followers = F.col("user.followers")
-    lengths = F.transform(_posts(), lambda p: F.length(F.coalesce(p["post"]["text"], F.lit(""))).cast("bigint"))
+    lengths = F.transform(_field("post.text"), lambda t: F.length(F.coalesce(t, F.lit(""))).cast("bigint"))
     return s.select(
         "username", n.cast("bigint").alias("posts"),
         F.when(has, _sum(likes)).alias("total_likes"),
@@ -328,8 +340,8 @@ def thread_engagement_per_profile(spark: SparkSession, base_dir: str) -> DataFra
         F.when(has, F.array_min(likes)).alias("min_likes"),
         _median(likes).alias("median_likes"),
         F.when(has & (followers > 0), avg / followers * 100).alias("avg_rate"),
-        F.when(has, _count_true(F.transform(_posts(), lambda p: parse.non_empty_array(p["post"]["videos"])))).cast("bigint").alias("video_posts"),
-        F.when(has, _count_true(F.transform(_posts(), lambda p: parse.non_empty_array(p["post"]["images"])))).cast("bigint").alias("image_posts"),
+        F.when(has, _count_true(_has_items("post.videos"))).cast("bigint").alias("video_posts"),
+        F.when(has, _count_true(_has_items("post.images"))).cast("bigint").alias("image_posts"),
         F.when(has, _sum(lengths) / n).alias("avg_text_length"),
     )
 
@@ -337,7 +349,8 @@ def thread_engagement_per_profile(spark: SparkSession, base_dir: str) -> DataFra
 def video_post_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per profile: mean likes with / without video and the relative lift."""
     s = _newest(spark, base_dir)
-    pairs = F.transform(_posts(), lambda p: F.struct(parse.non_empty_array(p["post"]["videos"]).alias("v"), F.coalesce(p["post"]["like_count"], F.lit(0)).cast("bigint").alias("l")))
+    likes = _post_likes()
+    pairs = F.transform(_has_items("post.videos"), lambda v, i: F.struct(v.alias("v"), F.element_at(likes, i + 1).alias("l")))
     with_v = F.transform(F.filter(pairs, lambda x: x["v"]), lambda x: x["l"])
     without_v = F.transform(F.filter(pairs, lambda x: ~x["v"]), lambda x: x["l"])
     wa = F.when(F.size(with_v) > 0, _sum(with_v) / F.size(with_v))
@@ -350,7 +363,7 @@ def video_post_lift(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fully crawled profiles: number of posts and mean likes."""
     s = _newest(spark, base_dir).where(F.col("stats.is_complete"))
-    n = F.size(_posts())
+    n = _n_posts()
     return s.select(
         "username", n.cast("bigint").alias("threads"), F.when(n > 0, _sum(_post_likes()) / n).alias("avg_likes"),
         F.col("user.followers").alias("followers"), F.col("user.is_verified").alias("verified"),
@@ -360,7 +373,7 @@ def user_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_resume_pending(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles whose newest snapshot is incomplete, with the resume point."""
     s = _newest(spark, base_dir).where(~F.coalesce(F.col("stats.is_complete"), F.lit(False)))
-    done = F.size(_posts()).cast("bigint")
+    done = _n_posts().cast("bigint")
     target = F.split(F.col("stats.progress"), "/")
     after = F.when(F.size(target) >= 2, F.element_at(target, 2))
     return s.select(
