@@ -151,7 +151,7 @@ def write_posts_table(posts: DataFrame, out_dir: str) -> None:
 
 def flat_comments(snapshots: DataFrame) -> DataFrame:
     """Comments (level 1) and their replies (level 2) of every post."""
-    p = posts_of(snapshots, with_index=False).select("username", F.col("post.id").alias("post_id"), "comments")
+    p = post_fields(snapshots, post_id="post.id", comments="comments").select("username", "post_id", "comments")
     c = p.select("username", "post_id", F.explode("comments").alias("c"))
     def row(src: str, parent: Column, level: int, has_reply: Column) -> list[Column]:
         return [
@@ -449,7 +449,8 @@ def bulk_top_posts(spark: SparkSession, base_dir: str, n: int = 20, newest: Data
 
 def bulk_top_comments(spark: SparkSession, base_dir: str, n: int = 50, newest: DataFrame | None = None) -> DataFrame:
     """The n most liked top-level comments over all posts (ties: comment id)."""
-    p = _posts_flat(spark, base_dir, newest).select("username", F.col("post.id").alias("post_id"), F.explode("comments").alias("c"))
+    snaps = _newest(spark, base_dir) if newest is None else newest
+    p = post_fields(snaps, post_id="post.id", comments="comments").select("username", "post_id", F.explode("comments").alias("c"))
     c = p.select(
         F.col("username").alias("profile"), "post_id", F.col("c.id").alias("comment_id"), F.col("c.username").alias("commenter"),
         F.col("c.user_verified").alias("verified"), _likes("c.like_count").alias("like_count"),
@@ -481,7 +482,9 @@ def tier_cap(likes: Column) -> Column:
 
 
 def tiered_comment_cap(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _posts_flat(spark, base_dir).select("username", F.col("post.id").alias("post_id"), tier_cap(F.col("post.like_count")).alias("cap"), "comments")
+    p = post_fields(_newest(spark, base_dir), post_id="post.id", likes="post.like_count", comments="comments").select(
+        "username", "post_id", tier_cap(F.col("likes")).alias("cap"), "comments"
+    )
     ranked = p.select("username", "post_id", "cap", F.posexplode(_ranked_comments(F.col("comments"), _by_likes)).alias("_i", "c"))
     kept = ranked.where(F.col("_i") < F.col("cap"))
     return kept.select("username", "post_id", "cap", (F.col("_i") + 1).cast("int").alias("rank"), F.col("c.id").alias("comment_id"), _likes("c.like_count").alias("like_count"))
@@ -489,7 +492,7 @@ def tiered_comment_cap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_comments_of_post(spark: SparkSession, base_dir: str, n: int = 50, sort_by: str = "likes") -> DataFrame:
     key = _by_time if sort_by == "time" else _by_likes
-    p = _posts_flat(spark, base_dir).select("username", F.col("post.id").alias("post_id"), "comments")
+    p = post_fields(_newest(spark, base_dir), post_id="post.id", comments="comments").select("username", "post_id", "comments")
     ranked = p.select("username", "post_id", F.posexplode(F.slice(_ranked_comments(F.col("comments"), key), 1, n)).alias("_i", "c"))
     return ranked.select(
         "username", "post_id", (F.col("_i") + 1).cast("int").alias("rank"), F.col("c.id").alias("comment_id"),
@@ -509,7 +512,7 @@ def first_posts_top_comments(spark: SparkSession, base_dir: str, k: int = 3, m:
 
 def reply_cap_per_post(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     """Each comment with its rank; the earliest reply attached for ranks 1..top."""
-    p = _posts_flat(spark, base_dir).select("username", F.col("post.id").alias("post_id"), "comments")
+    p = post_fields(_newest(spark, base_dir), post_id="post.id", comments="comments").select("username", "post_id", "comments")
     ranked = p.select("username", "post_id", F.posexplode(_ranked_comments(F.col("comments"), _by_likes)).alias("_i", "c"))
     earliest = F.array_min(F.transform(F.coalesce(F.col("c.replies"), F.array()), lambda r: F.struct(r["published_on"].alias("t"), r["id"].alias("i"), r["text"].alias("x"))))
     keep = F.col("_i") < top
