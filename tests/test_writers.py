@@ -6,6 +6,8 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+
 from sentiflow.plans import threads
 
 
@@ -91,3 +93,15 @@ def test_write_csv_keeps_text_exactly(spark, tmp_path):
     got = {r["comment_id"]: r["comment_text"] for r in back.collect()}
     assert got["1"] == "  padded  " and got["2"] == 'say "hi"' and got["3"] == "line one\nline two"
     assert got["6"] == "tab\tend\t" and got["5"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_post_fields_equal_exploded_posts(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    newest = threads.newest_snapshots(spark.read.parquet(os.path.join(data_root, folder, "profile_snapshots.parquet")))
+    got = threads.post_fields(newest, post_id="post.id", likes="post.like_count", comment_count="comment_count")
+    want = threads.posts_of(newest, with_index=False).select(
+        "username", "followers", F.col("post.id").alias("post_id"), F.col("post.like_count").alias("likes"), "comment_count"
+    )
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
