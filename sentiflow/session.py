@@ -8,6 +8,9 @@ switched off for batch runs.
 `work_dir` resolves the shared folder that jobs use for checkpoints and
 intermediate tables.  On a cluster it must be the shared `spark.checkpoint.dir`;
 only a local-mode session without that setting gets a fresh private folder.
+
+`ship_library` sends this package to the workers, for jobs whose functions run
+there.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +79,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh sub-folder of the checkpoint folder for one run of one job."""
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, once per
+    session, so that only the machine that submits a job needs it installed."""
+    name, package = "sentiflow-library.zip", Path(__file__).parent
+    if name in spark.sparkContext._python_includes:
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="sentiflow-"), name)
+    with zipfile.ZipFile(archive, "w") as out:
+        for path in sorted(package.rglob("*.py")):
+            out.write(path, path.relative_to(package.parent))
+    spark.sparkContext.addPyFile(archive)
