@@ -1,17 +1,25 @@
-"""Connected components of a link table, entirely as joins and aggregates.
+"""Groups of linked rows, entirely as joins and aggregates.
 
-Alternates two steps until the links no longer change.  The large-star step
+`connected_components` alternates two steps until the links no longer change.  The large-star step
 points every neighbour greater than a node at the node's least neighbour;
 the small-star step does the same for its lesser neighbours and itself.
 Each step is a `min` per node (aggregated before the shuffle, so a node with
 very many links costs one row per task) joined back to the links.  At the
 end every node links to the least node of its component.  The number of
 rounds grows with the logarithm of the longest path.
+
+`near_groups` links fingerprints that are few bits apart and meet under a
+common signature.  All pairs of a large group would be far more links than
+its members, so each signature first links its members to one of them only;
+pairs are then sought just between members that are still in different
+groups.  The groups are the same as those of all pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.operators.materialize import checkpointed
@@ -41,3 +49,28 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = after
     roots = links.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def bits_apart(a: Column | str, b: Column | str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def near_groups(members: DataFrame, max_bits: int, verify: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
+    """(node, component) for every node with a link.
+
+    `members` has a row (signature, node, print) for each signature of each
+    node.  Two nodes are linked if they share a signature, their prints differ
+    in at most `max_bits` bits, and `verify` keeps their pair (a, b)."""
+    first = members.groupBy("signature").agg(F.min(F.struct("node", "print")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    met = checkpointed(members.join(first.drop("n"), "signature"))
+    stars = met.where(F.col("node") != F.col("first.node")).where(bits_apart("print", "first.print") <= max_bits)
+    links = checkpointed(verify(stars.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()))
+    groups = connected_components(links)
+
+    grouped = met.drop("first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = grouped.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    open_ = checkpointed(grouped.join(several.select("signature"), "signature"))
+    a, b = open_.alias("a"), open_.alias("b")
+    pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") < F.col("b.component")) & (bits_apart("a.print", "b.print") <= max_bits))
+    more = checkpointed(verify(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
+    return groups if more.isEmpty() else connected_components(links.unionByName(more))

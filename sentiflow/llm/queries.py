@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm import decontamination, packing, sharding, simhash, vector_search
+from sentiflow.llm import decontamination, line_dedup, packing, sharding, simhash, vector_search
 from sentiflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
@@ -53,3 +53,8 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shard and row number of each document, by near equal bytes."""
     placed = sharding.assign_shards(read_table(spark, base_dir, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.llm.batches import map_batches, slices, texts
-from sentiflow.llm.components import connected_components
+from sentiflow.llm.components import near_groups
 from sentiflow.operators.materialize import checkpointed
 
 SHINGLE_WORDS = 3
@@ -81,31 +81,16 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), work, schema)
 
 
-def _signatures(prints: DataFrame) -> DataFrame:
-    """(half, left out, rest, bit, fingerprint): each half whole (-1 left
-    out) and with each of its bits left out; `bit` is the value of that bit."""
-    half = prints.select("fingerprint", F.posexplode(F.array(
-        F.col("fingerprint").bitwiseAND(F.lit((1 << HALF) - 1)), F.shiftrightunsigned("fingerprint", HALF),
-    )).alias("half", "value"))
-    variants = half.select("*", F.explode(F.sequence(F.lit(-1), F.lit(HALF - 1))).alias("out"))
-    mask = F.when(F.col("out") < 0, F.lit(0).cast("bigint")).otherwise(F.expr("shiftleft(1L, out)"))
-    return variants.select("half", "out", F.expr("value").bitwiseAND(F.bitwise_not(mask)).alias("rest"), (F.col("value").bitwiseAND(mask) != 0).alias("bit"), "fingerprint")
-
-
-def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs (a, b) of distinct fingerprints at most `max_bits` (3 at most)
-    bits apart.
-
-    Under a signature with a bit left out only pairs that differ in that bit
-    are taken; those that agree meet under the whole half."""
-    if max_bits > 3:
-        raise ValueError("two halves find pairs of at most 3 differing bits")
-    signatures = _signatures(prints)
-    a, b = signatures.alias("a"), signatures.alias("b")
-    meet = a.join(b, [F.col("a.half") == F.col("b.half"), F.col("a.out") == F.col("b.out"), F.col("a.rest") == F.col("b.rest"),
-                      F.when(F.col("a.out") < 0, F.col("a.fingerprint") < F.col("b.fingerprint")).otherwise(~F.col("a.bit") & F.col("b.bit")),
-                      F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits])
-    return meet.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
+def signatures(prints: DataFrame) -> DataFrame:
+    """(signature, node, print) of each `fingerprint`: each half whole, and
+    with each of its bits left out, under a number of its own."""
+    low, high = F.col("fingerprint").bitwiseAND(F.lit((1 << HALF) - 1)), F.shiftrightunsigned("fingerprint", HALF)
+    halves = prints.select("fingerprint", F.posexplode(F.array(low, high)).alias("half", "value"))
+    # Left-out bit 32 lies beyond the half, which is then whole.
+    out = halves.select("*", F.explode(F.sequence(F.lit(0), F.lit(HALF))).alias("out"))
+    rest = F.expr("value & ~shiftleft(1L, out)")
+    number = F.shiftleft((F.col("half") * (HALF + 1) + F.col("out")).cast("bigint"), HALF)
+    return out.select(number.bitwiseOR(rest).alias("signature"), F.col("fingerprint").alias("node"), F.col("fingerprint").alias("print"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -116,9 +101,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     (null, empty, white space) have fingerprint 0 and are linked like any
     other; rows without a doc_id take part and get their group's least id;
     other columns are left out."""
+    if max_bits > 3:
+        raise ValueError("halves with one bit left out find at most 3 differing bits")
     prints = checkpointed(fingerprints(docs, shingle))
     least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    groups = connected_components(near_pairs(least.select("fingerprint"), max_bits))
+    groups = near_groups(signatures(least), max_bits)
     groups = groups.select(F.col("node").alias("fingerprint"), "component")
     named = least.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     # A group is as small as its number of different fingerprints.
