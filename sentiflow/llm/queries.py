@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm import decontamination, line_dedup, packing, sharding, simhash, vector_search
+from sentiflow.llm import decontamination, language, line_dedup, packing, quality, sharding, simhash, toxicity, vector_search
+from sentiflow.llm.learning import in_fold
 from sentiflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
@@ -58,3 +59,28 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the lines that repeat an earlier line of the corpus."""
     return line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def _labels(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
+    """Labels that may be learned from: all but every fifth fold."""
+    labels = read_table(spark, base_dir, "labels")
+    return labels.where(~in_fold(5)).select("doc_id", F.col(column).alias("label"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of each document; a fifth of the labels is held out."""
+    scored = quality.score_quality(read_table(spark, base_dir, "documents"), _labels(spark, base_dir, "quality"))
+    return scored.select("doc_id", in_fold(5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of each document; a fifth of the labels is held out."""
+    scored = toxicity.score_toxicity(read_table(spark, base_dir, "documents"), _labels(spark, base_dir, "toxic"))
+    return scored.select("doc_id", in_fold(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of each document; a quarter of the declared ones is held out."""
+    docs = read_table(spark, base_dir, "documents")
+    found = language.identify(docs, docs.where(~in_fold(4, 2)).select("doc_id", "text", "lang"))
+    return found.select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score", "rejected")
