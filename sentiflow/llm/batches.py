@@ -8,12 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sentiflow.session import ship_library
 
 #: Text handled at once by one Python worker, so its memory does not depend
 #: on how long the texts of a batch are.
 SLICE_BYTES = 8 << 20
+#: Rows of a few numbers each that may be sent to every task.
+BROADCAST_ROWS = 500_000
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -37,3 +40,9 @@ def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
     """`df.mapInArrow`, with this package importable where `function` runs."""
     ship_library(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """`rows`, marked for a broadcast join if there are at most `most`; more
+    are left to a shuffled join.  They are counted, so they should be stored."""
+    return F.broadcast(rows) if rows.count() <= most else rows

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from itertools import repeat
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 
 from sentiflow.llm.batches import map_batches, slices, texts
 from sentiflow.operators.materialize import checkpointed
+from sentiflow.session import ship_library
 
 #: Letters, digits and everything beyond ASCII, after lower-casing A-Z.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -194,49 +196,49 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def locate_phrases(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def locate_phrases(docs: DataFrame, items: DataFrame, columns: Sequence[str] | None = None, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Words of `docs` (doc_id, text) that lie inside a phrase of `items`
     (item_id, text).
 
-    Returns one row per row of `docs`: doc_id, text, n_words, spans (covered
-    words, as merged [start, end) word positions) and items (ids of the items
-    with a phrase in the document, ascending).  A phrase is `window`
-    consecutive words of an item, or all words of a shorter one.  Null and
-    empty texts have no words and no spans; items without an id or without
-    words hold no phrase; other columns are left out."""
-    schema = T.StructType([
-        docs.schema["doc_id"], T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
-        T.StructField("spans", SPANS), T.StructField("items", T.ArrayType(T.LongType())),
-    ])
+    Returns the `columns` of `docs` (default: all) per row, with n_words, spans
+    (covered words, as merged [start, end) word positions) and items (ids of
+    the items with a phrase in the document, ascending); columns of `docs` with
+    these names are left out.  A phrase is `window` consecutive words of an
+    item, or all words of a shorter one.  Null and empty texts have no words
+    and no spans; items without an id or without words hold no phrase."""
+    found_fields = [T.StructField("n_words", T.LongType()), T.StructField("spans", SPANS), T.StructField("items", T.ArrayType(T.LongType()))]
+    added = [f.name for f in found_fields]
+    columns = [c for c in columns or docs.columns if c not in added]
     items = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("item_id is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    found = docs.select("doc_id", "text", F.lit(0).cast("bigint").alias("n_words"), F.array().cast(SPANS).alias("spans"), F.array().cast("array<bigint>").alias("items"))
+    found = docs.select(*dict.fromkeys([*columns, "text"]), *(F.lit(None).cast(f.dataType).alias(f.name) for f in found_fields))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         phrases = docs.sparkSession.sparkContext.broadcast(Phrases([tuple(r) for r in rows], window))
+        kept = columns if block + 1 == blocks else list(dict.fromkeys([*columns, "text"]))
 
-        def search(batches, phrases=phrases):
+        def search(batches, phrases=phrases, kept=kept):
             for batch in (part for whole in batches for part in slices(whole)):
                 counts, spans, owners = find(texts(batch), phrases.value)
-                old_spans, old_items = batch.column("spans").to_pylist(), batch.column("items").to_pylist()
+                old_spans, old_items = ([v or [] for v in batch.column(c).to_pylist()] for c in ("spans", "items"))
                 for i, new in spans.items():
                     both = merged([(s["start"], s["end"]) for s in old_spans[i]] + new)
                     old_spans[i] = [{"start": s, "end": e} for s, e in both]
                     old_items[i] = sorted({*old_items[i], *owners[i]})
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("text"), pa.array(counts), pa.array(old_spans, batch.schema.field("spans").type), pa.array(old_items, pa.list_(pa.int64()))],
-                    ["doc_id", "text", "n_words", "spans", "items"],
-                )
+                values = [pa.array(counts), *(pa.array(v, batch.schema.field(c).type) for c, v in (("spans", old_spans), ("items", old_items)))]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *values], [*kept, *added])
 
-        found = map_batches(found, search, schema)
+        found = map_batches(found, search, T.StructType([*(docs.schema[c] for c in kept), *found_fields]))
         if block + 1 < blocks:
             found = checkpointed(found)
     return found
 
 
-def cut(text: str, spans: list[dict]) -> str:
-    """`text` without the words of `spans`."""
+def cut(text, spans):
+    """`text` without the words of `spans`; null if either is."""
+    if text is None or spans is None:
+        return None
     raw = text.encode("utf-8", "replace")
     words = [m.span() for m in WORD.finditer(raw.lower())]
     kept, at = [], 0
@@ -248,6 +250,7 @@ def cut(text: str, spans: list[dict]) -> str:
 
 def remove_spans(found: DataFrame) -> DataFrame:
     """`found`, as `locate_phrases` returns it, with the spans cut out of the
-    texts."""
-    remove = F.udf(cut, T.StringType())
-    return found.withColumn("text", F.when(F.size("spans") > 0, remove("text", "spans")).otherwise(F.col("text")))
+    texts.  Only texts with spans are sent to Python."""
+    ship_library(found.sparkSession)
+    marked = F.when(F.size("spans") > 0, F.col("text"))
+    return found.withColumn("text", F.coalesce(F.udf(cut, T.StringType())(marked, "spans"), "text"))

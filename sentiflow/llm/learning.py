@@ -3,12 +3,13 @@ feature bins and split search over bin sums."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentiflow.llm.batches import map_batches, slices
 
@@ -49,16 +50,19 @@ def labelled_features(docs: DataFrame, labels: DataFrame, features: Callable[[li
     return matrix[order], truth[order]
 
 
-def score_texts(docs: DataFrame, features: Callable[[list[str]], np.ndarray], model: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """(doc_id, score) per row of `docs`, its null texts taken as empty."""
+def score_texts(docs: DataFrame, features: Callable[[list[str]], np.ndarray], model: Callable[[np.ndarray], np.ndarray], columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `columns` of `docs` and `score` per row, its null texts taken as
+    empty.  A column of `docs` named score is left out."""
+    columns = [c for c in columns if c != "score"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches):
         for batch in (part for whole in batches for part in slices(whole)):
             scores = shared.value(features([t or "" for t in batch.column("text").to_pylist()]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(scores, pa.float64())], [*columns, "score"])
 
-    return map_batches(docs.select("doc_id", "text"), work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    schema = T.StructType([*(docs.schema[c] for c in columns), T.StructField("score", T.DoubleType())])
+    return map_batches(docs.select(*dict.fromkeys([*columns, "text"])), work, schema)
 
 
 def bin_edges(matrix: np.ndarray, bins: int = BINS) -> list[np.ndarray]:

@@ -9,6 +9,7 @@ its leaves are added to the feature's table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
@@ -130,12 +131,11 @@ class AdditiveModel:
         return sigmoid(total + sum(table[bins[a], bins[b]] for (a, b), table in self.pairs.items()))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score) per row of `docs` (doc_id, text): the probability that
+def score_quality(docs: DataFrame, labels: DataFrame, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `columns` of `docs` (doc_id, text) and `score` per row: the probability that
     a document is of the quality that label 1 marks in `labels` (doc_id, label).
 
     The model is fitted on at most `learning.SAMPLE_ROWS` labelled documents of
     `docs`.  Null and empty texts are scored alike; with labels of one class
-    only, or none, every score is their smoothed share; other columns are left
-    out."""
-    return score_texts(docs, features, AdditiveModel(*labelled_features(docs, labels, features)))
+    only, or none, every score is their smoothed share."""
+    return score_texts(docs, features, AdditiveModel(*labelled_features(docs, labels, features)), columns)

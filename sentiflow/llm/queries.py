@@ -17,7 +17,7 @@ TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats benchmark phrases, and of which items."""
-    found = decontamination.locate_phrases(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    found = decontamination.locate_phrases(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), ["doc_id"])
     names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     hits = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select(
@@ -32,7 +32,7 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def read_vocabulary(spark: SparkSession, folder: str | None = None) -> dict[bytes, int]:
+def read_vocabulary(folder: str | None = None) -> dict[bytes, int]:
     """Ranks of the byte-level vocabulary in `folder` (default: the folder in
     the environment variable TOKENIZER_DIR)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)) as lines:
@@ -41,7 +41,7 @@ def read_vocabulary(spark: SparkSession, folder: str | None = None) -> dict[byte
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every piece of the packed training sequences, with a checksum of its ids."""
-    pieces = packing.pack(read_table(spark, base_dir, "documents"), read_vocabulary(spark))
+    pieces = packing.pack(read_table(spark, base_dir, "documents"), read_vocabulary())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -61,7 +61,7 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
 
 
-def _labels(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
+def training_labels(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
     """Labels that may be learned from: all but every fifth fold."""
     labels = read_table(spark, base_dir, "labels")
     return labels.where(~in_fold(5)).select("doc_id", F.col(column).alias("label"))
@@ -69,13 +69,13 @@ def _labels(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of each document; a fifth of the labels is held out."""
-    scored = quality.score_quality(read_table(spark, base_dir, "documents"), _labels(spark, base_dir, "quality"))
+    scored = quality.score_quality(read_table(spark, base_dir, "documents"), training_labels(spark, base_dir, "quality"))
     return scored.select("doc_id", in_fold(5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of each document; a fifth of the labels is held out."""
-    scored = toxicity.score_toxicity(read_table(spark, base_dir, "documents"), _labels(spark, base_dir, "toxic"))
+    scored = toxicity.score_toxicity(read_table(spark, base_dir, "documents"), training_labels(spark, base_dir, "toxic"))
     return scored.select("doc_id", in_fold(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentiflow.llm.batches import map_batches, slices, texts
+from sentiflow.llm.batches import broadcast_if_small, map_batches, slices, texts
 from sentiflow.llm.components import near_groups
 from sentiflow.operators.materialize import checkpointed
 
@@ -112,3 +112,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     first = named.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = named.join(first, "component").select("fingerprint", "component_id")
     return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """`docs` with one document of each near-duplicate group: that of the least
+    doc_id.  Rows without a doc_id stay, and so do rows that repeat the id of a
+    document that stays."""
+    found = near_duplicates(docs, shingle, max_bits)
+    copies = checkpointed(found.where("doc_id <> component_id").select("doc_id").distinct())
+    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti")

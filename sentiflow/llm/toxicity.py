@@ -12,6 +12,7 @@ documents that the trees have not seen.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -188,14 +189,13 @@ class Calibrated:
         return np.interp(raw, *self.points) if self.points else sigmoid(raw)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score) per row of `docs` (doc_id, text): the probability that
+def score_toxicity(docs: DataFrame, labels: DataFrame, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `columns` of `docs` (doc_id, text) and `score` per row: the probability that
     a document is toxic, as label 1 marks it in `labels` (doc_id, label).
 
     The lexicon is learned from one half of the labelled documents and the
     trees from the other, each from at most `learning.SAMPLE_ROWS` of `docs`.  Null and empty texts are scored alike; with labels of one class
-    only, or none, every score is their smoothed share; other columns are left
-    out."""
+    only, or none, every score is their smoothed share."""
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
     features = Features(learn_stems(labelled_texts(docs, labels.where(half == 0))))
-    return score_texts(docs, features, Calibrated(*labelled_features(docs, labels.where(half == 1), features)))
+    return score_texts(docs, features, Calibrated(*labelled_features(docs, labels.where(half == 1), features)), columns)
