@@ -46,14 +46,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
-def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jsc_dir.isDefined():
-        return jsc_dir.get()
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
@@ -62,7 +54,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     is created and registered; on a cluster an unset folder is an error,
     because a machine-local folder would not survive the loss of an executor.
     """
-    configured = _configured_checkpoint_dir(spark)
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        # Setting it again would nest a new folder in it.
+        return current.get()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
