@@ -62,8 +62,10 @@ def near_groups(members: DataFrame, max_bits: int, verify: Callable[[DataFrame],
     node.  Two nodes are linked if they share a signature, their prints differ
     in at most `max_bits` bits, and `verify` keeps their pair (a, b)."""
     first = members.groupBy("signature").agg(F.min(F.struct("node", "print")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    met = checkpointed(members.join(first.drop("n"), "signature"))
-    stars = met.where(F.col("node") != F.col("first.node")).where(bits_apart("print", "first.print") <= max_bits)
+    to_first = (F.col("node") != F.col("first.node")) & (bits_apart("print", "first.print") <= max_bits)
+    # Of a signature with two members, their own link is all there is to know.
+    met = checkpointed(members.join(first, "signature").where((F.col("n") > 2) | to_first).drop("n"))
+    stars = met.where(to_first)
     links = checkpointed(verify(stars.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()))
     groups = connected_components(links)
 
