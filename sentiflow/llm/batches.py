@@ -14,7 +14,7 @@ from sentiflow.session import ship_library
 
 #: Text handled at once by one Python worker, so its memory does not depend
 #: on how long the texts of a batch are.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Rows of a few numbers each that may be sent to every task.
 BROADCAST_ROWS = 500_000
 

@@ -27,7 +27,7 @@ END_TOKEN = 1
 #: Pre-tokens of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that a task remembers; it starts afresh beyond them.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 PIECES = T.StructType([
     T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType()),
