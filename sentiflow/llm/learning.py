@@ -44,7 +44,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, features: Callable[[li
 
     table = map_batches(labelled_texts(docs, labels, rows), work, "label double, features array<double>").toArrow()
     truth, matrix = table.column(0).to_numpy(), table.column(1).to_pylist()
-    matrix = np.array(matrix, np.float64).reshape(len(truth), -1)
+    matrix = np.array(matrix, np.float64) if matrix else np.zeros((0, 0))
     # Task order must not change the model.
     order = np.lexsort([*matrix.T, truth]) if len(truth) else np.arange(0)
     return matrix[order], truth[order]
