@@ -23,9 +23,10 @@ WS = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 WORD = r"[\p{L}\p{N}_]"
 
 # Link rule of the cleaner.  The class range `$-_` spans `$` .. `_` and so
-# also covers `<`, `>`, `/`, `?`, `=` and the backslash; space, `#` and `~`
-# end a link.
-URL_PATTERN = r"http[s]?://(?:[a-zA-Z]|[0-9]|[$-_@.&+]|[!*\(\),]|(?:%[0-9a-fA-F][0-9a-fA-F]))+"
+# also covers capitals, digits, `%`, `<`, `>`, `/`, `?`, `=` and the backslash;
+# space, `#` and `~` end a link.  One class, and not a group of alternatives:
+# the JVM matches a repeated group by recursion, which a long link overflows.
+URL_PATTERN = r"https?://[!$-_a-z]+"
 MENTION_PATTERN = "@" + WORD + "+"
 HASHTAG_PATTERN = "#" + WORD + "+"
 EMOJI_PATTERN = r"[^\p{L}\p{N}_\t-\r\x1c-\x20\x85\p{Z}.,!?;:()\-]"

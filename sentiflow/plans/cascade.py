@@ -23,7 +23,7 @@ from sentiflow.operators.dedupe import keep_extreme
 from sentiflow.operators.materialize import checkpointed
 from sentiflow.operators.quantiles import exact_median, with_one_row
 from sentiflow.plans.labeling import latest_replies
-from sentiflow.sources.tables import read_table
+from sentiflow.sources.tables import append_new_rows, read_table
 
 LABELS = ("positive", "neutral", "negative")
 FAST_ACCEPT = 0.985
@@ -203,22 +203,16 @@ def cascade_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_cascade_output(spark: SparkSession, base_dir: str, out_dir: str) -> int:
-    """Append the feature columns plus final_label, strategy and margin for
-    rows not yet written (anti-join on row_id against the output), so a
-    restarted run never relabels or duplicates finished rows."""
-    features = read_table(spark, base_dir, "feature_rows")
-    labels = cascade_labels(spark, base_dir)
-    try:
-        done = spark.read.parquet(out_dir).select("row_id")
-        labels = labels.join(done, "row_id", "left_anti")
-    except Exception:
-        pass
-    out = features.join(labels, "row_id").persist()
-    n = out.count()
-    if n:
-        out.write.mode("append").parquet(out_dir)
-    out.unpersist()
-    return n
+    """Append the feature columns plus final_label, strategy and margin of
+    rows not yet in `out_dir`; returns their number.
+
+    Only finished rows are stored: those with an answer of the second model,
+    and those that are not sent to it.  The rest is written by a later run."""
+    replies = read_table(spark, base_dir, "model_replies")
+    fast, second = checkpointed(model_results(replies, "fast")), checkpointed(model_results(replies, "second"))
+    waiting = route_to_second(fast).join(second, "row_id", "left_anti").select("row_id")
+    finished = decide(fast, second).join(waiting, "row_id", "left_anti")
+    return append_new_rows(read_table(spark, base_dir, "feature_rows").join(finished, "row_id"), out_dir, "row_id")
 
 
 # ---------------------------------------------------------------- reports over the cascade output

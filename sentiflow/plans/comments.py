@@ -205,17 +205,21 @@ def pseudonymise(col, salt: str, prefix: str):
     return F.when(c.isNotNull(), F.concat(F.lit(prefix), F.sha2(F.concat(F.lit(salt), c), 256)))
 
 
-def anonymise(df: DataFrame, salt: str = "sentiflow-anon") -> DataFrame:
-    """Replace author_name and author_id by salted-hash pseudonyms.  Names and
+def anonymise(df: DataFrame, salt: str) -> DataFrame:
+    """Replace author_name and author_id by salted-hash pseudonyms.  Keep the
+    salt secret: who knows it can hash known handles and undo the pseudonyms.
+     Names and
     ids get separate prefixes; comment text is left as it is."""
     return df.withColumn("author_name", pseudonymise("author_name", salt + "|name", "user-")).withColumn(
         "author_id", pseudonymise("author_id", salt + "|id", "chan-")
     )
 
 
-def anonymise_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+def anonymise_authors(spark: SparkSession, base_dir: str, salt: str = "sample data") -> DataFrame:
+    """Pseudonyms of every comment's author; pass a secret salt for data that
+    is to be published."""
     c = read_table(spark, base_dir, "video_comments")
-    return anonymise(c).select("comment_id", "author_name", "author_id")
+    return anonymise(c, salt).select("comment_id", "author_name", "author_id")
 
 
 # Phrases that mark low-value "spam" comments (lower-cased substrings).
@@ -225,8 +229,16 @@ AD_LINK_PATTERN = r"(?i)https?://\S*(bit\.ly|tinyurl|goo\.gl|promo|discount|coup
 SENTIMENT_KEYWORDS = ("love", "hate", "amazing", "terrible", "awesome", "awful", "great", "bad", "best", "worst", "beautiful", "boring")
 
 
+def cleaned_text_columns(df: DataFrame) -> DataFrame:
+    """Comments with their text cleaned (the original in `_raw_text`), its
+    word_count and its language, whatever their like and reply counts are."""
+    cleaned = df.withColumn("_raw_text", F.col("comment_text")).withColumn("comment_text", text.clean_text("comment_text"))
+    return cleaned.withColumn("word_count", text.word_count("comment_text")).withColumn("language", text.detect_language("comment_text"))
+
+
 def flag_spam(df: DataFrame) -> DataFrame:
-    """Add spam flags and a reason list to cleaned comments.
+    """Add spam flags and a reason list to comments with cleaned text, as
+    `cleaned_text_columns` returns them.
 
     Reasons: 'spam_phrase' (a known spam phrase), 'too_short' (fewer than
     three words), 'emoji_or_number_only' (no letter at all), 'ad_link'
@@ -246,18 +258,17 @@ def flag_spam(df: DataFrame) -> DataFrame:
 
 def spam_comment_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spam flags of every comment row with the reasons that fired."""
-    raw = read_table(spark, base_dir, "video_comments").withColumn("_raw_text", F.col("comment_text"))
-    flagged = flag_spam(clean_comments(raw))
+    flagged = flag_spam(cleaned_text_columns(read_table(spark, base_dir, "video_comments")))
     return flagged.select("comment_id", "comment_text", "word_count", "language", "is_spam", "spam_reasons")
 
 
 def keep_rule_filter(spark: SparkSession, base_dir: str, min_words: int = 10, max_words: int = 200) -> DataFrame:
     """Comments worth labeling: a sentiment keyword (whole word, any case)
     and min_words..max_words words in the cleaned text."""
-    cleaned = clean_comments(read_table(spark, base_dir, "video_comments"))
+    cleaned = cleaned_text_columns(read_table(spark, base_dir, "video_comments"))
     words = "|".join(SENTIMENT_KEYWORDS)
     keyword = F.lower(F.coalesce(F.col("comment_text"), F.lit(""))).rlike(rf"(^|[^\p{{L}}\p{{N}}_])({words})([^\p{{L}}\p{{N}}_]|$)")
-    kept = cleaned.where(F.col("is_valid") & F.col("word_count").between(min_words, max_words) & keyword)
+    kept = cleaned.where(F.col("word_count").between(min_words, max_words) & keyword)
     return kept.select("comment_id", "post_id", "comment_text", "word_count", "language")
 
 

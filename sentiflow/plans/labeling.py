@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentiflow.functions.text import is_blank, strip_ws
 from sentiflow.operators.dedupe import keep_extreme
 from sentiflow.operators.indexing import even_part, with_global_index
-from sentiflow.sources.tables import read_table
+from sentiflow.sources.tables import append_new_rows, read_table
 
 BATCH_SIZE = 100
 VALID_LABELS = ("positive", "neutral", "negative")
@@ -89,7 +89,7 @@ def cascade_batch_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_replies(replies: DataFrame, model: str) -> DataFrame:
     """Replies of one model, the latest received per identical row_ids list."""
     r = replies.where(F.col("model") == model).select("reply_id", "row_ids", "received_at", "body")
-    return keep_extreme(r, ["row_ids"], [F.col("received_at"), F.col("reply_id")], keep="max")
+    return keep_extreme(r, ["row_ids"], [F.col("received_at"), F.col("reply_id")], keep="max", tiebreak=[])
 
 
 def _object_snippet(body: Column) -> Column:
@@ -130,15 +130,18 @@ def parse_batch_replies(replies: DataFrame) -> DataFrame:
     good_items = items.where(F.col("counted")).select(
         "reply_id", "row_index", "pos", "label", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("score"))).alias("score")
     )
-    last_item = keep_extreme(good_items, ["reply_id", "row_index"], [F.col("pos")], keep="max")
+    last_item = keep_extreme(good_items, ["reply_id", "row_index"], [F.col("pos")], keep="max", tiebreak=[])
     return per_reply, last_item
 
 
-def label_batches(features: DataFrame, replies: DataFrame) -> DataFrame:
-    """One label per feature row with status blank / failed / missing / labeled."""
+def _labels_and_replies(features: DataFrame, replies: DataFrame) -> DataFrame:
+    """`label_batches` with the reply_id that each label comes from.  A row
+    sent in several batches takes the latest reply."""
     chosen = latest_replies(replies, "batch")
     per_reply, items = parse_batch_replies(chosen)
-    sent = chosen.select("reply_id", F.explode("row_ids").alias("row_id")).join(per_reply, "reply_id", "left")
+    sent = chosen.select("reply_id", "received_at", F.explode("row_ids").alias("row_id"))
+    sent = keep_extreme(sent, ["row_id"], [F.col("received_at"), F.col("reply_id")], keep="max", tiebreak=[]).select("reply_id", "row_id")
+    sent = sent.join(per_reply, "reply_id", "left")
     sent = sent.join(items.withColumnRenamed("row_index", "row_id"), ["reply_id", "row_id"], "left")
     f = features.select("row_id", is_blank("comment_text").alias("blank"))
     joined = f.join(sent, "row_id", "left")
@@ -157,29 +160,27 @@ def label_batches(features: DataFrame, replies: DataFrame) -> DataFrame:
         F.when(labeled, F.col("label")).otherwise(F.lit("neutral")).alias("sentiment_label"),
         F.when(labeled, F.col("score")).otherwise(F.lit(0.0)).alias("sentiment_score"),
         "status",
+        "reply_id",
     )
 
 
+def label_batches(features: DataFrame, replies: DataFrame) -> DataFrame:
+    """One label per feature row with status blank / failed / missing / labeled."""
+    return _labels_and_replies(features, replies).drop("reply_id")
+
+
 def batch_sentiment_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return label_batches(read_table(spark, base_dir, "feature_rows"), read_table(spark, base_dir, "model_replies"))
 
 
 def write_batch_labels(spark: SparkSession, base_dir: str, out_dir: str) -> int:
-    """Append labels of batches not yet in `out_dir` (partitioned by
-    batch_no), so a rerun after a failure skips batches already written.
-    Returns the number of rows appended."""
-    labels = batch_sentiment_labels(spark, base_dir).withColumn("batch_no", batch_number(F.col("row_id")))
-    try:
-        done = spark.read.parquet(out_dir).select("batch_no").distinct()
-        labels = labels.join(done, "batch_no", "left_anti")
-    except Exception:
-        pass
-    labels = labels.persist()
-    n = labels.count()
-    if n:
-        labels.write.mode("append").partitionBy("batch_no").parquet(out_dir)
-    labels.unpersist()
-    return n
+    """Append the labels of rows not yet in `out_dir`; returns their number.
+
+    Only finished rows are stored: blank ones, and those whose batch has been
+    answered.  A row still waiting for its reply is written by a later run."""
+    labels = _labels_and_replies(read_table(spark, base_dir, "feature_rows"), read_table(spark, base_dir, "model_replies"))
+    finished = labels.where((F.col("status") == "blank") | F.col("reply_id").isNotNull()).drop("reply_id")
+    return append_new_rows(finished, out_dir, "row_id")
 
 
 # ---------------------------------------------------------------- positions and parts

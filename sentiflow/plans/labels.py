@@ -48,14 +48,14 @@ def first_labels(parts: DataFrame) -> DataFrame:
     the first labeling run; '' and null ids are dropped."""
     rows = parts.where(F.col("part_file").contains(LABEL_RUN) & _present("comment_id"))
     rows = rows.select("comment_id", "part_file", "row_index", "sentiment_label", "sentiment_score")
-    return keep_extreme(rows, ["comment_id"], [F.col("part_file"), F.col("row_index")], keep="min")
+    return keep_extreme(rows, ["comment_id"], [F.col("part_file"), F.col("row_index")], keep="min", tiebreak=[])
 
 
 def last_recheck_labels(parts: DataFrame) -> DataFrame:
     """Per trimmed comment_id the last recheck row (file name, then row)."""
     rows = parts.where(F.col("part_file").contains(RECHECK_RUN)).withColumn("comment_id", strip_ws(F.col("comment_id")))
     rows = rows.where(_present("comment_id")).select("comment_id", "part_file", "row_index", "sentiment_label", "sentiment_score")
-    return keep_extreme(rows, ["comment_id"], [F.col("part_file"), F.col("row_index")], keep="max")
+    return keep_extreme(rows, ["comment_id"], [F.col("part_file"), F.col("row_index")], keep="max", tiebreak=[])
 
 
 def merge_first_labels(comments: DataFrame, parts: DataFrame, drop_sentinel: bool = True) -> DataFrame:

@@ -19,7 +19,7 @@ broadcast to score texts, and scoring is a join plus a grouped sum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import is_blank
@@ -29,7 +29,6 @@ from sentiflow.sources.tables import read_table
 
 LANGUAGES = ("en", "vi", "es", "fr")
 PROFILE_SIZE = 400
-VOCAB_SIZE = 5000
 HELD_OUT_BUCKETS = 5
 
 
@@ -64,14 +63,14 @@ def train_profiles(counts: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     return ranked.select("language", "gram", F.col("rank").cast("int"))
 
 
-def doc_profiles(docs: DataFrame, key: str, size: int = PROFILE_SIZE) -> DataFrame:
-    """(key, gram, doc_rank) for each document's `size` most frequent grams.
+def doc_profiles(docs: DataFrame, key: str) -> DataFrame:
+    """(key, gram, doc_rank) for all grams of each document, by frequency.
 
     A document without any gram (digits or emoji only) keeps one row with a
     null gram, so it still gets a prediction."""
     g = docs.select(key, F.explode_outer(grams("text")).alias("gram")).groupBy(key, "gram").agg(F.count("*").alias("n"))
-    ranked = top_k_per_group(g, [key], [F.col("n").desc(), F.col("gram").asc()], size)
-    return ranked.select(key, "gram", F.col("rank").cast("int").alias("doc_rank"))
+    order = Window.partitionBy(key).orderBy(F.col("n").desc(), F.col("gram").asc())
+    return g.select(key, "gram", F.row_number().over(order).alias("doc_rank"))
 
 
 def _per_gram(model: DataFrame, value: str, prefix: str) -> DataFrame:
@@ -96,9 +95,9 @@ def classify_profiles(docs: DataFrame, key: str, profiles: DataFrame, size: int
     broadcast bound) are pivoted to one row per gram; each document's ranked
     grams meet them in one broadcast join and one aggregation per document,
     all on the document partitioning of the ranking step."""
-    dp = doc_profiles(docs, key, size)
+    dp = doc_profiles(docs, key)
     joined = dp.join(F.broadcast(_per_gram(profiles, "rank", "r_")), "gram", "left")
-    bonus = {lang: F.sum(F.coalesce(F.lit(size) - F.abs(F.col("doc_rank") - F.col(f"r_{lang}")), F.lit(0))).alias(f"b_{lang}")
+    bonus = {lang: F.sum(F.greatest(F.lit(size) - F.abs(F.col("doc_rank") - F.col(f"r_{lang}")), F.lit(0))).alias(f"b_{lang}")
              for lang in LANGUAGES}
     per_doc = joined.groupBy(key).agg(F.count("gram").alias("_m"), *bonus.values())
     scores = {lang: F.coalesce(F.col(f"b_{lang}") / (F.col("_m") * size), F.lit(0.0)) for lang in LANGUAGES}
@@ -134,13 +133,12 @@ def write_profiles(spark: SparkSession, base_dir: str, out_dir: str) -> None:
 
 # ---------------------------------------------------------------- Naive Bayes posterior
 
-def train_bayes(counts: DataFrame, vocab: int = VOCAB_SIZE) -> DataFrame:
-    """(language, gram, logp) for each language's `vocab` most frequent
-    grams, plus the log-probability `log_unseen` of any other gram."""
-    top = top_k_per_group(counts, ["language"], [F.col("n").desc(), F.col("gram").asc()], vocab)
-    tot = top.groupBy("language").agg(F.sum("n").alias("_tot"), F.count("*").alias("_v"))
+def train_bayes(counts: DataFrame) -> DataFrame:
+    """(language, gram, logp) for every gram of each language, plus the
+    log-probability `log_unseen` of any other gram."""
+    tot = counts.groupBy("language").agg(F.sum("n").alias("_tot"), F.count("*").alias("_v"))
     denom = F.col("_tot") + F.col("_v") + 1
-    m = top.join(F.broadcast(tot), "language")
+    m = counts.join(F.broadcast(tot), "language")
     return m.select("language", "gram", F.log((F.col("n") + 1) / denom).alias("logp"), F.log(1.0 / denom).alias("log_unseen"))
 
 
@@ -151,11 +149,11 @@ def bayes_posterior(docs: DataFrame, key: str, model: DataFrame) -> DataFrame:
     log P(doc | lang) = sum over the doc's grams of count x log p(gram | lang),
     written as grams x log_unseen + sum of count x (logp - log_unseen) over
     the grams in the model, so only matching grams are joined.  The model is
-    pivoted to one row per gram (at most languages x vocabulary rows) and
-    broadcast; the per-language unseen log-probabilities are one row."""
+    pivoted to one row per gram, which adaptive execution broadcasts if it turns
+    out small; the per-language unseen log-probabilities are one row."""
     g = docs.select(key, F.explode_outer(grams("text")).alias("gram")).groupBy(key, "gram").agg(F.count("gram").alias("c"))
     gains = model.select("language", "gram", (F.col("logp") - F.col("log_unseen")).alias("gain"))
-    joined = g.join(F.broadcast(_per_gram(gains, "gain", "g_")), "gram", "left")
+    joined = g.join(_per_gram(gains, "gain", "g_"), "gram", "left")
     per_doc = joined.groupBy(key).agg(
         F.sum("c").alias("_grams"), *[F.sum(F.col("c") * F.coalesce(F.col(f"g_{lang}"), F.lit(0.0))).alias(f"g_{lang}") for lang in LANGUAGES]
     )

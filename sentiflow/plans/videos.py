@@ -84,7 +84,7 @@ def clean_targets(targets: DataFrame) -> DataFrame:
 def target_video_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per link: its first row in list order."""
     listed = clean_targets(read_table(spark, base_dir, "video_targets"))
-    first = keep_extreme(listed, ["url"], [F.col("list_position")], keep="min")
+    first = keep_extreme(listed, ["url"], [F.col("list_position")], keep="min", tiebreak=[])
     return first.select("url", "video_id", "list_position", "source_tag", "source_artist", "source_query")
 
 
@@ -188,7 +188,7 @@ def parse_comment_pages(pages: DataFrame) -> DataFrame:
 def first_target_per_video(targets: DataFrame) -> DataFrame:
     """Metadata of the first crawl-list row (list order) naming each video."""
     listed = clean_targets(targets).where(F.col("video_id").isNotNull())
-    first = keep_extreme(listed.select("video_id", "list_position", "source_tag", "source_artist", "source_query"), ["video_id"], [F.col("list_position")], keep="min")
+    first = keep_extreme(listed.select("video_id", "list_position", "source_tag", "source_artist", "source_query"), ["video_id"], [F.col("list_position")], keep="min", tiebreak=[])
     return first.drop("list_position")
 
 

@@ -14,7 +14,7 @@ values unless told not to), optionally with a byte-order mark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,26 +22,25 @@ from sentiflow.sources.schemas import COMMENT_CSV_COLUMNS, PROFILE_FILE_SCHEMA
 from sentiflow.sources.tables import require_columns
 
 
-def read_comment_csv(spark: SparkSession, path: str, required=COMMENT_CSV_COLUMNS, columns=None) -> DataFrame:
-    """Read crawler CSV files as all-string columns.
+def read_comment_csv(spark: SparkSession, path: str, required=COMMENT_CSV_COLUMNS) -> DataFrame:
+    """Read crawler CSV files as all-string columns, named by their header.
 
-    `columns` declares the header (default: the comment schema).  Missing
-    required columns raise; the input file name and the row's position in its
-    file are kept for order-sensitive merges.
+    Columns beyond the `required` ones are kept; a missing one raises.  The
+    file name (`source_file`) and the row's number in its file (`file_row`,
+    from 1) are added for merges that depend on the order of rows.
     """
-    names = list(columns or COMMENT_CSV_COLUMNS)
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
     df = (
-        spark.read.schema(schema)
-        .option("header", True)
+        spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
-        .option("enforceSchema", False)
         .csv(path)
     )
     require_columns(df, required, what=path)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    # A file of multi-line values is read whole by one task, in order.
+    named = df.withColumn("source_file", F.col("_metadata.file_name")).withColumn("_at", F.monotonically_increasing_id())
+    order = Window.partitionBy("source_file").orderBy("_at")
+    return named.withColumn("file_row", F.row_number().over(order)).drop("_at")
 
 
 def read_list_file(spark: SparkSession, path: str) -> DataFrame:

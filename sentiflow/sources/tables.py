@@ -9,6 +9,7 @@ reach the scan because every job selects only what it needs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -40,3 +41,19 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> DataFrame:
     if missing:
         raise ValueError(f"{what} lacks required column(s): {', '.join(missing)}")
     return df
+
+
+def append_new_rows(rows: DataFrame, out_dir: str, key: str) -> int:
+    """Append `rows` whose `key` is not yet stored in `out_dir`; returns how
+    many were appended.  Only an absent folder counts as empty: any other
+    failure to read it is raised, since all rows would be written again."""
+    stored = rows.sparkSession.read.schema(rows.schema)
+    try:
+        before = stored.parquet(out_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        before = None
+    count = before.count() if before else 0
+    (rows if before is None else rows.join(before.select(key), key, "left_anti")).write.mode("append").parquet(out_dir)
+    return stored.parquet(out_dir).count() - count

@@ -23,13 +23,12 @@ def test_comment_csv_multiline_and_required(spark, tmp_path):
         "a2,v1,plain,n/a,\n",
         encoding="utf-8",
     )
-    df = read_comment_csv(spark, str(path), required=("comment_id", "comment_text"),
-                          columns=("comment_id", "post_id", "comment_text", "like_count", "reply_count"))
+    df = read_comment_csv(spark, str(path), required=("comment_id", "comment_text"))
     rows = {r["comment_id"]: r for r in df.collect()}
     assert rows["a1"]["comment_text"] == 'two\nlines, with "quotes"'
     assert rows["a2"]["like_count"] == "n/a"
     with pytest.raises(ValueError):
-        read_comment_csv(spark, str(path), required=("missing_col",), columns=("comment_id", "post_id", "comment_text", "like_count", "reply_count"))
+        read_comment_csv(spark, str(path), required=("missing_col",))
 
 
 def test_profile_files_skip_broken(spark, tmp_path):
