@@ -3,8 +3,9 @@
 Implemented as a hash aggregate with `max_by` / `min_by` over a struct of
 the row, so every map task collapses its own copies before the shuffle
 (partial aggregation) and a hot key never gathers more than one row per
-map task.  Ties on the ordering struct are broken by the remaining columns
-so that a rerun after a lost executor returns the same row.
+map task.  Ties on the ordering struct are broken by a hash of the remaining
+columns, so a rerun after a lost executor returns the same row and no row is
+carried twice.
 """
 
 from __future__ import annotations
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 
 
 def _order_struct(order: list[Column], tiebreak: list[str]) -> Column:
-    return F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c).alias(f"_t{i}") for i, c in enumerate(tiebreak)])
+    # The hash skips nulls, so it also takes which columns are null.
+    ties = [F.xxhash64(*tiebreak, *[F.isnull(c) for c in tiebreak]).alias("_tie")] if tiebreak else []
+    return F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *ties)
 
 
 def keep_extreme(df: DataFrame, keys: list[str], order: list[Column], keep: str = "max", tiebreak: list[str] | None = None) -> DataFrame:
     """One row per `keys`: the row with the greatest (`keep='max'`) or least
     (`keep='min'`) value of the `order` expressions, compared left to right.
-    `tiebreak` columns (default: all other columns) settle exact ties."""
+    A hash of the `tiebreak` columns (default: all other columns) settles exact
+    ties."""
     others = [c for c in df.columns if c not in keys]
     tiebreak = others if tiebreak is None else tiebreak
     row = F.struct(*[F.col(c) for c in others])

@@ -218,12 +218,12 @@ def write_cascade_output(spark: SparkSession, base_dir: str, out_dir: str) -> in
 # ---------------------------------------------------------------- reports over the cascade output
 
 def _cascade(spark, base_dir):
-    """The cascade decisions, materialised once for the reports."""
+    """The cascade decisions, materialised for the reports that filter them."""
     return checkpointed(cascade_labels(spark, base_dir))
 
 
 def cascade_label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = _cascade(spark, base_dir)
+    c = cascade_labels(spark, base_dir)
     lab = F.when(F.col("final_label") != "", F.col("final_label"))
     counted = c.groupBy(lab.alias("final_label")).agg(F.count("*").alias("count"))
     # The unlabeled row is always reported, with 0 when every row has a label.
@@ -234,7 +234,7 @@ def cascade_label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cascade_strategy_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = _cascade(spark, base_dir)
+    c = cascade_labels(spark, base_dir)
     g = c.groupBy("strategy").agg(F.count("*").alias("count"))
     total = F.sum("count").over(Window.partitionBy())
     return g.select("strategy", "count", (F.col("count") / total * 100).alias("pct"))
@@ -271,7 +271,7 @@ def cascade_label_strategy_crosstab(spark: SparkSession, base_dir: str) -> DataF
 
 
 def cascade_quality_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = _cascade(spark, base_dir)
+    c = cascade_labels(spark, base_dir)
     agg = c.agg(
         F.count("*").alias("total"),
         F.count_if(F.col("strategy") == "agreement").alias("_a"),

@@ -18,12 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.functions.text import is_blank, strip_ws
+from sentiflow.functions import parse
+from sentiflow.functions.text import clean_text, is_blank, strip_ws
 from sentiflow.operators.dedupe import keep_extreme
 from sentiflow.operators.indexing import even_part, with_global_index
 from sentiflow.sources.tables import append_new_rows, read_table
 
 BATCH_SIZE = 100
+#: What the file names of the first labeling run contain.
+FIRST_RUN = "_labeled_part_"
 VALID_LABELS = ("positive", "neutral", "negative")
 INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -47,6 +50,33 @@ def batch_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch_payloads_of(read_table(spark, base_dir, "feature_rows"))
 
 
+def _cleaned_parts(parts: DataFrame) -> DataFrame:
+    """Rows of the first labeling run with their text cleaned."""
+    return parts.where(F.col("part_file").contains(FIRST_RUN)).withColumn("comment_text", clean_text("comment_text"))
+
+
+def recheck_payloads_of(parts: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """One request per `size` row numbers of each part file of the first run,
+    with the cleaned texts; rows whose cleaned text is empty are not sent."""
+    item = F.struct(
+        "row_index", F.coalesce("comment_id", F.lit("")).alias("comment_id"), parse.integer_or_zero("like_count").alias("like_count"), "comment_text",
+    )
+    rows = _cleaned_parts(parts).where("comment_text <> ''").select("part_file", batch_number(F.col("row_index"), size).alias("batch_no"), item.alias("item"))
+    grouped = rows.groupBy("part_file", "batch_no").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return grouped.select("part_file", "batch_no", F.col("items.row_index").alias("row_indexes"), F.to_json("items").alias("payload"))
+
+
+def recheck_batch_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recheck_payloads_of(read_table(spark, base_dir, "label_parts"))
+
+
+def unsent_recheck_labels(parts: DataFrame) -> DataFrame:
+    """The rows that `recheck_payloads_of` leaves out, labeled neutral with
+    score 0."""
+    unsent = _cleaned_parts(parts).where("comment_text = ''")
+    return unsent.select("part_file", "row_index", "comment_id", F.lit("neutral").alias("sentiment_label"), F.lit(0.0).alias("sentiment_score"))
+
+
 CASCADE_BATCH_SIZE = 5
 PROMPT_HEADER = (
     "Label the sentiment of each YouTube comment below as positive, neutral or negative, "

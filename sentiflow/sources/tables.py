@@ -23,6 +23,8 @@ TABLES = (
     "feature_rows",
     "model_replies",
     "label_parts",
+    "social_label_parts",
+    "video_search_pages",
 )
 
 

@@ -15,6 +15,7 @@ import pandas as pd
 TABLES = (
     "video_comments", "video_catalog", "video_targets", "search_terms", "comment_api_pages",
     "profile_snapshots", "tweet_payloads", "feature_rows", "model_replies", "label_parts",
+    "social_label_parts", "video_search_pages",
 )
 
 

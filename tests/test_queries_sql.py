@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from sentiflow.plans import comments, labeling, labels, threads, tweets, videos
+from sentiflow.plans import comments, labeling, labels, planning, threads, tweets, videos
 from tests.sqlcheck import compare
 
 CASES = {
@@ -67,6 +67,9 @@ CASES = {
     "monthly_sentiment_by_tag": (labels.monthly_sentiment_by_tag, labels.MONTHLY_SENTIMENT_BY_TAG_SQL),
     "row_range_select": (labeling.row_range_select, labeling.ROW_RANGE_SELECT_SQL),
     "label_part_split": (labeling.label_part_split, labeling.LABEL_PART_SPLIT_SQL),
+    "labeling_queue": (planning.labeling_queue, planning.LABELING_QUEUE_SQL),
+    "video_sentiment": (planning.video_sentiment, planning.VIDEO_SENTIMENT_SQL),
+    "video_list_from_search_pages": (planning.video_list_from_search_pages, planning.VIDEO_LIST_FROM_SEARCH_PAGES_SQL),
 }
 
 
