@@ -1,5 +1,5 @@
-"""What to crawl and label next, and how sentiment spreads over videos and
-platforms.
+"""What to crawl and label next, how sentiment spreads over videos and
+platforms, and the labeled dataset that is released.
 
 All jobs start from one current row per comment (its latest crawl), so a
 comment that was delivered again never counts twice."""
@@ -14,9 +14,10 @@ from sentiflow.operators.dedupe import keep_extreme
 from sentiflow.operators.indexing import with_global_index
 from sentiflow.operators.joins import lookup_join
 from sentiflow.operators.topk import top_k_per_group
-from sentiflow.plans.comments import filter_word_count
+from sentiflow.plans.comments import clean_comments, filter_word_count
 from sentiflow.plans.labeling import VALID_LABELS
 from sentiflow.plans.labels import _MERGED_SQL, LABEL_RUN, is_sentinel, merge_first_labels
+from sentiflow.plans.sampling import with_split
 from sentiflow.plans.threads import flat_comments, post_fields
 from sentiflow.plans.videos import SEARCH_VIDEO_ID, WATCH_URL_PREFIX, clean_targets, comments_from_pages, write_video_list
 from sentiflow.sources.files import write_csv
@@ -142,6 +143,41 @@ def platform_sentiment_by_month(spark: SparkSession, base_dir: str) -> DataFrame
     return groups.select("platform", "month", "sentiment_label", "items", (F.col("items") / whole).alias("share"), "mean_score")
 
 
+# ---------------------------------------------------------------- release
+
+#: Emoji and other pictographs.
+EMOJI = r"[\x{1F1E6}-\x{1FAFF}\x{2600}-\x{27BF}]"
+RELEASE_COLUMNS = (
+    "comment_id", "video_id", "video_title", "video_category", "comment_text", "language", "text_length", "has_emoji",
+    "like_count", "reply_count", "sentiment_label", "crawled_at", "split",
+)
+
+
+def sentiment_dataset_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned comments of 10 to 1000 characters with a sentiment label, their
+    video's title and category, and a train / test split per label.  It has no
+    column that names an author."""
+    columns = ("post_id", "comment_text", "reply_count", "published_at", "source_tag", "sentiment_label", "sentiment_score")
+    latest = current_comments(read_table(spark, base_dir, "video_comments"), *columns)
+    merged = merge_first_labels(latest, read_table(spark, base_dir, "label_parts")).withColumn("sentiment_label", F.lower("sentiment_label"))
+    clean = clean_comments(merged.where(F.col("sentiment_label").isin(*VALID_LABELS))).where(F.col("is_valid") & F.col("text_length").between(10, 1000))
+    titles = read_table(spark, base_dir, "video_catalog").select(F.col("video_id").alias("post_id"), F.col("title").alias("video_title"))
+    film = F.col("source_tag").startswith("film") | F.col("source_tag").startswith("movie")
+    rows = lookup_join(clean, titles, "post_id").select(
+        F.col("comment_id").alias("row_id"), F.col("post_id").alias("video_id"), "video_title", F.when(film, "Film").otherwise("Music").alias("video_category"),
+        "comment_text", "language", "text_length", F.col("comment_text").rlike(EMOJI).alias("has_emoji"), "like_count", "reply_count", "sentiment_label",
+        F.col("crawled_at").cast("timestamp").alias("crawled_at"),
+    )
+    return with_split(rows, "sentiment_label").withColumnRenamed("row_id", "comment_id").select(*RELEASE_COLUMNS)
+
+
+def write_release(release: DataFrame, out_dir: str) -> DataFrame:
+    """Write the train and the test table; returns the rows per label, category
+    and language."""
+    release.write.partitionBy("split").parquet(out_dir)
+    return release.sparkSession.read.parquet(out_dir).groupBy("sentiment_label", "video_category", "language").count()
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 # Used by the test-suite to check the jobs above over the stored tables.
 

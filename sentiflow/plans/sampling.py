@@ -46,12 +46,17 @@ def labeled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return cascade_output(spark, base_dir).where(F.col("final_label").isNotNull())
 
 
-def stratified_split(df: DataFrame, test_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
-    """'test' for the round(test_fraction * n) first rows of each label in
-    hash order, 'train' for the rest."""
-    ranked = rank_within(df, ["final_label"], seed)
+def with_split(df: DataFrame, label: str, test_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
+    """`df` with `split`: 'test' for the round(test_fraction * n) first rows of
+    each label in hash order, 'train' for the rest."""
+    ranked = rank_within(df, [label], seed)
     test = F.col("_rank") <= F.round(F.col("_group_rows") * test_fraction)
-    return ranked.select("row_id", "final_label", F.when(test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    return ranked.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("_rank", "_group_rows")
+
+
+def stratified_split(df: DataFrame, test_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
+    """The split of each labeled row."""
+    return with_split(df, "final_label", test_fraction, seed).select("row_id", "final_label", "split")
 
 
 def stratified_train_test_split(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.functions import parse, text
+from sentiflow.operators.dedupe import keep_extreme
 from sentiflow.operators.joins import lookup_join
 from sentiflow.operators.materialize import checkpointed
 from sentiflow.operators.topk import top_k
@@ -607,7 +608,7 @@ FROM (
 
 # ---------------------------------------------------------------- stored pages of the thread site
 
-_SCRIPT = r'(?s)<script type="application/json" data-sjs>(.*?)</script>'
+_SCRIPT = r'(?s)<script(?=[^>]*\sdata-sjs)[^>]*>(.*?)</script>'
 _URL_TEMPLATE = "https://www.threadsite.example/@{username}/post/{code}"
 
 _RAW_USER = T.StructType([T.StructField(n, t) for n, t in (
@@ -708,6 +709,15 @@ def page_datasets(pages: DataFrame, url_template: str = _URL_TEMPLATE) -> DataFr
         url.alias("url"),
     )
 
+
+def thread_page_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post of the stored pages once, as its latest fetched page shows it."""
+    pages = read_table(spark, base_dir, "thread_site_pages")
+    found = page_datasets(pages).where(F.col("id").isNotNull()).join(pages.select("page_id", "fetched_at"), "page_id")
+    order = [F.col("fetched_at"), F.col("page_id"), -F.col("thread_index"), -F.col("item_index")]
+    return keep_extreme(found, ["id"], order, tiebreak=[])
+
+
 THREAD_POSTS_FLAT_SQL = f"""
 WITH {_NEWEST_SQL}
 SELECT username, CAST(post_index AS INTEGER) AS post_index, p.post.id AS post_id, coalesce(p.post.text, '') AS text,

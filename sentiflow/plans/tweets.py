@@ -305,6 +305,19 @@ def _button_count(testids, texts, words) -> "F.Column":
     return F.when(F.size(hits) > 0, F.coalesce(F.when(number != "", number.cast("bigint")), F.lit(0).cast("bigint"))).otherwise(F.lit(0).cast("bigint"))
 
 
+def _block(html, opening: str) -> "F.Column":
+    """What stands between the first <div> that matches `opening` and its own
+    </div>, blocks within it included; '' without such a <div>."""
+    rest = F.try_element_at(F.split(html, opening, 2), F.lit(2))
+    start = F.struct(F.lit(1).alias("depth"), F.lit("").alias("text"))
+
+    def add(done, piece):
+        depth = done["depth"] + F.size(F.split(piece, r"<div\b")) - 2
+        return F.when(done["depth"] == 0, done).otherwise(F.struct(depth.alias("depth"), F.concat(done["text"], piece).alias("text")))
+
+    return F.coalesce(F.aggregate(F.split(rest, "</div>"), start, add, lambda done: done["text"]), F.lit(""))
+
+
 def parse_tweet_markup(markup: DataFrame) -> DataFrame:
     """Fields of stored tweet markup (one `html` article per row).
 
@@ -318,7 +331,7 @@ def parse_tweet_markup(markup: DataFrame) -> DataFrame:
     inside it as parent; verified when the verified-account badge is shown.
     Rows without text are dropped."""
     h = F.col("html")
-    raw_text = F.regexp_extract(h, r'(?s)<div[^>]*data-testid="tweetText"[^>]*>(.*?)</div>', 1)
+    raw_text = _block(h, r'<div[^>]*data-testid="tweetText"[^>]*>')
     text_col = text.strip_ws(_unescape(F.regexp_replace(raw_text, r"<[^>]+>", "")))
     status = F.regexp_extract(h, r'<a[^>]*href="[^"]*/status/([0-9]+)', 1)
     data_id = F.regexp_extract(h, r'data-tweet-id="([^"]+)"', 1)
@@ -349,6 +362,11 @@ def parse_tweet_markup(markup: DataFrame) -> DataFrame:
     return out.where(F.col("text") != "")
 
 
+def tweet_html_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fields of every stored tweet article that has text."""
+    return parse_tweet_markup(read_table(spark, base_dir, "tweet_markup"))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 # Used by the test-suite to check the jobs above over the stored tables.
 

@@ -25,6 +25,8 @@ TABLES = (
     "label_parts",
     "social_label_parts",
     "video_search_pages",
+    "thread_site_pages",
+    "tweet_markup",
 )
 
 

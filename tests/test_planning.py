@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pyarrow.parquet as pq
 
-from sentiflow.plans import labeling, planning
+from sentiflow.plans import labeling, planning, threads, tweets
+from sentiflow.streaming import jobs
 
 
 def stored(folder, name):
@@ -79,3 +81,44 @@ def test_searches_without_videos(spark):
         "page_id long, tag string, artist string, query string, html string",
     )
     assert [tuple(r) for r in planning.searches_without_videos(pages).collect()] == [("t", "b", "r")]
+
+
+def test_release_is_split_per_label_and_names_no_author(spark, sf_small):
+    release = planning.sentiment_dataset_release(spark, sf_small)
+    assert not {"author_name", "author_id"} & set(release.columns)
+    rows = release.collect()
+    assert len({r.comment_id for r in rows}) == len(rows) > 0
+    for label in ("positive", "neutral", "negative"):
+        splits = [r.split for r in rows if r.sentiment_label == label]
+        assert abs(splits.count("test") - 0.2 * len(splits)) <= 1
+    assert {(r.comment_id, r.split) for r in rows} == {(r.comment_id, r.split) for r in planning.sentiment_dataset_release(spark, sf_small).collect()}
+    assert all(10 <= r.text_length == len(r.comment_text) <= 1000 for r in rows)
+
+
+def test_stored_pages_give_each_post_once(spark, sf_small):
+    posts = threads.thread_page_datasets(spark, sf_small).collect()
+    shown = set()
+    for page in stored(sf_small, "thread_site_pages"):
+        shown |= set(re.findall(r'"post":\{"pk":"[0-9]+","id":"([^"]+)"', page["html"]))
+    assert len(posts) == len({p.id for p in posts}) > 0
+    assert {p.id for p in posts} <= shown
+
+
+def test_tweet_text_may_hold_blocks(spark):
+    # Markup made up for this test.
+    html = '<article><div data-testid="tweetText" lang="en"><span>one </span><div><div>two</div></div> three</div><div>not this</div></article>'
+    rows = tweets.parse_tweet_markup(spark.createDataFrame([(1, html), (2, "<article><div>none</div></article>")], "markup_id long, html string")).collect()
+    assert [(r.markup_id, r.text) for r in rows] == [(1, "one two three")]
+
+
+def test_archive_keeps_each_snapshot_once(spark, sf_small, tmp_path):
+    source = os.path.join(sf_small, "profile_snapshots.parquet")
+    inbox = tmp_path / "in"
+    spark.read.parquet(source).write.parquet(str(inbox))
+    archive = jobs.archive_snapshots(spark, str(inbox), str(tmp_path / "out"))
+    spark.read.parquet(source).write.mode("append").parquet(str(inbox))
+    jobs.archive_snapshots(spark, str(inbox), str(tmp_path / "out"))
+    files = [r.source_file for r in spark.read.parquet(archive).select("source_file").collect()]
+    assert sorted(files) == sorted({r["source_file"] for r in stored(sf_small, "profile_snapshots")})
+    lines = jobs.profile_snapshot_archive(spark, sf_small).collect()
+    assert len(lines) == len(files) and all(r.comments >= 0 for r in lines)
