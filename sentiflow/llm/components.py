@@ -1,6 +1,7 @@
 """Groups of linked rows, entirely as joins and aggregates.
 
-`connected_components` alternates two steps until the links no longer change.  The large-star step
+`connected_components` alternates two steps until every node has one link, to
+a node that itself has none.  The large-star step
 points every neighbour greater than a node at the node's least neighbour;
 the small-star step does the same for its lesser neighbours and itself.
 Each step is a `min` per node (aggregated before the shuffle, so a node with
@@ -25,8 +26,11 @@ from pyspark.sql import functions as F
 from sentiflow.operators.materialize import checkpointed
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether the `links` from greater to lesser nodes form stars: every node
+    has at most one, and none leads to a node that has one."""
+    ends = links.select("u", F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(links.select(F.col("v").alias("u"), F.lit(0).alias("out"), F.lit(1).alias("into")))
+    return ends.groupBy("u").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out > 0 and out + into > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,18 +39,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct()
     links = checkpointed(links)
-    before = _fingerprint(links)
-    while before[0]:
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
         small = large.groupBy("u").agg(F.min("v").alias("m"))
         links = large.join(small, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("l"))
         links = checkpointed(links.select("l.u", "l.v").where("u <> v").distinct())
-        after = _fingerprint(links)
-        if after == before:
-            break
-        before = after
     roots = links.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
