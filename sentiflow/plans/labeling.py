@@ -259,11 +259,18 @@ def label_part_split(spark: SparkSession, base_dir: str, n: int = 5) -> DataFram
     return split_parts(read_table(spark, base_dir, "feature_rows"), n)
 
 
-def write_parts(spark: SparkSession, base_dir: str, out_dir: str, n: int = 5, first_n: int | None = None, clamp: bool = False) -> None:
-    """Write the feature rows with one output folder per part."""
+#: Rows that one task writes of a part.
+FILE_ROWS = 1_000_000
+
+
+def write_parts(spark: SparkSession, base_dir: str, out_dir: str, n: int = 5, first_n: int | None = None, clamp: bool = False, file_rows: int = FILE_ROWS) -> None:
+    """Write the feature rows with one output folder per part.  A part is
+    divided into runs of `file_rows` rows, so large parts are written by many
+    tasks."""
     features = read_table(spark, base_dir, "feature_rows")
     parts = split_parts(features, n, first_n, clamp).join(features, "row_id")
-    parts.repartition("part_no").write.mode("overwrite").partitionBy("part_no").parquet(out_dir)
+    run = F.floor((F.col("row_in_part") - 1) / file_rows)
+    parts.repartition("part_no", run).write.mode("overwrite").partitionBy("part_no").parquet(out_dir)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

@@ -7,8 +7,9 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from sentiflow.plans import threads
+from sentiflow.plans import labeling, threads
 
 
 def test_profile_summary_csv_round_trip(spark, sf_small, tmp_path):
@@ -105,3 +106,19 @@ def test_post_fields_equal_exploded_posts(spark, data_root, folder):
         "username", "followers", F.col("post.id").alias("post_id"), F.col("post.like_count").alias("likes"), "comment_count"
     )
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_parts_hold_all_rows_and_are_written_by_several_tasks(spark, sf_small, tmp_path):
+    out = str(tmp_path / "parts")
+    # Small runs would share a task otherwise.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        labeling.write_parts(spark, sf_small, out, n=2, file_rows=50)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = spark.read.parquet(out)
+    want = {(r["row_id"], r["part_no"], r["row_in_part"]) for r in labeling.label_part_split(spark, sf_small, 2).collect()}
+    got = written.select("row_id", "part_no", "row_in_part").collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    files = written.select("part_no", F.col("_metadata.file_path").alias("file")).distinct().groupBy("part_no").count().collect()
+    assert len(files) == 2 and all(r["count"] > 1 for r in files)
