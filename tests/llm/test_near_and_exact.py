@@ -134,6 +134,21 @@ def test_repeated_lines_go_but_the_first(spark):
     got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert got[1]["lines_removed"] == 0 and got[3]["text"] is None and got[4]["text"] == "" and got[None]["text"] == line
     assert got[2]["text"] == "new words that stand in no other document\nshort line"
+    assert got[5]["text"] == "" and got[5]["lines_removed"] == 1
+
+
+def test_near_lines_are_found_at_any_length(spark):
+    draw, lines = random.Random(5), []
+    for i in range(600):
+        words = [f"{draw.choice('abcdefgh')}{draw.randrange(3000)}" for _ in range(draw.randint(5, 60))]
+        other = list(words)
+        for at in draw.sample(range(len(words)), draw.randint(1, max(1, len(words) // 4))):
+            other[at] = f"new{i}"
+        lines += [words, other]
+    near = {i for i in range(1, len(lines), 2) if line_dedup.similar(lines[i - 1], lines[i], line_dedup.MIN_SIMILARITY)}
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id int, text string")
+    gone = {r["doc_id"] for r in line_dedup.repeated_lines(table).collect()}
+    assert gone <= near and len(gone) >= 0.95 * len(near) and len(near) < 600
 
 
 def test_edit_similarity():
