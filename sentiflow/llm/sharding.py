@@ -5,7 +5,9 @@ text and cut only between hash slots: a slot is an atomic group.  The number
 of slots is fixed, so their sizes fit in the driver at any scale; there the
 smallest shard capacity that still needs no more than the wanted number of
 shards is found by binary search, checking each capacity greedily, and the
-slots are cut at that capacity.
+slots are cut at that capacity.  A slot above the mean shard size would let all
+other shards grow up to it; it gets a shard of its own, and the slots before and
+after it are cut in the same way into the shards that are left.
 
 Rows are then numbered within their shard without gathering a shard in one
 task: a slot is split into cells by a hash of the document id, as many as its
@@ -15,7 +17,7 @@ rows are ranked only within their cell.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -33,7 +35,8 @@ ROW_BYTES = 16
 
 def cuts(sizes: list[int], shards: int) -> list[int]:
     """First group of each shard but the first, for the smallest capacity at
-    which `shards` runs of consecutive groups hold all `sizes`."""
+    which `shards` runs of consecutive groups hold all `sizes`.  Beside a group
+    above the mean shard size, the other shards are filled evenly."""
     ends = [0, *accumulate(sizes)]
 
     def fill(capacity: int) -> list[int]:
@@ -46,7 +49,34 @@ def cuts(sizes: list[int], shards: int) -> list[int]:
     while low < high:
         middle = (low + high) // 2
         low, high = (low, middle) if len(fill(middle)) < shards else (middle + 1, high)
-    return fill(low)
+    def widest(starts: list[int]) -> int:
+        return max((ends[b] - ends[a] for a, b in zip([0, *starts], [*starts, len(sizes)])), default=0)
+
+    # Cuts at equal shares leave no smaller last shard, where they fit.
+    equal = [bisect_left(ends, ends[-1] * i / shards) for i in range(1, shards)]
+    if all(a < b for a, b in zip([0, *equal], [*equal, len(sizes)])) and widest(equal) <= low:
+        return equal
+    plain = fill(low)
+    large = max(range(len(sizes)), key=sizes.__getitem__, default=0)
+    if shards < 2 or not sizes or sizes[large] * shards <= ends[-1]:
+        return plain
+
+    before, after = ends[large], ends[-1] - ends[large + 1]
+
+    def loads(left: int) -> tuple[float, float]:
+        """Largest shard, and largest but that of the large group, which also
+        takes a side without shards."""
+        right = shards - 1 - left
+        own = sizes[large] + (0 if left else before) + (0 if right else after)
+        others = max(before / left if left else 0, after / right if right else 0)
+        return max(own, others), others
+
+    left = min(range(shards if before else 1), key=loads)
+    right = shards - 1 - left
+    even = [*cuts(sizes[:large], left), large] if left else []
+    if right and after:
+        even += [large + 1, *(large + 1 + at for at in cuts(sizes[large + 1 :], right))]
+    return even if widest(even) <= low else plain
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:

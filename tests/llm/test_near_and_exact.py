@@ -125,6 +125,16 @@ def test_smallest_capacity():
     assert sharding.cuts([5, 5, 5, 5], 2) == [2]
     assert sharding.cuts([9, 1, 1, 1, 9], 3) == [1, 4]
     assert sharding.cuts([3], 4) == []
+    assert sharding.cuts([1, 50, 30, 30], 3) == [2, 3]
+
+
+@pytest.mark.parametrize("at", [0, 700, 2000])
+def test_a_large_group_leaves_the_other_shards_even(at):
+    sizes = [1] * 2000
+    sizes.insert(at, 1000)
+    starts = [0, *sharding.cuts(sizes, 40), len(sizes)]
+    shards = sorted(sum(sizes[a:b]) for a, b in zip(starts, starts[1:]))
+    assert len(shards) == 40 and shards[-1] == 1000 and shards[0] >= 25 and shards[-2] <= 55
 
 
 def test_repeated_lines_go_but_the_first(spark):
