@@ -8,11 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm import decontamination, language, line_dedup, packing, quality, sharding, simhash, toxicity, vector_search
+from sentiflow.llm import decontamination, language, line_dedup, packing, quality, sharding, simhash, substring_dedup, token_alignment, toxicity, vector_search
 from sentiflow.llm.learning import in_fold
 from sentiflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,3 +85,19 @@ def document_language(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     found = language.identify(docs, docs.where(~in_fold(4, 2)).select("doc_id", "text", "lang"))
     return found.select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE), "rb") as file:
+        pieces = file.read()
+    linked = token_alignment.link_tokens(read_table(spark, base_dir, "documents"), read_vocabulary(), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = token_alignment.count_links(linked.withColumn("groups_sha256", digest))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text of the corpus."""
+    found = substring_dedup.drop_repeated_passages(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
