@@ -27,6 +27,7 @@ from sentiflow.operators.indexing import with_global_index
 from sentiflow.operators.quantiles import exact_median, exact_quantiles, with_one_row
 from sentiflow.operators.topk import top_k
 from sentiflow.plans.videos import _ISO_SQL, _WS
+from sentiflow.sources.files import read_comment_csv
 from sentiflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -115,6 +116,19 @@ def recheck_label_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged.select("comment_id", "post_id", "sentiment_label", "sentiment_score")
 
 
+# ---------------------------------------------------------------- import
+
+LABEL_FILE_COLUMNS = ("comment_id", "like_count", "comment_text", "sentiment_label", "sentiment_score")
+
+
+def import_label_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of labeled CSV part files with their file and position, as the
+    label merges expect them.  A file that lacks a column raises; files without
+    rows are logged."""
+    rows = read_comment_csv(spark, path, LABEL_FILE_COLUMNS)
+    return rows.select(F.col("source_file").alias("part_file"), F.col("file_row").alias("row_index"), *LABEL_FILE_COLUMNS)
+
+
 # ---------------------------------------------------------------- part bookkeeping
 
 PART_NAME = r"_(labeled|recheck)_part_([0-9]+)\.csv$"

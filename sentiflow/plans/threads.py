@@ -658,19 +658,35 @@ def _thread_items_fn():
 
         for pdf in batches:
             out = []
-            for page_id, script in zip(pdf["page_id"], pdf["script"]):
+            for page_id, dataset, script in zip(pdf["page_id"], pdf["dataset"], pdf["script"]):
                 try:
                     doc = json.loads(script)
                 except ValueError:
                     continue
                 for t_idx, items in enumerate(find_key(doc, "thread_items")):
-                    for i_idx, item in enumerate(items if isinstance(items, list) else [items]):
-                        out.append((page_id, t_idx, i_idx, json.dumps(item)))
-            yield pd.DataFrame(out, columns=["page_id", "thread_index", "item_index", "item"])
+                    items = items if isinstance(items, list) else [items]
+                    for i_idx, item in enumerate(items):
+                        out.append((page_id, dataset, t_idx, i_idx, i_idx == len(items) - 1, json.dumps(item)))
+            yield pd.DataFrame(out, columns=["page_id", "dataset", "thread_index", "item_index", "last_item", "item"])
 
     return thread_items
 
 
+def page_scripts(pages: DataFrame) -> DataFrame:
+    """(page_id, dataset, script) of the scheduled datasets of stored pages."""
+    scripts = pages.select("page_id", F.posexplode(F.regexp_extract_all("html", F.lit(_SCRIPT), 1)).alias("dataset", "script"))
+    return scripts.where(F.col("script").contains('"ScheduledServerJS"'))
+
+
+def page_items(pages: DataFrame) -> DataFrame:
+    """Every thread item of stored pages as `t`, with its dataset's number in
+    the page, its list's number in the dataset, its own number in the list and
+    whether it is the last there."""
+    scripts = page_scripts(pages).where(F.col("script").contains("thread_items"))
+    items = scripts.mapInPandas(_thread_items_fn(), "page_id bigint, dataset int, thread_index int, item_index int, last_item boolean, item string")
+    return items.withColumn("t", F.from_json("item", THREAD_ITEM_SCHEMA)).drop("item")
+
+
 def page_datasets(pages: DataFrame, url_template: str = _URL_TEMPLATE) -> DataFrame:
     """Posts embedded in stored thread-site pages.
 
@@ -681,10 +697,7 @@ def page_datasets(pages: DataFrame, url_template: str = _URL_TEMPLATE) -> DataFr
     0 when absent or unparsable), likes (0 when absent), image urls (second
     candidate of each carousel entry), distinct video urls, parent post id
     and the post url."""
-    scripts = pages.select("page_id", F.explode(F.regexp_extract_all("html", F.lit(_SCRIPT), 1)).alias("script"))
-    scripts = scripts.where(F.col("script").contains('"ScheduledServerJS"') & F.col("script").contains("thread_items"))
-    items = scripts.mapInPandas(_thread_items_fn(), "page_id bigint, thread_index int, item_index int, item string")
-    parsed = items.select("page_id", "thread_index", "item_index", F.from_json("item", THREAD_ITEM_SCHEMA).alias("t"))
+    parsed = page_items(pages)
     p = F.col("t.post")
     cta = F.col("t.view_replies_cta_string")
     strip_cta = F.trim(cta)
