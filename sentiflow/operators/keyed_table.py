@@ -73,12 +73,17 @@ class KeyedTable:
             raise ValueError(f"no rows were merged into {self.path} yet")
         return self._read(sorted(folders.values()))
 
-    def merge(self, rows: DataFrame, number: int, order: Column | None = None) -> list[int]:
+    def number(self) -> int:
+        """Number of the last merge; -1 before the first."""
+        return self._state()["number"]
+
+    def merge(self, rows: DataFrame, number: int, order: Column | None = None, keep: Column | None = None) -> list[int]:
         """Merge `rows` and return the buckets that were written.
 
         With `order`, the greatest value of a key wins, stored rows included;
         it must tell all different rows of a key apart.  Without it, `rows` has
-        one row per key and replaces the stored ones."""
+        one row per key and replaces the stored ones.  Stored rows that do not
+        fulfil `keep` leave the table when their bucket is written."""
         state = self._state()
         if number <= state["number"]:
             return []
@@ -105,7 +110,7 @@ class KeyedTable:
                 merged, stored = changed, [folders[str(b)] for b in buckets if str(b) in folders]
                 if stored:
                     gone = changed.select(*(F.col(k).alias(f"_{k}") for k in self.keys))
-                    kept = self._read(stored).join(gone, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys], "left_anti")
+                    kept = self._read(stored).where(F.lit(True) if keep is None else keep).join(gone, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys], "left_anti")
                     merged = changed.unionByName(kept.withColumn("_bucket", bucket))
                 merged.repartition("_bucket").write.partitionBy("_bucket").parquet(f"{self.path}/{folder}")
             if known:

@@ -23,6 +23,7 @@ from sentiflow.operators.dedupe import keep_extreme
 from sentiflow.operators.materialize import checkpointed
 from sentiflow.operators.quantiles import exact_median, with_one_row
 from sentiflow.plans.labeling import latest_replies
+from sentiflow.sources.files import write_csv
 from sentiflow.sources.tables import append_new_rows, read_table
 
 LABELS = ("positive", "neutral", "negative")
@@ -215,6 +216,26 @@ def write_cascade_output(spark: SparkSession, base_dir: str, out_dir: str) -> in
     return append_new_rows(read_table(spark, base_dir, "feature_rows").join(finished, "row_id"), out_dir, "row_id")
 
 
+def review_rows(features: DataFrame, replies: DataFrame) -> DataFrame:
+    """The rows that the two models couldn't settle, with the text and context a
+    person needs and each model's label ('error' where it gave none)."""
+    fast, second = checkpointed(model_results(replies, "fast")), checkpointed(model_results(replies, "second"))
+    rows = decide(fast, second).where("strategy = 'human_review'").select("row_id", "margin")
+    for name, found in (("fast_label", fast), ("second_label", second)):
+        rows = rows.join(found.select("row_id", F.col("label").alias(name)), "row_id", "left").fillna("error", name)
+    texts = features.select("row_id", "comment_text", "title_youtube", "source_query")
+    return rows.join(texts, "row_id", "left").select("row_id", "comment_text", "title_youtube", "source_query", "margin", "fast_label", "second_label")
+
+
+def human_review_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_rows(read_table(spark, base_dir, "feature_rows"), read_table(spark, base_dir, "model_replies"))
+
+
+def write_review_list(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """The review list as CSV for spreadsheets, the closest votes first."""
+    write_csv(human_review_list(spark, base_dir).orderBy("margin", "row_id"), out_dir, bom=True)
+
+
 # ---------------------------------------------------------------- reports over the cascade output
 
 def _cascade(spark, base_dir):

@@ -416,6 +416,27 @@ def write_bulk_report(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     bulk_overall_totals(spark, base_dir, newest).write.mode("overwrite").json(f"{out_dir}/totals")
 
 
+def crawl_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row on the whole crawl: profiles, posts and comments collected, first
+    and last save, and the profiles whose newest snapshot is incomplete, with
+    the post at which they stopped."""
+    newest = _newest(spark, base_dir).select("username", "stats", snapshot_time().alias("saved"), F.coalesce("stats.is_complete", F.lit(False)).alias("done"))
+    error = F.struct("username", F.col("stats.interrupted_at").alias("post_index"), F.col("saved").alias("stopped_at"))
+    found = newest.agg(
+        F.count_if("done").alias("profiles_scraped"),
+        *[F.coalesce(F.sum(f"stats.{c}"), F.lit(0)).cast("bigint").alias(c) for c in ("total_posts", "total_comments")],
+        F.array_sort(F.collect_list(F.when(~F.col("done"), error))).alias("errors"),
+    )
+    times = read_table(spark, base_dir, "profile_snapshots").agg(F.min(snapshot_time()).alias("start_time"), F.max(snapshot_time()).alias("completed_at"))
+    seconds = (F.unix_micros("completed_at") - F.unix_micros("start_time")) / 1e6
+    # Both sides are one row.
+    return found.crossJoin(times).select("profiles_scraped", "total_posts", "total_comments", "start_time", "completed_at", seconds.alias("duration_seconds"), "errors")
+
+
+def write_run_report(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    crawl_run_report(spark, base_dir).write.mode("overwrite").json(out_dir)
+
+
 # ---------------------------------------------------------------- posts and comments across profiles
 
 def _posts_flat(spark, base_dir, newest: DataFrame | None = None, with_index: bool = False) -> DataFrame:
