@@ -9,8 +9,6 @@ nearly all of the sample was is marked as rejected.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,7 +23,6 @@ CENTROIDS, STEPS = 3, 10
 REJECTED_SHARE = 0.002
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: Everything but letters reads as a space.
 _TABLE = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint32)
 
@@ -112,7 +109,7 @@ def identify(docs: DataFrame, known: DataFrame) -> DataFrame:
         for batch in (part for whole in batches for part in slices(whole, limit=1 << 20)):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             names, scores = shared.value(trigrams(texts))
-            lettered = np.array([bool(_LETTER.search(t)) for t in texts])
+            lettered = np.array([any(map(str.isalpha, t)) for t in texts])
             scores = np.where(lettered, scores, 0.0)
             names = [n if known_ else UNKNOWN for n, known_ in zip(names, lettered)]
             rejected = (scores < shared.value.least) | np.array([n == UNKNOWN for n in names])

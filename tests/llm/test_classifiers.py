@@ -32,3 +32,10 @@ def test_odd_texts_and_labels(spark):
     rows = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, docs).collect()}
     assert rows[1] == rows[2] == rows[3] == "und" and rows[4] == "en"
     assert {r["lang_pred"] for r in language.identify(docs, docs.limit(0)).collect()} == {"und"}
+
+
+def test_texts_without_letters_have_no_language(spark):
+    known = spark.createDataFrame([(i, "the house and the garden", "en") for i in range(20)], "doc_id int, text string, lang string")
+    docs = spark.createDataFrame([(1, "½ ² 42"), (2, None), (3, ""), (4, "12 a"), (5, "½é")], "doc_id int, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, known).collect()}
+    assert found == {1: "und", 2: "und", 3: "und", 4: "en", 5: "en"}
