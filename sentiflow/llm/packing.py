@@ -26,8 +26,6 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 #: Pre-tokens of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a task remembers; it starts afresh beyond them.
-REMEMBERED = 200_000
 
 PIECES = T.StructType([
     T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType()),
@@ -35,31 +33,9 @@ PIECES = T.StructType([
 ])
 
 
-class Encoder(dict):
-    """Text to token ids, packed as little-endian unsigned 32-bit integers.
-
-    Text between single spaces always starts a pre-token of its own, so each
-    such word is encoded once and remembered.  A text with other white space
-    next to a space is encoded whole."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def pack(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = packed = self.pack(" " + word)
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if any(not w or w[0].isspace() for w in words):
-            return self.pack(text)
-        return self.pack(first) + b"".join(map(self.__getitem__, words))
+def encoding(ranks: dict[bytes, int], special: dict[str, int] | None = None) -> tiktoken.Encoding:
+    """Tokenizer of a vocabulary and its `special` tokens."""
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special or {})
 
 
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
@@ -73,26 +49,25 @@ def piece_lengths(tokens: int, sequence: int = SEQUENCE_TOKENS) -> list[int]:
     return [sequence] * (tokens // sequence) + [1 << i for i in reversed(range(rest.bit_length())) if rest >> i & 1]
 
 
-def pack(docs: DataFrame, ranks: dict[bytes, int], sequence: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
+def pack(docs: DataFrame, ranks: dict[bytes, int], special: dict[str, int] | None = None, sequence: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
     """Training sequences of `docs` (doc_id, text), one row each: doc_id,
     start (the document's tokens before it), length, ids (token ids, packed as
     little-endian unsigned 32-bit integers), doc_tokens (with the end token),
     sequence_id and offset (always 0: a sequence holds one piece).
 
     `sequence` is a power of two.  Each document ends with `end_token`; a null
-    or empty text is that token alone.  Strings that name special tokens are
-    ordinary text.  Other columns are left out."""
+    or empty text is that token alone.  Where a text has the string of a
+    `special` token, that token is used.  Other columns are left out."""
     if sequence & (sequence - 1):
         raise ValueError("the sequence length must be a power of two")
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    end = np.array([end_token], "<u4").tobytes()
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, special))
 
     def work(batches):
-        encoder, made = Encoder(shared.value), TaskContext.get().partitionId() << 33
+        encoder, made = encoding(*shared.value), TaskContext.get().partitionId() << 33
         for batch in (part for whole in batches for part in slices(whole)):
             source, rows = [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = encoder.encode(text or "") + end
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_token], "<u4").tobytes()
                 at, tokens = 0, len(ids) // 4
                 for length in piece_lengths(tokens, sequence):
                     source.append(i)

@@ -3,6 +3,7 @@ production settings.  Each function takes (spark, folder of the tables)."""
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from sentiflow.llm.learning import in_fold
 from sentiflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+ADDED_TOKENS_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 
 
@@ -40,9 +42,15 @@ def read_vocabulary(folder: str | None = None) -> dict[bytes, int]:
         return packing.read_ranks(list(lines))
 
 
+def read_special_tokens(folder: str | None = None) -> dict[str, int]:
+    """Special tokens of the same vocabulary, by their strings."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], ADDED_TOKENS_FILE), encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every piece of the packed training sequences, with a checksum of its ids."""
-    pieces = packing.pack(read_table(spark, base_dir, "documents"), read_vocabulary())
+    pieces = packing.pack(read_table(spark, base_dir, "documents"), read_vocabulary(), read_special_tokens())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.llm.batches import broadcast_if_small, map_batches, slices
-from sentiflow.llm.packing import Encoder
+from sentiflow.llm.packing import encoding
 from sentiflow.operators.materialize import checkpointed
 
 #: Aligned words that a task remembers; it starts afresh beyond them.
@@ -54,7 +54,7 @@ class Aligner(dict):
 
     def __init__(self, ranks: dict[bytes, int], model: bytes):
         super().__init__()
-        self.first = Encoder(ranks).encoding
+        self.first = encoding(ranks)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.first_bytes = {i: token for token, i in ranks.items()}
         single = [self.second.is_byte(i) for i in range(self.second.get_piece_size())]

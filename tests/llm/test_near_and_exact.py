@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from sentiflow.llm import decontamination, line_dedup, packing, sharding, simhash, url_lists, vector_search
-from sentiflow.llm.queries import read_vocabulary
+from sentiflow.llm.queries import read_special_tokens, read_vocabulary
 
 WORDS = [f"w{i}" for i in range(60)]
 
@@ -81,7 +81,9 @@ def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = packing.pack(docs, read_vocabulary()).orderBy("doc_id", "start").collect()
+    named = [(60, "a <|endoftext|> b"), (61, "x<|endoftext|>y<|endoftext|>"), (62, "<|endoftext|"), (63, "two  spaces \n and\n lines ")]
+    docs = docs.select("doc_id", "text").unionByName(docs.sparkSession.createDataFrame(named, "doc_id bigint, text string"))
+    pieces = packing.pack(docs, read_vocabulary(), read_special_tokens()).orderBy("doc_id", "start").collect()
     for row in docs.collect():
         own = [p for p in pieces if p["doc_id"] == row["doc_id"]]
         ids = np.frombuffer(b"".join(p["ids"] for p in own), "<u4").tolist()
