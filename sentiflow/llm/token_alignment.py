@@ -8,15 +8,12 @@ for a token of the other.
 Most links join tokens of the same bytes.  The partner of such a token is known
 beforehand, so these are counted in a vector as long as the vocabulary; only the
 pairs of irregular groups are shuffled.
-
-Between single spaces both tokenizers start afresh, so each such word is aligned
-once and remembered.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,77 +26,76 @@ from sentiflow.llm.batches import broadcast_if_small, map_batches, slices
 from sentiflow.llm.packing import encoding
 from sentiflow.operators.materialize import checkpointed
 
-#: Aligned words that a task remembers; it starts afresh beyond them.
-REMEMBERED = 100_000
 #: What the second vocabulary writes for a space.
 SPACE = "▁"
 
 LINKED = "n_a bigint, n_b bigint, n_groups bigint, groups string, same array<int>, same_n array<int>, pairs array<bigint>, pairs_n array<int>"
 
 
-class Alignment(NamedTuple):
-    """One stretch of text: its tokens, its groups as text, and how often each
-    pair of ids (the first times 2^32 plus the second) is linked."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: tuple[tuple[int, int], ...]
-
-
-class Aligner(dict):
-    """Word to its `Alignment` with a space before it; None where the tokens do
-    not give back its bytes."""
+class Aligner:
+    """The two vocabularies as arrays by id: lengths in bytes, the `partner` of
+    equal bytes of each first id (-1: none), and ids as text."""
 
     def __init__(self, ranks: dict[bytes, int], model: bytes):
-        super().__init__()
         self.first = encoding(ranks)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.first_bytes = {i: token for token, i in ranks.items()}
         single = [self.second.is_byte(i) for i in range(self.second.get_piece_size())]
         pieces = map(self.second.id_to_piece, range(len(single)))
-        self.second_bytes = [bytes([int(p[3:5], 16)]) if byte else p.replace(SPACE, " ").encode() for p, byte in zip(pieces, single)]
+        self.pieces = [bytes([int(p[3:5], 16)]) if byte else p.replace(SPACE, " ").encode() for p, byte in zip(pieces, single)]
         # Where a single byte is also an ordinary piece, that one is used.
-        ids = {self.second_bytes[i]: i for i in sorted(range(len(single)), key=lambda i: not single[i]) if not self.second.is_control(i)}
-        self.partner = np.full(max(ranks.values()) + 1, -1, np.int64)
+        ids = {self.pieces[i]: i for i in sorted(range(len(single)), key=lambda i: not single[i]) if not self.second.is_control(i)}
+        self.first_lengths, self.partner = np.zeros(max(ranks.values()) + 1, np.int64), np.full(max(ranks.values()) + 1, -1)
         for token, i in ranks.items():
-            self.partner[i] = ids.get(token, -1)
-
-    def align(self, text: str) -> Alignment | None:
-        a, b, raw = self.first.encode_ordinary(" " + text), self.second.encode(text), (" " + text).encode("utf-8", "replace")
-        tokens = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if any(b"".join(t) != raw for t in tokens):
-            return None
-        ends = [np.cumsum([len(t) for t in own]).tolist() for own in tokens]
-        groups, links = [], Counter()
-        i = j = first_i = first_j = 0
-        while i < len(a):
-            links[(a[i] << 32) + b[j]] += 1
-            end_a, end_b = ends[0][i], ends[1][j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                first_i, first_j = i, j
-        return Alignment(len(a), len(b), len(groups), ";".join(groups), tuple(links.items()))
-
-    def __missing__(self, word: str) -> Alignment | None:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = self.align(word)
-        return found
-
-    def document(self, text: str) -> Alignment | None:
-        words = text.split(" ")
-        if any(not w or w[0].isspace() for w in words[1:]) or not words[0]:
-            return self.align(text) if text else None
-        parts, links = [self[w] for w in words], Counter()
-        if None in parts:
-            return None
-        for word, times in Counter(words).items():
-            for pair, n in self[word].links:
-                links[pair] += times * n
-        return Alignment(*(sum(p[i] for p in parts) for i in range(3)), ";".join(p.groups for p in parts), tuple(links.items()))
+            self.first_lengths[i], self.partner[i] = len(token), ids.get(token, -1)
+        self.second_lengths = np.array([len(p) for p in self.pieces])
+        self.names = np.array([f"{i}{end}".encode() for i in range(max(len(single), len(self.partner))) for end in ",|;"])
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids by both tokenizers; none where the second changes the bytes."""
+        first, second = [], self.second.encode(texts, num_threads=1)
+        for i, text in enumerate(texts):
+            if text and b"".join(map(self.pieces.__getitem__, second[i])) == (" " + text).encode("utf-8", "replace"):
+                first.append(self.first.encode_ordinary(" " + text))
+            else:
+                first.append([])
+                second[i] = []
+        return first, second
+
+    def align(self, texts: list[str]) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
+        """(columns n_a, n_b, n_groups and groups; and for each pair of ids in a
+        text: the text's number, the pair, how often it is linked).
+
+        All texts lie end to end, so byte offsets where tokens end are compared
+        at once."""
+        first, second = self.encode(texts)
+        counts = np.array([[len(ids) for ids in side] for side in (first, second)])
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (first, second))
+        end_a, end_b = np.cumsum(self.first_lengths[a]), np.cumsum(self.second_lengths[b])
+        is_a, is_b = np.zeros((2, int(end_a[-1]) + 1 if len(a) else 1), bool)
+        is_a[end_a], is_b[end_b] = True, True
+        until_a, until_b = np.cumsum(is_a), np.cumsum(is_b)
+        joint = np.flatnonzero(is_a & is_b)
+
+        # Between two ends of either kind lies one token of each side.
+        ends = np.flatnonzero(is_a | is_b)
+        left, right = a[until_a[ends] - is_a[ends]], b[until_b[ends] - is_b[ends]]
+        text_ends = np.concatenate([np.zeros(1, np.int64), end_a])[np.cumsum(counts[0])]
+        size = len(self.pieces)
+        key, times = np.unique((np.searchsorted(text_ends, ends) * len(self.partner) + left) * size + right, return_counts=True)
+        owner, pair = np.divmod(key, len(self.partner) * size)
+
+        # Each group's first ids stand before its second ids.
+        before = np.concatenate([np.zeros(1, np.int64), until_b[joint]])[np.searchsorted(joint, end_a)]
+        after = until_a[joint][np.searchsorted(joint, end_b)]
+        names = np.zeros(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + before] = 3 * a + is_b[end_a]
+        names[np.arange(len(b)) + after] = 3 * b + 2 * is_a[end_b]
+        written, at, groups = self.names[names], 0, []
+        for n in counts.sum(0).tolist():
+            groups.append(written[at : at + n].tobytes().replace(b"\0", b"")[:-1].decode())
+            at += n
+        n_groups = np.diff(np.searchsorted(joint, text_ends, "right"), prepend=0)
+        return [*counts, n_groups, groups], owner, (pair // size << 32) + pair % size, times
 
 
 def link_tokens(docs: DataFrame, ranks: dict[bytes, int], model: bytes) -> DataFrame:
@@ -114,19 +110,16 @@ def link_tokens(docs: DataFrame, ranks: dict[bytes, int], model: bytes) -> DataF
     whose tokens do not give back their bytes, have no tokens and no groups.
     Other columns are left out."""
     shared = docs.sparkSession.sparkContext.broadcast((ranks, model))
-    none = Alignment(0, 0, 0, "", ())
 
     def work(batches):
         aligner = Aligner(*shared.value)
         for batch in (part for whole in batches for part in slices(whole)):
-            found = [aligner.document(t or "") or none for t in batch.column("text").to_pylist()]
-            pairs = np.array([link for f in found for link in f.links], np.int64).reshape(-1, 2)
-            owner = np.repeat(np.arange(len(found)), [len(f.links) for f in found])
-            same = aligner.partner[pairs[:, 0] >> 32] == pairs[:, 0] & 0xFFFFFFFF
-            columns = [pa.array([f[i] for f in found]) for i in range(4)]
-            for chosen, ids in ((same, pairs[:, 0] >> 32), (~same, pairs[:, 0])):
-                ends = pa.array(np.searchsorted(owner[chosen], np.arange(len(found) + 1)).astype(np.int32))
-                columns += [pa.ListArray.from_arrays(ends, pa.array(c[chosen].astype(t))) for c, t in ((ids, np.int32 if chosen is same else np.int64), (pairs[:, 1], np.int32))]
+            columns, owner, pairs, times = aligner.align([t or "" for t in batch.column("text").to_pylist()])
+            ids, columns = pairs >> 32, [pa.array(c) for c in columns]
+            same = aligner.partner[ids] == pairs & 0xFFFFFFFF
+            for chosen, kept in ((same, ids.astype(np.int32)), (~same, pairs)):
+                ends = pa.array(np.searchsorted(owner[chosen], np.arange(batch.num_rows + 1)).astype(np.int32))
+                columns += [pa.ListArray.from_arrays(ends, pa.array(c[chosen])) for c in (kept, times.astype(np.int32))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *(f.split()[0] for f in LINKED.split(", "))])
 
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(LINKED).fields])
