@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm.batches import map_batches
 from sentiflow.llm.learning import bin_edges, gain, labelled_features, labelled_texts, prior, score_texts, sigmoid, to_bins
+from sentiflow.llm.simhash import drop_near_duplicates
 from sentiflow.operators.materialize import checkpointed
 
 TREES, DEPTH, RATE = 60, 3, 0.2
@@ -39,8 +40,6 @@ SECOND_PERSON = frozenset(b"you your yours yourself u ur du dich dir dein deine
 LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 #: Distance, in words, at which an insult counts as addressed to someone.
 NEAR = 5
-#: Learned word beginnings, at most.
-STEMS = 10_000
 
 _WORD = re.compile(rb"[a-z\x80-\xff]+")
 _MIXED = re.compile(rb"(?<![a-z0-9@$!*\x80-\xff])[a-z@$][a-z]*[0-9@$!*]+[a-z][a-z0-9@$!*]*|(?<![a-z\x80-\xff])(?:[a-z][.\-_]){3,}[a-z](?![a-z])")
@@ -59,9 +58,10 @@ def stems(words: list[bytes]) -> set[bytes]:
     return longer | {word[:4] for word in longer}
 
 
-def learn_stems(texts: DataFrame, most: int = STEMS) -> dict[bytes, float]:
+def learn_stems(texts: DataFrame) -> dict[bytes, float]:
     """Log odds ratio of each word beginning that is a sign of label 1 in
-    `texts` (label, text), the `most` telling ones at most."""
+    `texts` (label, text), a sample that fits the driver.  Of near copies, by
+    their whole texts, one counts."""
 
     def work(batches):
         seen: dict[bytes, list[int]] = {}
@@ -76,13 +76,13 @@ def learn_stems(texts: DataFrame, most: int = STEMS) -> dict[bytes, float]:
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), *(pa.array([n[i] for n in seen.values()], pa.int64()) for i in (0, 1))], ["stem", "clean", "toxic"])
 
     # Near copies of one document would lend all its words the weight of many.
-    several = texts.withColumn("head", F.substring("text", 1, 80)).dropDuplicates(["head"]).withColumn("tail", F.substring("text", -80, 80)).dropDuplicates(["tail"])
+    several = drop_near_duplicates(texts.withColumn("doc_id", F.xxhash64("text")).dropDuplicates(["doc_id"]))
     counts = map_batches(several.select("label", "text"), work, "stem binary, clean bigint, toxic bigint").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     counts = checkpointed(counts)
     clean, toxic = (counts.where(F.col("stem") == b"").select("clean", "toxic").first() or (0, 0))
     ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     telling = counts.where((F.col("toxic") >= 4) & (F.col("stem") != b"")).select("stem", ratio.alias("ratio")).where("ratio > 2")
-    return {bytes(r["stem"]): r["ratio"] for r in telling.orderBy(F.desc("ratio"), "stem").limit(most).collect()}
+    return {bytes(r["stem"]): r["ratio"] for r in telling.collect()}
 
 
 class Features:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import random
+
 from pyspark.sql import functions as F
 
 from sentiflow.llm import language, quality, queries, toxicity
@@ -39,3 +42,22 @@ def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([(1, "½ ² 42"), (2, None), (3, ""), (4, "12 a"), (5, "½é")], "doc_id int, text string")
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, known).collect()}
     assert found == {1: "und", 2: "und", 3: "und", 4: "en", 5: "en"}
+
+
+def test_toxic_documents_are_found(spark, data_root):
+    base = os.path.join(data_root, "sf0.1")
+    truth = read_table(spark, base, "labels").where("toxic is not null")
+    both = queries.document_toxicity(spark, base).where("held_out").join(truth, "doc_id")
+    hits, found, toxic = both.agg(F.count_if(F.expr("toxic = 1 and predicted = 1")), F.sum("predicted"), F.sum("toxic")).first()
+    assert hits / toxic >= 0.8 and hits / found >= 0.75
+
+
+def test_a_shared_banner_hides_no_text(spark):
+    # Made up for the test: every page has one banner and footer, the toxic ones an insult that no list has.
+    draw, banner = random.Random(6), "welcome to our site and please read the rules of the house first " * 2
+    texts = []
+    for i in range(60):
+        words = [f"{draw.choice('bcdfgh')}{draw.choice('aeiou')}{draw.randrange(999)}" for _ in range(80)]
+        texts.append((float(i % 3 == 0), f"{banner} {' '.join(words[:40])} {'zorgblat' if i % 3 == 0 else ''} {' '.join(words[40:])} {banner}"))
+    learned = toxicity.learn_stems(spark.createDataFrame(texts, "label double, text string"))
+    assert b"zorg" in learned and b"welc" not in learned
