@@ -37,7 +37,7 @@ VIETNAMESE_LETTERS = "àáạảãâầấậẩẫăằắặẳẵèéẹẻ
 
 # Common Vietnamese words; any of them occurring as a substring of the
 # lower-cased text marks it as Vietnamese (substring, not whole word: "cho"
-# inside "school" counts, as in the original detector).
+# inside "school" counts).
 VIETNAMESE_MARKER_WORDS = (
     "và", "của", "với", "từ", "trong", "trên", "dưới", "về", "cho", "để",
     "khi", "nếu", "nhưng", "hoặc", "là", "có", "được", "sẽ", "đã", "đang",
@@ -227,7 +227,7 @@ def ascii_letter_ratio(col) -> Column:
 
 
 def letter_run_ratio(col) -> Column:
-    """Variant that counts runs of ASCII letters (as the original microblog
+    """Variant that counts runs of ASCII letters (as the microblog
     filter's code does) instead of letters."""
     c = F.coalesce(_c(col), F.lit(""))
     non_ws = count_chars_not_in(c, PY_WHITESPACE)

@@ -54,7 +54,7 @@ def _is_object(v: Column) -> Column:
 
 
 def _rejects(item: Column) -> Column:
-    """True for an entry the original parser rejects as a whole: an object
+    """True for an entry that is rejected as a whole: an object
     whose label is not a string, or whose confidence is not an object or
     holds a value that is not a number."""
     label_v = F.try_variant_get(item, "$.label", "variant")

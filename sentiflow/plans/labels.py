@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions import parse
@@ -62,9 +62,11 @@ def last_recheck_labels(parts: DataFrame) -> DataFrame:
 def merge_first_labels(comments: DataFrame, parts: DataFrame, drop_sentinel: bool = True) -> DataFrame:
     """Comment rows (repeats kept) with first-run labels filled in; the
     failure sentinel (neutral with score 0) removed when `drop_sentinel`."""
-    labels = first_labels(parts).select(
-        "comment_id", F.col("sentiment_label").alias("_new_label"), parse.number_or_null("sentiment_score").alias("_new_score")
-    )
+    return _fill_labels(comments, first_labels(parts), drop_sentinel)
+
+
+def _fill_labels(comments: DataFrame, labels: DataFrame, drop_sentinel: bool) -> DataFrame:
+    labels = labels.select("comment_id", F.col("sentiment_label").alias("_new_label"), parse.number_or_null("sentiment_score").alias("_new_score"))
     merged = comments.join(labels, "comment_id", "left")
     merged = merged.withColumn("sentiment_label", F.when(_present("_new_label"), F.col("_new_label")).otherwise(F.col("sentiment_label")))
     merged = merged.withColumn("sentiment_score", F.coalesce(F.col("_new_score"), F.col("sentiment_score").cast("double")))
@@ -84,19 +86,21 @@ def label_merge_into_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged.select("comment_id", "post_id", "sentiment_label", "sentiment_score")
 
 
-def label_merge_report(spark: SparkSession, base_dir: str) -> dict:
-    """Rows before / after label dedupe, labeled rows and removed sentinel rows."""
-    parts = read_table(spark, base_dir, "label_parts")
-    comments = read_table(spark, base_dir, "video_comments")
-    before = parts.where(F.col("part_file").contains(LABEL_RUN)).count()
-    after = first_labels(parts).count()
-    merged = merge_first_labels(comments, parts, drop_sentinel=False)
-    counts = merged.agg(F.count_if("_labeled").alias("labeled"), F.count_if(is_sentinel()).alias("removed")).first()
-    return {"label_rows_before_dedupe": before, "label_rows_after_dedupe": after, "labeled_rows": counts["labeled"], "removed_sentinel_rows": counts["removed"]}
-
-
-def write_merged_comments(merged: DataFrame, out_dir: str) -> None:
-    merged.write.mode("overwrite").parquet(out_dir)
+def write_label_merge(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Write the comments with their first-run labels to `out_dir` and return
+    what the merge did: label rows before and after keeping one per comment,
+    labeled rows and removed sentinel rows.  All are counted while the table is
+    written, in one pass over comments and labels."""
+    before, after, rows = Observation("before"), Observation("after"), Observation("rows")
+    parts = read_table(spark, base_dir, "label_parts").where(F.col("part_file").contains(LABEL_RUN))
+    labels = first_labels(parts.observe(before, F.count(F.lit(1)).alias("n"))).observe(after, F.count(F.lit(1)).alias("n"))
+    merged = _fill_labels(read_table(spark, base_dir, "video_comments"), labels, drop_sentinel=False)
+    merged = merged.observe(rows, F.count_if("_labeled").alias("labeled"), F.count_if(is_sentinel()).alias("removed"))
+    merged.where(~is_sentinel()).drop("_labeled").write.mode("overwrite").parquet(out_dir)
+    return {
+        "label_rows_before_dedupe": before.get["n"], "label_rows_after_dedupe": after.get["n"],
+        "labeled_rows": rows.get["labeled"], "removed_sentinel_rows": rows.get["removed"],
+    }
 
 
 def merge_recheck_labels(comments: DataFrame, parts: DataFrame) -> DataFrame:

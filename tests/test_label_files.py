@@ -6,8 +6,10 @@ import csv
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentiflow.plans import labels
+from sentiflow.sources.tables import read_table
 
 COLUMNS = labels.LABEL_FILE_COLUMNS
 TEXTS = ["plain", "two\nlines", "carriage\r\nreturn", "lone\rreturn", 'say "hi", \\ "', "\\", "\\n", "a\\\"b", "  outer\t ", "007", "", None, ",", '"', " x ", "é\n\n\nü"]
@@ -49,3 +51,14 @@ def test_a_missing_column_fails(spark, tmp_path):
 def test_only_empty_files(spark, tmp_path):
     _write(tmp_path / "a.csv", COLUMNS, [])
     assert labels.import_label_files(spark, str(tmp_path)).count() == 0
+
+
+def test_the_merge_is_counted_while_it_is_written(spark, sf_small, tmp_path):
+    report = labels.write_label_merge(spark, sf_small, str(tmp_path / "merged"))
+    parts = read_table(spark, sf_small, "label_parts").where(F.col("part_file").contains(labels.LABEL_RUN))
+    merged = labels.merge_first_labels(read_table(spark, sf_small, "video_comments"), parts, drop_sentinel=False)
+    assert report == {
+        "label_rows_before_dedupe": parts.count(), "label_rows_after_dedupe": parts.where("comment_id <> ''").select("comment_id").distinct().count(),
+        "labeled_rows": merged.where("_labeled").count(), "removed_sentinel_rows": merged.where(labels.is_sentinel()).count(),
+    }
+    assert spark.read.parquet(str(tmp_path / "merged")).count() == merged.count() - report["removed_sentinel_rows"]
