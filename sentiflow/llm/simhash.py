@@ -47,11 +47,18 @@ def majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     starts, runs = np.cumsum(counts) - counts, -(-counts // 255)
     first = np.cumsum(runs) - runs
     at = np.repeat(starts, runs) + 255 * (np.arange(runs.sum()) - np.repeat(first, runs))
-    lanes = np.stack([np.add.reduceat((hashes >> np.uint64(k)) & _LANES, at) for k in range(8)], 1)
+    # Running sums may overflow: their differences are right nevertheless.
+    ends = np.append(at[1:], len(hashes)) - 1
+    lanes = np.empty((len(at), 8), np.uint64)
+    for k in range(8):
+        ones = (hashes >> np.uint64(k)) & _LANES
+        sums = np.cumsum(ones)
+        lanes[:, k] = sums[ends] - sums[at] + ones[at]
     # Byte j of lane k counts bit 8j + k.
     votes = lanes.astype("<u8").view(np.uint8).reshape(-1, 8, 8).transpose(0, 2, 1).reshape(-1, 64)
-    votes = np.add.reduceat(votes.astype(np.int64), first)
-    out[full] = np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
+    if len(at) > len(full):
+        votes = np.add.reduceat(votes.astype(np.int64), first)
+    out[full] = np.packbits(votes > counts[:, None] // 2, axis=1, bitorder="little").view("<u8")[:, 0]
     return out
 
 

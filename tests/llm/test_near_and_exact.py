@@ -163,6 +163,28 @@ def test_near_lines_are_found_at_any_length(spark):
     assert gone <= near and len(gone) >= 0.95 * len(near) and len(near) < 600
 
 
+def test_groups_of_near_lines_keep_one(spark):
+    # Made-up templates, each in many variants with some words exchanged.
+    draw, rows = random.Random(6), []
+    for group in range(6):
+        words = [f"{draw.choice('abcdefgh')}{draw.randrange(9000)}" for _ in range(30)]
+        for _ in range(60):
+            other = list(words)
+            for at in draw.sample(range(30), 3):
+                other[at] = f"x{draw.randrange(9000)}"
+            rows.append((group, " ".join(other)))
+    draw.shuffle(rows)
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id int, text string")
+    gone = {r["doc_id"] for r in line_dedup.repeated_lines(table).collect()}
+    firsts = {min(i for i, (g, _) in enumerate(rows) if g == group) for group in range(6)}
+    assert not gone & firsts and len(gone) >= 0.98 * (len(rows) - 6)
+
+
+def test_words_of_any_script():
+    assert line_dedup.line_words("It's A-1 ½ É!\n你好 ab你\n") == [[b"it", b"s", b"a", b"1", "é".encode()], ["你".encode(), "好".encode(), b"ab", "你".encode()], []]
+    assert line_dedup.line_words(None) == [[]]
+
+
 def test_edit_similarity():
     assert line_dedup.similar(list("abcdefghij"), list("abcdefghiX"), 0.8)
     assert not line_dedup.similar(list("abcdefghij"), list("abcXYZghij"), 0.8)
