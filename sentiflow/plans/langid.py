@@ -12,17 +12,22 @@ en / vi / es / fr.  Two detectors share one n-gram count table:
   posterior probability, used to keep comments judged English with
   probability >= 0.9.
 
-Gram counting is an explode + partial aggregate; the models are bounded
-(languages x profile_size and languages x vocab_size rows), so they are
-broadcast to score texts, and scoring is a join plus a grouped sum.
+Gram counting is an explode + partial aggregate.  A text has far more grams
+than words, so those of scored texts are not shuffled or stored: rank
+profiles are compared where the text is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections import Counter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentiflow.functions.text import is_blank
+from sentiflow.llm.batches import map_batches
 from sentiflow.operators.topk import top_k_per_group
 from sentiflow.plans.tweets import with_text_and_id
 from sentiflow.sources.tables import read_table
@@ -32,16 +37,20 @@ PROFILE_SIZE = 400
 HELD_OUT_BUCKETS = 5
 
 
-def grams(text_col) -> Column:
-    """All character 1- to 3-grams of the '_'-padded lower-cased words.
-
-    Words (runs of letters and apostrophes) are padded as `_word_` and
-    separated by spaces; the grams are the overlapping windows of 1, 2 and
-    3 non-space characters, found with a look-ahead match (no per-word
-    lambda, so the expression stays inside generated code)."""
+def padded_words(text_col) -> Column:
+    """The lower-cased words (runs of letters and apostrophes), padded as
+    `_word_` and separated by spaces."""
     t = F.lower(F.coalesce(F.col(text_col) if isinstance(text_col, str) else text_col, F.lit("")))
     words = F.trim(F.regexp_replace(t, r"[^\p{L}']+", " "))
-    padded = F.when(words == "", F.lit("")).otherwise(F.concat(F.lit("_"), F.regexp_replace(words, " ", "_ _"), F.lit("_")))
+    return F.when(words == "", F.lit("")).otherwise(F.concat(F.lit("_"), F.regexp_replace(words, " ", "_ _"), F.lit("_")))
+
+
+def grams(text_col) -> Column:
+    """All character 1- to 3-grams of the '_'-padded lower-cased words: the
+    overlapping windows of 1, 2 and 3 non-space characters, found with a
+    look-ahead match (no per-word lambda, so the expression stays inside
+    generated code)."""
+    padded = padded_words(text_col)
     return F.concat(*[F.regexp_extract_all(padded, F.lit(f"(?=([^ ]{{{n}}}))"), 1) for n in (1, 2, 3)])
 
 
@@ -63,14 +72,14 @@ def train_profiles(counts: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     return ranked.select("language", "gram", F.col("rank").cast("int"))
 
 
-def doc_profiles(docs: DataFrame, key: str) -> DataFrame:
-    """(key, gram, doc_rank) for all grams of each document, by frequency.
-
-    A document without any gram (digits or emoji only) keeps one row with a
-    null gram, so it still gets a prediction."""
-    g = docs.select(key, F.explode_outer(grams("text")).alias("gram")).groupBy(key, "gram").agg(F.count("*").alias("n"))
-    order = Window.partitionBy(key).orderBy(F.col("n").desc(), F.col("gram").asc())
-    return g.select(key, "gram", F.row_number().over(order).alias("doc_rank"))
+def ranked_grams(padded: str) -> list[str]:
+    """The different grams of `padded_words`, the most frequent first; ties in
+    the order of their characters."""
+    counts = Counter(padded.replace(" ", ""))
+    for word in padded.split():
+        counts.update(map("".join, zip(word, word[1:])))
+        counts.update(map("".join, zip(word, word[1:], word[2:])))
+    return sorted(sorted(counts), key=counts.__getitem__, reverse=True)
 
 
 def _per_gram(model: DataFrame, value: str, prefix: str) -> DataFrame:
@@ -80,29 +89,32 @@ def _per_gram(model: DataFrame, value: str, prefix: str) -> DataFrame:
     return wide.select("gram", *[F.col(lang).alias(f"{prefix}{lang}") for lang in LANGUAGES])
 
 
-def _best_language(scores: dict[str, Column]) -> Column:
-    """Struct (score, language) of the highest score; ties go to the
-    language listed first."""
-    cands = [F.struct(sc.alias("s"), F.lit(-i).alias("o"), F.lit(lang).alias("l")) for i, (lang, sc) in enumerate(scores.items())]
-    return F.greatest(*cands)
-
-
 def classify_profiles(docs: DataFrame, key: str, profiles: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     """Closest language by out-of-place distance; score = 1 - distance /
-    maximum distance, in [0, 1].
-
-    The trained profiles (at most languages x `size` rows, so a proven
-    broadcast bound) are pivoted to one row per gram; each document's ranked
-    grams meet them in one broadcast join and one aggregation per document,
-    all on the document partitioning of the ranking step."""
-    dp = doc_profiles(docs, key)
-    joined = dp.join(F.broadcast(_per_gram(profiles, "rank", "r_")), "gram", "left")
-    bonus = {lang: F.sum(F.greatest(F.lit(size) - F.abs(F.col("doc_rank") - F.col(f"r_{lang}")), F.lit(0))).alias(f"b_{lang}")
-             for lang in LANGUAGES}
-    per_doc = joined.groupBy(key).agg(F.count("gram").alias("_m"), *bonus.values())
-    scores = {lang: F.coalesce(F.col(f"b_{lang}") / (F.col("_m") * size), F.lit(0.0)) for lang in LANGUAGES}
-    best = per_doc.select(key, _best_language(scores).alias("b"))
-    return best.select(key, F.col("b.l").alias("language"), F.col("b.s").cast("double").alias("score"))
+    maximum distance, in [0, 1].  Ties go to the language listed first, and so
+    do texts without any gram (digits or emoji only), with score 0.
+
+    The trained profiles have at most languages x `size` rows and go to every
+    task; each text is ranked and scored there by itself."""
+    ranks: dict[str, list[tuple[int, int]]] = {}
+    for row in profiles.collect():
+        ranks.setdefault(row["gram"], []).append((LANGUAGES.index(row["language"]), row["rank"]))
+
+    def score(padded: str) -> tuple[str, float]:
+        found, near = ranked_grams(padded), [0] * len(LANGUAGES)
+        for rank, gram in enumerate(found, 1):
+            for language, own in ranks.get(gram, ()):
+                near[language] += max(size - abs(rank - own), 0)
+        best = max(near)
+        return LANGUAGES[near.index(best)], best / (len(found) * size) if found else 0.0
+
+    def work(batches):
+        for batch in batches:
+            languages, scores = zip(*map(score, batch.column("padded").to_pylist())) if batch.num_rows else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], [key, "language", "score"])
+
+    schema = T.StructType([docs.schema[key], T.StructField("language", T.StringType()), T.StructField("score", T.DoubleType())])
+    return map_batches(docs.select(key, padded_words("text").alias("padded")), work, schema)
 
 
 def langid_ngram_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,3 +71,20 @@ def test_approximations_within_bounds(spark, sf_small):
 
 def test_langid_held_out_accuracy(spark, sf_small):
     assert langid.heldout_accuracy(spark, sf_small) >= 0.9
+
+
+def _made_up_languages(spark):
+    """Training rows and texts that are made up for the tests."""
+    train = spark.createDataFrame([("en", "the cat and the dog"), ("fr", "le chat et le chien"), ("es", "el gato y el perro"), ("vi", "con mèo và con chó")], "language string, text string")
+    docs = spark.createDataFrame([("a", "the dog's cat"), ("b", "le chien"), ("c", "123"), ("d", None)], "id string, text string")
+    return langid.gram_counts(train), docs
+
+
+def test_profiles_are_compared_where_the_text_is(spark):
+    counts, docs = _made_up_languages(spark)
+    found = langid.classify_profiles(docs, "id", langid.train_profiles(counts))
+    got = {r["id"]: (r["language"], r["score"]) for r in found.collect()}
+    assert got["a"][0] == "en" and got["b"][0] == "fr" and got["c"] == got["d"] == ("en", 0.0)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    for row in docs.select(langid.padded_words("text").alias("padded"), langid.grams("text").alias("grams")).collect():
+        assert langid.ranked_grams(row["padded"]) == sorted(set(row["grams"]), key=lambda g: (-row["grams"].count(g), g))
