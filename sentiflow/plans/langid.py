@@ -13,8 +13,9 @@ en / vi / es / fr.  Two detectors share one n-gram count table:
   probability >= 0.9.
 
 Gram counting is an explode + partial aggregate.  A text has far more grams
-than words, so those of scored texts are not shuffled or stored: rank
-profiles are compared where the text is.
+than words, so those of scored texts are never shuffled or stored: rank
+profiles are compared where the text is, and the Bayes model, which has a row
+per gram of the training texts, is broadcast to the texts.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.functions.text import is_blank
-from sentiflow.llm.batches import map_batches
+from sentiflow.llm.batches import broadcast_if_small, map_batches
+from sentiflow.operators.materialize import checkpointed
 from sentiflow.operators.topk import top_k_per_group
 from sentiflow.plans.tweets import with_text_and_id
 from sentiflow.sources.tables import read_table
@@ -158,17 +160,14 @@ def bayes_posterior(docs: DataFrame, key: str, model: DataFrame) -> DataFrame:
     """Posterior probability of each language per document (uniform prior),
     as columns `p_<language>`.
 
-    log P(doc | lang) = sum over the doc's grams of count x log p(gram | lang),
-    written as grams x log_unseen + sum of count x (logp - log_unseen) over
-    the grams in the model, so only matching grams are joined.  The model is
-    pivoted to one row per gram, which adaptive execution broadcasts if it turns
-    out small; the per-language unseen log-probabilities are one row."""
-    g = docs.select(key, F.explode_outer(grams("text")).alias("gram")).groupBy(key, "gram").agg(F.count("gram").alias("c"))
-    gains = model.select("language", "gram", (F.col("logp") - F.col("log_unseen")).alias("gain"))
-    joined = g.join(_per_gram(gains, "gain", "g_"), "gram", "left")
-    per_doc = joined.groupBy(key).agg(
-        F.sum("c").alias("_grams"), *[F.sum(F.col("c") * F.coalesce(F.col(f"g_{lang}"), F.lit(0.0))).alias(f"g_{lang}") for lang in LANGUAGES]
-    )
+    log P(doc | lang) = sum over the doc's grams of log p(gram | lang), written
+    as grams x log_unseen + sum of (logp - log_unseen) over the grams in the
+    model.  The model is pivoted to one row per gram, of which alphabets allow
+    few, and broadcast: the grams of a text stay where it is and are summed as
+    they are found.  The per-language unseen log-probabilities are one row."""
+    gains = checkpointed(_per_gram(model.select("language", "gram", (F.col("logp") - F.col("log_unseen")).alias("gain")), "gain", "g_"))
+    joined = docs.select(key, F.explode_outer(grams("text")).alias("gram")).join(broadcast_if_small(gains), "gram", "left")
+    per_doc = joined.groupBy(key).agg(F.count("gram").alias("_grams"), *[F.sum(F.coalesce(F.col(f"g_{lang}"), F.lit(0.0))).alias(f"g_{lang}") for lang in LANGUAGES])
     unseen = model.groupBy().pivot("language", list(LANGUAGES)).agg(F.first("log_unseen"))
     unseen = unseen.select(*[F.col(lang).alias(f"u_{lang}") for lang in LANGUAGES])
     per_doc = per_doc.crossJoin(F.broadcast(unseen))
@@ -184,7 +183,7 @@ def english_comment_filter(spark: SparkSession, base_dir: str, min_probability:
     """Comments judged English with posterior probability >= min_probability
     by the n-gram Naive Bayes detector; blank texts are dropped."""
     train = training_rows(read_table(spark, base_dir, "tweet_payloads"))
-    model = train_bayes(gram_counts(train))
+    model = train_bayes(checkpointed(gram_counts(train)))
     comments = read_table(spark, base_dir, "video_comments").where(~is_blank("comment_text"))
     docs = comments.groupBy("comment_id").agg(F.min("comment_text").alias("text"))
     post = bayes_posterior(docs, "comment_id", model).where(F.col("p_en") >= min_probability)

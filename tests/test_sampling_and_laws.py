@@ -80,6 +80,14 @@ def _made_up_languages(spark):
     return langid.gram_counts(train), docs
 
 
+def test_bayes_grams_of_texts_are_not_shuffled(spark):
+    counts, docs = _made_up_languages(spark)
+    found = langid.bayes_posterior(docs, "id", langid.train_bayes(counts))
+    got = {r["id"]: r for r in found.collect()}
+    assert got["a"]["p_en"] > 0.9 and got["b"]["p_fr"] > 0.9 and got["c"]["p_en"] == got["d"]["p_vi"] == 0.25
+    assert "hashpartitioning(gram" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_profiles_are_compared_where_the_text_is(spark):
     counts, docs = _made_up_languages(spark)
     found = langid.classify_profiles(docs, "id", langid.train_profiles(counts))
