@@ -180,6 +180,28 @@ def test_groups_of_near_lines_keep_one(spark):
     assert not gone & firsts and len(gone) >= 0.98 * (len(rows) - 6)
 
 
+def test_near_lines_are_found_wherever_they_differ(spark):
+    # Made-up lines: only short words, and long lines with an exchanged word in every five.
+    draw, rows = random.Random(7), []
+    for i in range(200):
+        words = [draw.choice("abcdefghijklmnopqrstuvwxyz") + draw.choice("aeiou") for _ in range(draw.randint(5, 12))] if i % 2 else [f"w{draw.randrange(10**6)}" for _ in range(draw.randint(60, 200))]
+        other = list(words)
+        for at in range(4, len(words), 5):
+            other[at] = f"x{i % 7}"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(other))]
+    gone = {r["doc_id"] for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert gone == set(range(1, 400, 2))
+
+
+def test_pairs_left_out_of_large_groups_still_join_them(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "NEXT_LINES", 1)
+    # Each line is near the one before and the one after it only.
+    words = [f"word{i}" for i in range(20)]
+    rows = [(i, " ".join(["common", *(f"new{j}" if j < 3 * i else words[j] for j in range(20))])) for i in range(7)]
+    gone = {r["doc_id"] for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert gone == set(range(1, 7))
+
+
 def test_words_of_any_script():
     assert line_dedup.line_words("It's A-1 ½ É!\n你好 ab你\n") == [[b"it", b"s", b"a", b"1", "é".encode()], ["你".encode(), "好".encode(), b"ab", "你".encode()], []]
     assert line_dedup.line_words(None) == [[]]
