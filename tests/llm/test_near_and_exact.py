@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sentiflow.llm import decontamination, line_dedup, packing, sharding, simhash, url_lists, vector_search
 from sentiflow.llm.queries import read_special_tokens, read_vocabulary
 
@@ -193,6 +194,13 @@ def test_near_lines_are_found_wherever_they_differ(spark):
     assert gone == set(range(1, 400, 2))
 
 
+def test_corpus_keeps_one_of_near_lines_of_short_words(spark):
+    # Made-up documents.
+    rows = [(1, "to be or not to be is it"), (2, "so we go up to it as ever"), (3, "to be or not to be is he\nand so on we go at last")]
+    kept = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: rows[0][1], 2: rows[1][1], 3: "and so on we go at last"}
+
+
 def test_pairs_left_out_of_large_groups_still_join_them(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "NEXT_LINES", 1)
     # Each line is near the one before and the one after it only.
