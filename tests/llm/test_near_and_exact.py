@@ -194,6 +194,22 @@ def test_near_lines_are_found_wherever_they_differ(spark):
     assert gone == set(range(1, 400, 2))
 
 
+def test_near_lines_share_a_rare_pair_of_words():
+    draw, common, found = random.Random(8), np.zeros(1 << 22, np.uint8), 0
+    for least in (0.8, 0.7, 0.4):
+        for _ in range(1500):
+            words = [draw.randrange(draw.choice([4, 4000])) for _ in range(draw.randint(1, 45))]
+            other = list(words)
+            for _ in range(int((1 - least) * len(words)) + 1):
+                at = draw.randrange(len(other))
+                other[at:at + draw.randint(0, 1)] = [draw.randrange(4000)] * draw.randint(0 if len(other) > 1 else 1, 1)
+            if line_dedup.similar(words, other, least):
+                pairs = [line_dedup.rare_pairs(np.array(line, np.uint64) << np.uint64(40), np.array([len(line)]), common, least)[1] for line in (words, other)]
+                assert np.intersect1d(*pairs).size
+                found += 1
+    assert found > 1000
+
+
 def test_corpus_keeps_one_of_near_lines_of_short_words(spark):
     # Made-up documents.
     rows = [(1, "to be or not to be is it"), (2, "so we go up to it as ever"), (3, "to be or not to be is he\nand so on we go at last")]
