@@ -8,12 +8,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sentiflow.llm import decontamination, line_dedup, packing, sharding, simhash, url_lists, vector_search
+from sentiflow.llm.batches import map_batches
 from sentiflow.llm.queries import read_special_tokens, read_vocabulary
 
 WORDS = [f"w{i}" for i in range(60)]
@@ -210,6 +212,16 @@ def test_near_lines_share_a_rare_pair_of_words():
     assert found > 1000
 
 
+def test_batches_of_long_texts_are_small(spark):
+    def work(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    long = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    sizes = [r["size"] for r in map_batches(long, work, "size bigint").collect()]
+    assert sum(sizes) >= 40_000_000 and max(sizes) < 10_000_000
+
+
 def test_corpus_keeps_one_of_near_lines_of_short_words(spark):
     # Made-up documents.
     rows = [(1, "to be or not to be is it"), (2, "so we go up to it as ever"), (3, "to be or not to be is he\nand so on we go at last")]
