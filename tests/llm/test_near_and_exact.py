@@ -17,6 +17,7 @@ import corpus_pipeline
 from sentiflow.llm import decontamination, line_dedup, packing, sharding, simhash, url_lists, vector_search
 from sentiflow.llm.batches import map_batches
 from sentiflow.llm.queries import read_special_tokens, read_vocabulary
+from sentiflow.operators.materialize import stored
 
 WORDS = [f"w{i}" for i in range(60)]
 
@@ -238,6 +239,35 @@ def test_pairs_left_out_of_large_groups_still_join_them(spark, monkeypatch):
     assert gone == set(range(1, 7))
 
 
+def test_a_line_meets_one_of_a_large_group(spark):
+    # Made-up lines: 100 near ones share each word.
+    rows = [(i // 100, i, i, 20, i % 2, 0, 0, 0) for i in range(600)]
+    members = spark.createDataFrame(rows, "word bigint, component bigint, node bigint, size int, parity0 bigint, parity1 bigint, parity2 bigint, parity3 bigint")
+    one = line_dedup.candidates(members, 0.8, one=True)
+    assert one.where("word is null").count() == 6 * 99 and one.where("word is not null").count() == 6
+    assert line_dedup.candidates(members, 0.8).count() == 6 * 99 * 50
+
+
+def test_similar_words_agree_with_edit_similarity():
+    draw, found = random.Random(9), 0
+    for _ in range(3000):
+        a = [draw.randrange(9) for _ in range(draw.randint(0, 30))]
+        b = list(a)
+        for _ in range(draw.randint(0, 8)):
+            at = draw.randrange(len(b) + 1)
+            b[at:at + draw.randint(0, 1)] = [draw.randrange(9)] * draw.randint(0, 1)
+        near = line_dedup.similar(a, b, 0.8)
+        assert line_dedup.similar_words(np.array(a, np.uint32), np.array(b, np.uint32), 0.8) == near
+        found += near
+    assert 500 < found < 2500
+
+
+def test_shuffle_files_go_once_a_step_is_stored(spark):
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(option)
+    assert stored(spark.range(100).repartition(3, "id")).count() == 100 and spark.conf.get(option) == before
+
+
 def test_words_of_any_script():
     assert line_dedup.line_words("It's A-1 ½ É!\n你好 ab你\n") == [[b"it", b"s", b"a", b"1", "é".encode()], ["你".encode(), "好".encode(), b"ab", "你".encode()], []]
     assert line_dedup.line_words(None) == [[]]
